@@ -269,7 +269,7 @@ WHERE readable AND captured AND NOT bad_amount
 """
 )
 
-_FEED_SQL = f"""
+FEED_SQL = f"""
 SELECT CAST(NULL AS BIGINT) AS seq, 'r' AS op, {", ".join(S.SLIP_COLUMNS)}, 0 AS phase, id AS pos
 FROM bet_slip
 UNION ALL
@@ -279,7 +279,7 @@ SELECT seq, op, {", ".join(S.SLIP_COLUMNS)}, 1 AS phase, seq AS pos FROM ({_LOG_
 CDC_FEED_SQL = f"""
 SELECT row_number() OVER (ORDER BY phase, pos) AS feed_order, seq, op,
        {", ".join(S.SLIP_COLUMNS)}
-FROM ({_FEED_SQL})
+FROM ({FEED_SQL})
 """
 
 _REPLICA_SQL = f"""
@@ -324,4 +324,4 @@ FROM q
 
 
 NET_RTP_BY_KEY_SQL = _key_totals_sql(_REPLICA_SQL, "slips")
-RTP_FINAL_STATE_SQL = _key_totals_sql(_FEED_SQL, "valid_rows")
+RTP_FINAL_STATE_SQL = _key_totals_sql(FEED_SQL, "valid_rows")

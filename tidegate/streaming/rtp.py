@@ -1,0 +1,177 @@
+"""Running return-to-player over streams, with totals kept in streaming state.
+
+Running windows are not allowed on streams, and an update-mode aggregate emits
+one row per key per batch, missing ratios that cross 2 and fall back within a
+batch. So each (player, game) key keeps its exact totals in state, and the
+stateful step only adds: it sorts the key's rows of the batch by position,
+skips positions it has already applied (repeated deliveries), and emits each
+row with its running totals. The ratio, flag and message are then the same
+Spark expressions as in batch, so stream and batch agree to the digit.
+
+Positions are ``(_phase, _position)``: phase 0 is the table snapshot by id,
+phase 1 the change log by seq. A micro-batch bounded by ``maxFilesPerTrigger``
+bounds what a hot key brings to one task.
+"""
+
+from __future__ import annotations
+
+import decimal
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from tidegate import schemas as S
+from tidegate.operators import ratio as ops
+from tidegate.sources.cdc import PHASE, POSITION
+
+KEYS = ops.KEYS
+
+STATE = T.StructType(
+    [
+        T.StructField("total_wager", S.TOTAL),
+        T.StructField("total_return", S.TOTAL),
+        T.StructField("last_phase", T.IntegerType()),
+        T.StructField("last_position", T.LongType()),
+    ]
+)
+
+# Exact decimal additions: totals of decimal(19,2) amounts need up to 38 digits.
+_EXACT = decimal.Context(prec=80)
+
+
+def output_schema(input_schema: T.StructType) -> T.StructType:
+    """The stateful step's output: its input columns, ``valid`` and the totals."""
+    return T.StructType(
+        list(input_schema.fields)
+        + [
+            T.StructField("valid", T.BooleanType()),
+            T.StructField("total_wager", S.TOTAL),
+            T.StructField("total_return", S.TOTAL),
+        ]
+    )
+
+
+def advance(
+    pdf: pd.DataFrame, state: tuple | None, stake: str, ret: str
+) -> tuple[pd.DataFrame, tuple | None]:
+    """Apply one batch of a key's rows to its state.
+
+    Returns the rows with ``valid`` and running totals, and the new state.
+    """
+    pdf = pdf.sort_values([PHASE, POSITION], kind="mergesort").drop_duplicates(
+        [PHASE, POSITION]
+    )
+    tw0 = tr0 = None
+    if state is not None:
+        tw0, tr0, last_phase, last_pos = state
+        newer = (pdf[PHASE] > last_phase) | (
+            (pdf[PHASE] == last_phase) & (pdf[POSITION] > last_pos)
+        )
+        pdf = pdf[newer]
+    if pdf.empty:
+        return pdf.assign(valid=[], total_wager=[], total_return=[]), state
+    valid = (pdf[stake].notna() & pdf[ret].notna()).to_numpy()
+    zero = decimal.Decimal(0)
+    w = np.where(valid, pdf[stake].to_numpy(dtype=object), zero).astype(object)
+    r = np.where(valid, pdf[ret].to_numpy(dtype=object), zero).astype(object)
+    with decimal.localcontext(_EXACT):
+        if tw0 is not None:
+            w[0] = w[0] + tw0
+            r[0] = r[0] + tr0
+        cw = np.cumsum(w)
+        cr = np.cumsum(r)
+    seen = np.cumsum(valid) > 0
+    if tw0 is not None:
+        seen[:] = True
+    out = pdf.assign(
+        valid=valid,
+        total_wager=np.where(seen, cw, None),
+        total_return=np.where(seen, cr, None),
+    )
+    last = out.iloc[-1]
+    new_state = (
+        last["total_wager"],
+        last["total_return"],
+        int(last[PHASE]),
+        int(last[POSITION]),
+    )
+    return out, new_state
+
+
+class RunningTotals(StatefulProcessor):
+    """Keeps one key's exact totals and last applied position in state."""
+
+    def __init__(self, columns: list[str], stake: str = "init_wager_amount",
+                 ret: str = "return_amount"):
+        self.columns = columns
+        self.stake = stake
+        self.ret = ret
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getValueState("totals", STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        # Derived input columns may arrive with positional names; the input
+        # order is the stream's schema order.
+        pdf.columns = self.columns
+        state = self.totals.get() if self.totals.exists() else None
+        out, new_state = advance(pdf, state, self.stake, self.ret)
+        if new_state is not None and new_state != state:
+            self.totals.update(new_state)
+        if not out.empty:
+            yield out[self.columns + ["valid", "total_wager", "total_return"]]
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        row = initialState.iloc[-1]
+        self.totals.update(
+            (row["total_wager"], row["total_return"], int(row["last_phase"]),
+             int(row["last_position"]))
+        )
+
+    def close(self) -> None:
+        pass
+
+
+def running_totals_stream(
+    rows: DataFrame, keys: list[str] = KEYS, initial_state: DataFrame | None = None
+) -> DataFrame:
+    """Add ``valid`` and running totals to a stream of rows with positions.
+
+    ``initial_state`` holds per-key ``total_wager``, ``total_return``,
+    ``last_phase`` and ``last_position`` to start from (for example the totals of
+    a table snapshot); it is used when the query first starts.
+    """
+    columns = rows.columns
+    processor = RunningTotals(columns)
+    grouped = rows.groupBy(*keys)
+    kwargs = {}
+    if initial_state is not None:
+        kwargs["initialState"] = initial_state.groupBy(*keys)
+    return grouped.transformWithStateInPandas(
+        processor, output_schema(rows.schema), "Append", "None", **kwargs
+    )
+
+
+def slip_alerts_stream(slips: DataFrame) -> DataFrame:
+    """Per-slip alerts over a stream of slips arriving in id order."""
+    rows = slips.withColumn(PHASE, F.lit(0)).withColumn(POSITION, F.col("id"))
+    return ops.with_alerts(running_totals_stream(rows)).drop(PHASE, POSITION)
+
+
+def snapshot_state(snapshot: DataFrame, stake: str = "init_wager_amount",
+                   ret: str = "return_amount") -> DataFrame:
+    """Per-key state after a table snapshot: totals over its valid rows (null for
+    a key without one) and its last id. One partially aggregated shuffle."""
+    valid = F.col(stake).isNotNull() & F.col(ret).isNotNull()
+    return snapshot.groupBy(*KEYS).agg(
+        F.sum(F.when(valid, F.col(stake))).cast(S.TOTAL).alias("total_wager"),
+        F.sum(F.when(valid, F.col(ret))).cast(S.TOTAL).alias("total_return"),
+        F.lit(0).alias("last_phase"),
+        F.max("id").alias("last_position"),
+    )
