@@ -34,7 +34,8 @@ def parquet_stream(
     """Stream the Parquet files of ``path`` (a folder, or one file)."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     if is_folder(spark, path):
-        return reader.parquet(path)
+        # Files may land in nested folders, one per delivery.
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
 
