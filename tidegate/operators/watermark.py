@@ -67,3 +67,32 @@ def late(
     return marked.where(F.col(time) <= F.col(MARK)).select(
         *cols, (F.col(MARK) + F.lit(allowance_ms) - F.col(time)).alias("lateness_ms")
     )
+
+
+def split_late(
+    readings: DataFrame,
+    path: str,
+    allowance_ms: int = 5000,
+    time: str = "timestamp",
+    arrival: str = "received_ms",
+    bucket: Column | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Write on-time and late readings to their own tables in one pass.
+
+    Rows go under ``path`` partitioned by ``arrival_state`` (``on_time`` or ``late``); returns (on time with
+    ``event_time``, late with ``lateness_ms``) read back.
+    """
+    cols = readings.columns
+    marked = with_mark(readings, allowance_ms, time, arrival, bucket)
+    is_late = F.coalesce(F.col(time) <= F.col(MARK), F.lit(False))
+    marked.select(
+        *cols,
+        F.when(is_late, F.col(MARK) + F.lit(allowance_ms) - F.col(time)).alias("lateness_ms"),
+        F.when(is_late, F.lit("late")).otherwise(F.lit("on_time")).alias("arrival_state"),
+    ).write.mode("errorifexists").partitionBy("arrival_state").parquet(path)
+    out = readings.sparkSession.read.parquet(path)
+    kept = out.where(F.col("arrival_state") == "on_time").select(
+        *cols, F.timestamp_millis(F.col(time)).alias("event_time")
+    )
+    dropped = out.where(F.col("arrival_state") == "late").select(*cols, "lateness_ms")
+    return kept, dropped

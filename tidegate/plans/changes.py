@@ -13,6 +13,7 @@ from tidegate import schemas as S
 from tidegate.operators import ratio as ops
 from tidegate.operators import replica
 from tidegate.operators.scan import row_numbers
+from tidegate.session import run_dir
 from tidegate.sources import cdc
 from tidegate.sources.tables import changes, slips
 
@@ -81,8 +82,11 @@ def cdc_decode_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_corrupt_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change rows that cannot be decoded, with the reason."""
-    return cdc.quarantine(changes(spark, data_dir))
+    """Change rows that cannot be decoded, with the reason, written to their own
+    table while the rest are decoded in the same pass."""
+    path = f"{run_dir(spark, 'cdc_corrupt_quarantine')}/changes"
+    _, quarantined = cdc.decode_split(changes(spark, data_dir), path)
+    return quarantined
 
 
 def cdc_feed(spark: SparkSession, data_dir: str) -> DataFrame:

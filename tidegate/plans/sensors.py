@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.text import reading_line
 from tidegate.operators import gate, watermark
+from tidegate.session import run_dir
 from tidegate.sources.tables import readings, switches
 
 READING_COLUMNS = ["id", "timestamp", "temperature", "received_ms"]
@@ -71,16 +72,27 @@ def event_time_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings beyond the five-second allowance, with how late they were."""
-    return watermark.late(readings(spark, data_dir), 5000).select(
-        *READING_COLUMNS, "lateness_ms"
-    )
+    """Readings beyond the five-second allowance, with how late they were,
+    written to their own table in the same pass that keeps the rest."""
+    path = f"{run_dir(spark, 'late_reading_quarantine')}/readings"
+    _, late = watermark.split_late(readings(spark, data_dir), path, 5000)
+    return late.select(*READING_COLUMNS, "lateness_ms")
+
+
+# A printed reading line: '(' id ', ' timestamp ', ' temperature ')'.
+LINE_ID = r"^\((.*), -?[0-9]+, [^,]*\)$"
 
 
 def format_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading as its printed line ``(id, timestamp, temperature)``."""
+    """Every reading as its printed line ``(id, timestamp, temperature)``,
+    written as text files; returns the written lines with their sensor id."""
+    path = f"{run_dir(spark, 'format_records')}/lines"
     r = readings(spark, data_dir)
-    return r.select("id", reading_line(F.col("id"), F.col("timestamp"), F.col("temperature")).alias("line"))
+    r.select(
+        reading_line(F.col("id"), F.col("timestamp"), F.col("temperature")).alias("value")
+    ).write.mode("errorifexists").text(path)
+    text = spark.read.text(path)
+    return text.select(F.regexp_extract("value", LINE_ID, 1).alias("id"), F.col("value").alias("line"))
 
 
 def sensor_gate(spark: SparkSession, data_dir: str) -> DataFrame:

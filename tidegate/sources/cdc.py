@@ -156,6 +156,36 @@ def quarantine(changes: DataFrame, tables: Sequence[str] = CAPTURED) -> DataFram
     )
 
 
+OUTCOME = "outcome"
+
+
+def decode_split(changes: DataFrame, path: str, tables: Sequence[str] = CAPTURED) -> tuple[DataFrame, DataFrame]:
+    """Decode the captured tables and set undecodable rows aside, in one pass.
+
+    Each distinct ``seq`` is written once under ``path``, partitioned by
+    ``outcome``: ``decoded`` rows carry ``op`` and the slip columns, ``quarantine``
+    rows their original text and reason. Returns both tables read back.
+    """
+    parsed = parse(changes).where(
+        F.col("value").isNotNull() & (~F.col(READABLE) | is_captured(tables))
+    )
+    reason = F.when(~F.col(READABLE), F.lit("unparseable")).when(
+        F.col(BAD_AMOUNT), F.lit("bad_amount")
+    )
+    rows = decoded(parsed).select(
+        "seq", "op", *S.SLIP_COLUMNS,
+        F.when(reason.isNotNull(), F.col("value")).alias("value"),
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.lit("decoded")).otherwise(F.lit("quarantine")).alias(OUTCOME),
+    ).dropDuplicates(["seq"])
+    rows.write.mode("errorifexists").partitionBy(OUTCOME).parquet(path)
+    spark = changes.sparkSession
+    out = spark.read.parquet(path)
+    good = out.where(F.col(OUTCOME) == "decoded").select("seq", "op", *S.SLIP_COLUMNS)
+    bad = out.where(F.col(OUTCOME) == "quarantine").select("seq", "value", "reason")
+    return good, bad
+
+
 def log_rows(changes: DataFrame, tables: Sequence[str] = CAPTURED) -> DataFrame:
     """Decodable changes of the captured tables, one per ``seq``: ``seq``, ``op``,
     the 12 slip columns and ``before_id`` (the id a delete removes)."""
