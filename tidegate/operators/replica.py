@@ -54,3 +54,45 @@ def apply_changes(current: DataFrame, log: DataFrame) -> DataFrame:
 def merge(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The table after the whole change log: upserts and deletes applied in order."""
     return apply_changes(snapshot, cdc.log_rows(changes))
+
+
+VERSION = "v="
+
+
+def _version_name(n: int) -> str:
+    return f"{VERSION}{n:012d}"
+
+
+def merge_into(spark, root: str, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Keep a replica under ``root`` current with the change log.
+
+    The replica is stored as numbered versions, each a full copy with the last
+    applied log position beside it. A merge reads the latest version, applies
+    the decodable changes after that position, and writes the next version; with
+    no new changes it writes nothing, so rerunning over the same log leaves the
+    replica unchanged, and a stopped merge continues from the last applied
+    position. The first merge starts from ``snapshot``.
+    """
+    from tidegate.session import list_folders
+
+    versions = [v for v in list_folders(spark, f"{root}/data") if v.startswith(VERSION)]
+    log = cdc.log_rows(changes)
+    if versions:
+        latest = versions[-1]
+        base = spark.read.schema(S.SLIP).parquet(f"{root}/data/{latest}")
+        applied = spark.read.parquet(f"{root}/applied/{latest}").first()["last_seq"]
+        number = int(latest.removeprefix(VERSION))
+        if applied is not None:
+            log = log.where(F.col("seq") > F.lit(applied))
+    else:
+        base, applied, number = snapshot, None, 0
+    newest = log.agg(F.max("seq")).first()[0]
+    if versions and newest is None:
+        return base
+    name = _version_name(number + 1)
+    apply_changes(base, log).write.mode("errorifexists").parquet(f"{root}/data/{name}")
+    last = newest if applied is None or (newest is not None and newest > applied) else applied
+    spark.createDataFrame([(last,)], "last_seq long").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(f"{root}/applied/{name}")
+    return spark.read.schema(S.SLIP).parquet(f"{root}/data/{name}")

@@ -102,10 +102,11 @@ def cdc_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slip_replica_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wager table with the change log applied as upserts and deletes."""
-    return replica.merge(slips(spark, data_dir), changes(spark, data_dir)).select(
-        *S.SLIP_COLUMNS
-    )
+    """The wager table with the change log applied as upserts and deletes,
+    merged into a replica table that later runs continue from."""
+    root = f"{run_dir(spark, 'slip_replica_merge')}/replica"
+    current = replica.merge_into(spark, root, slips(spark, data_dir), changes(spark, data_dir))
+    return current.select(*S.SLIP_COLUMNS)
 
 
 def net_rtp_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,17 @@ def covered(times: np.ndarray, spells: list[tuple[int, int]]) -> np.ndarray:
     return hit
 
 
+def _int_or_none(x) -> int | None:
+    return None if pd.isna(x) else int(x)
+
+
+def _reading_row(r) -> tuple:
+    """A reading as plain Python values of the reading schema (pandas may hold
+    integer columns as floats when a batch mixes in rows without them)."""
+    i, ts, temp, received = r
+    return (i, _int_or_none(ts), None if pd.isna(temp) else float(temp), _int_or_none(received))
+
+
 class EventTimeGate(StatefulProcessor):
     """Per sensor: merged open spells and the readings still waiting."""
 
@@ -104,7 +115,7 @@ class EventTimeGate(StatefulProcessor):
     def _keep(self, waiting: pd.DataFrame) -> None:
         self.waiting.clear()
         if not waiting.empty:
-            self.waiting.put([tuple(r) for r in waiting[READING_COLUMNS].itertuples(index=False)])
+            self.waiting.put([_reading_row(r) for r in waiting[READING_COLUMNS].itertuples(index=False)])
         self._rearm(waiting)
 
     def _waiting(self) -> pd.DataFrame:

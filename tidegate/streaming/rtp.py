@@ -93,6 +93,10 @@ def advance(
         total_wager=np.where(seen, cw, None),
         total_return=np.where(seen, cr, None),
     )
+    if SEED in out.columns:
+        # Seed rows carry a key's totals so far; they move the totals but are
+        # not rows of the feed.
+        out = out.assign(valid=out["valid"] & ~out[SEED].fillna(False).astype(bool))
     last = out.iloc[-1]
     new_state = (
         last["total_wager"],
@@ -107,8 +111,9 @@ class RunningTotals(StatefulProcessor):
     """Keeps one key's exact totals and last applied position in state."""
 
     def __init__(self, columns: list[str], stake: str = "init_wager_amount",
-                 ret: str = "return_amount"):
+                 ret: str = "return_amount", input_columns: list[str] | None = None):
         self.columns = columns
+        self.input_columns = input_columns or columns
         self.stake = stake
         self.ret = ret
 
@@ -119,42 +124,43 @@ class RunningTotals(StatefulProcessor):
         pdf = pd.concat(list(rows), ignore_index=True)
         # Derived input columns may arrive with positional names; the input
         # order is the stream's schema order.
-        pdf.columns = self.columns
+        pdf.columns = self.input_columns
         state = self.totals.get() if self.totals.exists() else None
         out, new_state = advance(pdf, state, self.stake, self.ret)
         if new_state is not None and new_state != state:
             self.totals.update(new_state)
+        if SEED in out.columns:
+            out = out[~out[SEED].fillna(False).astype(bool)]
         if not out.empty:
             yield out[self.columns + ["valid", "total_wager", "total_return"]]
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        row = initialState.iloc[-1]
-        self.totals.update(
-            (row["total_wager"], row["total_return"], int(row["last_phase"]),
-             int(row["last_position"]))
-        )
-
     def close(self) -> None:
         pass
 
 
+GROUP = "_group"
+SEED = "_seed"
+
+
 def running_totals_stream(
-    rows: DataFrame, keys: list[str] = KEYS, initial_state: DataFrame | None = None
+    rows: DataFrame,
+    keys: list[str] = KEYS,
+    stake: str = "init_wager_amount",
+    ret: str = "return_amount",
 ) -> DataFrame:
     """Add ``valid`` and running totals to a stream of rows with positions.
 
-    ``initial_state`` holds per-key ``total_wager``, ``total_return``,
-    ``last_phase`` and ``last_position`` to start from (for example the totals of
-    a table snapshot); it is used when the query first starts.
+    Rows are grouped by the key as one non-null value (its JSON text, where a
+    null member is left out), so a null key part is a group of its own and
+    reaches the stateful step whole. Rows flagged ``_seed`` carry a key's
+    totals so far (for example from a table snapshot): they set the starting
+    totals and are not emitted.
     """
     columns = rows.columns
-    processor = RunningTotals(columns)
-    grouped = rows.groupBy(*keys)
-    kwargs = {}
-    if initial_state is not None:
-        kwargs["initialState"] = initial_state.groupBy(*keys)
-    return grouped.transformWithStateInPandas(
-        processor, output_schema(rows.schema), "Append", "None", **kwargs
+    keyed = rows.withColumn(GROUP, F.to_json(F.struct(*keys)))
+    processor = RunningTotals(columns, stake, ret, keyed.columns)
+    return keyed.groupBy(GROUP).transformWithStateInPandas(
+        processor, output_schema(rows.schema), "Append", "None"
     )
 
 
@@ -164,14 +170,29 @@ def slip_alerts_stream(slips: DataFrame) -> DataFrame:
     return ops.with_alerts(running_totals_stream(rows)).drop(PHASE, POSITION)
 
 
-def snapshot_state(snapshot: DataFrame, stake: str = "init_wager_amount",
-                   ret: str = "return_amount") -> DataFrame:
-    """Per-key state after a table snapshot: totals over its valid rows (null for
-    a key without one) and its last id. One partially aggregated shuffle."""
+STAKE_SUM = "_stake"
+RETURN_SUM = "_return"
+
+
+def with_sum_columns(rows: DataFrame, stake: str = "init_wager_amount",
+                     ret: str = "return_amount") -> DataFrame:
+    """Copy stake and return into wide columns that seed rows can fill too."""
+    return (
+        rows.withColumn(STAKE_SUM, F.col(stake).cast(S.TOTAL))
+        .withColumn(RETURN_SUM, F.col(ret).cast(S.TOTAL))
+        .withColumn(SEED, F.lit(False))
+    )
+
+
+def snapshot_seed(snapshot: DataFrame, stake: str = "init_wager_amount",
+                  ret: str = "return_amount") -> DataFrame:
+    """One seed row per key of a table snapshot: its totals over valid rows in
+    the wide sum columns (null for a key without one), at its last id. One
+    partially aggregated shuffle."""
     valid = F.col(stake).isNotNull() & F.col(ret).isNotNull()
     return snapshot.groupBy(*KEYS).agg(
-        F.sum(F.when(valid, F.col(stake))).cast(S.TOTAL).alias("total_wager"),
-        F.sum(F.when(valid, F.col(ret))).cast(S.TOTAL).alias("total_return"),
-        F.lit(0).alias("last_phase"),
-        F.max("id").alias("last_position"),
-    )
+        F.sum(F.when(valid, F.col(stake))).cast(S.TOTAL).alias(STAKE_SUM),
+        F.sum(F.when(valid, F.col(ret))).cast(S.TOTAL).alias(RETURN_SUM),
+        F.max("id").alias(POSITION),
+    ).select(*KEYS, STAKE_SUM, RETURN_SUM, F.lit(0).alias(PHASE), POSITION,
+             F.lit(True).alias(SEED))

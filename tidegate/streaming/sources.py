@@ -29,10 +29,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1
+    spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = 1
 ) -> DataFrame:
-    """Stream the Parquet files of ``path`` (a folder, or one file)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    """Stream the Parquet files of ``path`` (a folder, or one file), at most
+    ``max_files`` per micro-batch (``None``: all that have landed)."""
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if is_folder(spark, path):
         # Files may land in nested folders, one per delivery.
         return reader.option("recursiveFileLookup", "true").parquet(path)
