@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidegate import schemas as S
 from tidegate.operators import ratio as ops
@@ -62,23 +62,34 @@ def advance(
     """Apply one batch of a key's rows to its state.
 
     Returns the rows with ``valid`` and running totals, and the new state.
+    Work is done on numpy arrays; pandas only builds the output.
     """
-    pdf = pdf.sort_values([PHASE, POSITION], kind="mergesort").drop_duplicates(
-        [PHASE, POSITION]
-    )
+    phase = pdf[PHASE].to_numpy(dtype=np.int64)
+    pos = pdf[POSITION].to_numpy(dtype=np.int64)
+    n = len(pos)
+    if n > 1:
+        dp, dq = np.diff(phase), np.diff(pos)
+        if not ((dp > 0) | ((dp == 0) & (dq >= 0))).all():
+            order = np.lexsort((pos, phase))
+            pdf, phase, pos = pdf.iloc[order], phase[order], pos[order]
+    keep = np.ones(n, dtype=bool)
+    if n > 1:
+        # Repeated deliveries of one position: keep the first.
+        keep[1:] = (phase[1:] != phase[:-1]) | (pos[1:] != pos[:-1])
     tw0 = tr0 = None
     if state is not None:
         tw0, tr0, last_phase, last_pos = state
-        newer = (pdf[PHASE] > last_phase) | (
-            (pdf[PHASE] == last_phase) & (pdf[POSITION] > last_pos)
-        )
-        pdf = pdf[newer]
-    if pdf.empty:
+        keep &= (phase > last_phase) | ((phase == last_phase) & (pos > last_pos))
+    if not keep.all():
+        pdf, phase, pos = pdf[keep], phase[keep], pos[keep]
+    if len(pos) == 0:
         return pdf.assign(valid=[], total_wager=[], total_return=[]), state
-    valid = (pdf[stake].notna() & pdf[ret].notna()).to_numpy()
+    w_in = pdf[stake].to_numpy(dtype=object)
+    r_in = pdf[ret].to_numpy(dtype=object)
+    valid = ~(pd.isna(w_in) | pd.isna(r_in))
     zero = decimal.Decimal(0)
-    w = np.where(valid, pdf[stake].to_numpy(dtype=object), zero).astype(object)
-    r = np.where(valid, pdf[ret].to_numpy(dtype=object), zero).astype(object)
+    w = np.where(valid, w_in, zero)
+    r = np.where(valid, r_in, zero)
     with decimal.localcontext(_EXACT):
         if tw0 is not None:
             w[0] = w[0] + tw0
@@ -88,54 +99,40 @@ def advance(
     seen = np.cumsum(valid) > 0
     if tw0 is not None:
         seen[:] = True
-    out = pdf.assign(
-        valid=valid,
-        total_wager=np.where(seen, cw, None),
-        total_return=np.where(seen, cr, None),
-    )
-    if SEED in out.columns:
+    total_w = np.where(seen, cw, None)
+    total_r = np.where(seen, cr, None)
+    if SEED in pdf.columns:
         # Seed rows carry a key's totals so far; they move the totals but are
         # not rows of the feed.
-        out = out.assign(valid=out["valid"] & ~out[SEED].fillna(False).astype(bool))
-    last = out.iloc[-1]
-    new_state = (
-        last["total_wager"],
-        last["total_return"],
-        int(last[PHASE]),
-        int(last[POSITION]),
-    )
+        valid = valid & ~pdf[SEED].fillna(False).to_numpy(dtype=bool)
+    data = {c: pdf[c].to_numpy() for c in pdf.columns}
+    data.update(valid=valid, total_wager=total_w, total_return=total_r)
+    out = pd.DataFrame(data, copy=False)
+    new_state = (total_w[-1], total_r[-1], int(phase[-1]), int(pos[-1]))
     return out, new_state
 
 
-class RunningTotals(StatefulProcessor):
-    """Keeps one key's exact totals and last applied position in state."""
-
-    def __init__(self, columns: list[str], stake: str = "init_wager_amount",
-                 ret: str = "return_amount", input_columns: list[str] | None = None):
-        self.columns = columns
-        self.input_columns = input_columns or columns
-        self.stake = stake
-        self.ret = ret
+def totals_function(columns: list[str], input_columns: list[str], stake: str, ret: str):
+    """The per-key function for ``applyInPandasWithState``: it receives all of a
+    key's rows in the micro-batch with the key's state, and the state travels
+    with the data, so no call per state access leaves the task."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.totals = handle.getValueState("totals", STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
+    def apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         # Derived input columns may arrive with positional names; the input
         # order is the stream's schema order.
-        pdf.columns = self.input_columns
-        state = self.totals.get() if self.totals.exists() else None
-        out, new_state = advance(pdf, state, self.stake, self.ret)
-        if new_state is not None and new_state != state:
-            self.totals.update(new_state)
+        pdf.columns = input_columns
+        current = tuple(state.get) if state.exists else None
+        out, new_state = advance(pdf, current, stake, ret)
+        if new_state is not None and new_state != current:
+            state.update(new_state)
         if SEED in out.columns:
             out = out[~out[SEED].fillna(False).astype(bool)]
         if not out.empty:
-            yield out[self.columns + ["valid", "total_wager", "total_return"]]
+            yield out[columns + ["valid", "total_wager", "total_return"]]
 
-    def close(self) -> None:
-        pass
+    return apply
 
 
 GROUP = "_group"
@@ -158,14 +155,21 @@ def running_totals_stream(
     """
     columns = rows.columns
     keyed = rows.withColumn(GROUP, F.to_json(F.struct(*keys)))
-    processor = RunningTotals(columns, stake, ret, keyed.columns)
-    return keyed.groupBy(GROUP).transformWithStateInPandas(
-        processor, output_schema(rows.schema), "Append", "None"
+    apply = totals_function(columns, keyed.columns, stake, ret)
+    return keyed.groupBy(GROUP).applyInPandasWithState(
+        apply, output_schema(rows.schema), STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def slip_alerts_stream(slips: DataFrame) -> DataFrame:
-    """Per-slip alerts over a stream of slips arriving in id order."""
+def slip_alerts_stream(slips: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per-slip alerts over a stream of slips arriving in id order.
+
+    ``columns`` limits the slip columns carried through the stateful step (the
+    key, id and amounts are always kept).
+    """
+    if columns is not None:
+        needed = ["id", *KEYS, "init_wager_amount", "return_amount"]
+        slips = slips.select(*dict.fromkeys(needed + list(columns)))
     rows = slips.withColumn(PHASE, F.lit(0)).withColumn(POSITION, F.col("id"))
     return ops.with_alerts(running_totals_stream(rows)).drop(PHASE, POSITION)
 
