@@ -44,7 +44,10 @@ def parse(changes: DataFrame, value: str = "value") -> DataFrame:
     raw = F.from_json(
         F.col(value), S.RAW_ENVELOPE, {"columnNameOfCorruptRecord": S.CORRUPT_FIELD}
     )
-    parsed = changes.withColumn("_raw", raw)
+    # The parse comes out of a one-row generator: filters on what it yields
+    # cannot be pushed below it, so Catalyst does not copy the parse into every
+    # predicate and each text is parsed once.
+    parsed = changes.select("*", F.inline(F.array(F.struct(raw.alias("_raw")))))
     readable = F.col(value).isNotNull() & F.col(f"_raw.{S.CORRUPT_FIELD}").isNull()
     wrapped = readable & F.col("_raw.payload").isNotNull()
     bare = F.struct(*[F.col(f"_raw.{f.name}").alias(f.name) for f in S.ENVELOPE.fields])
