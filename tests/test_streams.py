@@ -9,7 +9,6 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir
 from tidegate import schemas as S
 from tidegate.operators import gate, replica
 from tidegate.plans import changes as change_jobs
@@ -147,3 +146,39 @@ def test_archive_starts_with_snapshot_envelopes(spark, sf):
     n = slips(spark, sf).count()
     assert all(r.seq is None and json.loads(r.value)["op"] == "r" for r in rows[:n])
     assert all(r.seq is not None for r in rows[n:])
+
+
+def test_feed_stream_picks_up_files_and_drops_repeats(spark, odd):
+    snap, log = slips(spark, odd), changes(spark, odd)
+    root = tempfile.mkdtemp(prefix="feed-")
+    lo, hi = log.agg(F.min("seq"), F.max("seq")).first()
+    cuts = [lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3]
+    again = log.where(F.col("seq") < cuts[0]).limit(15)
+    landing = f"{root}/landing"
+    for i in _land(log, "seq", cuts, landing):
+        if i == 1:
+            again.coalesce(1).write.parquet(f"{landing}/part=008")
+        out = streams.stream_feed(spark, snap, landing, f"{root}/job")
+    from tidegate.sources import cdc
+
+    assert _rows(out) == _rows(cdc.feed(snap, log).select(*cdc.FEED_COLUMNS))
+
+
+def test_archive_stream_resumes_in_order(spark, odd):
+    from tidegate.plans import exports
+
+    snap, log = slips(spark, odd), changes(spark, odd)
+    root = tempfile.mkdtemp(prefix="archive-stream-")
+    lo, hi = log.agg(F.min("seq"), F.max("seq")).first()
+    landing = f"{root}/landing"
+    for _ in _land(log, "seq", [lo + (hi - lo) // 2], landing):
+        archive = streams.stream_archive(spark, snap, landing, f"{root}/job", partitions=4)
+    paths = []
+    for base, _dirs, files in os.walk(archive):
+        paths += [os.path.join(base, f) for f in files if f.startswith("part-")]
+    lines = []
+    for path in sorted(os.path.relpath(p, archive) for p in paths):
+        with open(os.path.join(archive, path), encoding="utf-8") as fh:
+            lines += fh.read().split("\n")[:-1]
+    want = exports.export_archive(snap, log, f"{root}/batch", partitions=3)
+    assert lines == [r.value for r in sorted(want.collect(), key=lambda r: r.line_no)]

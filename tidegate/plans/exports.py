@@ -80,6 +80,12 @@ def export_archive(
     ``line_no``, ``seq`` and ``value`` of the written lines."""
     lines = archive_lines(slips_df, changes_df)
     write_ordered_lines(lines, [cdc.PHASE, cdc.POSITION], "value", path, partitions)
+    return describe_archive(slips_df, changes_df)
+
+
+def describe_archive(slips_df: DataFrame, changes_df: DataFrame) -> DataFrame:
+    """``line_no``, ``seq`` and ``value`` of the archive's lines, in its order."""
+    lines = archive_lines(slips_df, changes_df)
     bucket = cdc.feed_bucket(slips_df, changes_df)
     return row_numbers(lines, [cdc.PHASE, cdc.POSITION], bucket, "line_no").select(
         "line_no", "seq", "value"
