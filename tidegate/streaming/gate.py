@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tidegate import schemas as S
+from tidegate.streaming.state import use_rocksdb
 
 KIND = "_kind"  # 0 switch, 1 reading
 GATE_INPUT = T.StructType(
@@ -155,6 +156,7 @@ class EventTimeGate(StatefulProcessor):
 
 def event_time_gate(readings: DataFrame, switches: DataFrame) -> DataFrame:
     """Readings passed by the gate over two streams, on their own timestamps."""
+    use_rocksdb(readings.sparkSession)
     return (
         tagged(readings, switches)
         .groupBy("id")
@@ -217,6 +219,7 @@ def gate_events(readings: DataFrame, switches: DataFrame) -> DataFrame:
     The clock is the latest timestamp seen on either stream; a gate whose
     deadline the clock reaches closes, and its state is cleared.
     """
+    use_rocksdb(readings.sparkSession)
     both = readings.select("id", "timestamp", F.lit(None).cast("long").alias("duration_ms")).unionByName(
         switches.select("id", "timestamp", "duration_ms")
     )
@@ -276,6 +279,7 @@ class WallClockGate(StatefulProcessor):
 
 def wall_clock_gate(readings: DataFrame, switches: DataFrame) -> DataFrame:
     """Readings passed while a switch, timed on arrival at the job, holds the gate."""
+    use_rocksdb(readings.sparkSession)
     r = readings.select(
         *READING_COLUMNS, F.lit(None).cast("long").alias("duration_ms"), F.lit(1).alias(KIND)
     )
