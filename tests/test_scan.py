@@ -98,3 +98,24 @@ def test_plan_has_no_python_and_one_exchange_of_rows(spark):
     out = running(df, ["k"], ["o"], int_bucket("o", 100), [Running("r", "sum", F.col("v"))])
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
+
+
+def test_hot_key_is_split_over_buckets(spark):
+    # One key holds nine rows in ten; ids are unique, so a bucket of width 250
+    # holds at most 250 of its rows, whatever the skew.
+    rnd = random.Random(7)
+    rows = [{"k": "hot" if rnd.random() < 0.9 else f"k{i % 7}", "o": i, "t": i, "v": rnd.randint(0, 9)}
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "k string, o long, t long, v long")
+    out = running(df, ["k"], ["o"], int_bucket("o", 250), [Running("r", "sum", F.col("v"))])
+    got = {r.o: r.r for r in out.collect()}
+    want, total = {}, {}
+    for r in rows:
+        total[r["k"]] = total.get(r["k"], 0) + r["v"]
+        want[r["o"]] = total[r["k"]]
+    assert got == want
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.split("\n") if "Window [sum(" in line]
+    assert windows and all("_scan_bucket" in line for line in windows)
+    per_task = df.groupBy("k", (F.col("o") / 250).cast("long")).count().agg(F.max("count")).first()[0]
+    assert per_task <= 250
