@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals DuckDB over the same tables."""
+"""Every query with result SQL equals DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -43,6 +43,6 @@ QUERIES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name", QUERIES, ids=[n for _, n in QUERIES])
-def test_query_equals_reference_sql(spark, module, name, scale):
+def test_query_equals_result_sql(spark, module, name, scale):
     d = data_dir(scale)
     assert_same(getattr(module, name)(spark, d), getattr(module, name.upper() + "_SQL"), d)

@@ -144,7 +144,7 @@ def monitor_batch(slips_df: DataFrame, changes_df: DataFrame) -> DataFrame:
     return ops.with_alerts(numbered).select(*MONITOR_COLUMNS)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result SQL (DuckDB) -------------------------------------------------
 
 # Parsed change rows: readable (a JSON object), wrapped, the envelope, and
 # whether an after-image amount is present but not decimal text.

@@ -104,7 +104,7 @@ def cdc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_archive(slips(spark, data_dir), changes(spark, data_dir), path)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result SQL (DuckDB) -------------------------------------------------
 
 ORDERED_EXPORT_SQL = """
 SELECT row_number() OVER (ORDER BY seq) AS line_no, seq, value

@@ -103,7 +103,7 @@ def sensor_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result SQL (DuckDB) -------------------------------------------------
 
 
 def _gate_sql(reading_time: str) -> str:
