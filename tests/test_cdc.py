@@ -114,3 +114,12 @@ def test_feed_hands_over_without_gap(spark, odd):
     log = [r for r in rows if r.seq is not None]
     assert rows[: len(snap)] == snap and all(r.op == "r" for r in snap)
     assert [r.seq for r in log] == sorted({r.seq for r in log})
+
+
+def test_failfast_decode_stops_on_bad_text(spark):
+    import pytest
+
+    changes = _changes(spark, [json.dumps(env()), "{bad"])
+    assert cdc.decode(changes).count() == 2
+    with pytest.raises(Exception, match="undecodable change at seq 2"):
+        cdc.decode(changes, mode="failfast").collect()

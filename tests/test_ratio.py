@@ -75,3 +75,22 @@ def test_blocked_keys(spark):
     out = ops.blocked_keys(ops.rtp_alerts(_slips(spark))).collect()
     got = {(r.player_id, r.game_code): (r.first_blocked_id, r.blocked_rows, r.slips) for r in out}
     assert got == {(2, "HILO"): (1, 1, 2), (4, "HILO"): (6, 1, 1), (6, "null"): (13, 1, 1)}
+
+
+def test_fail_mode_stops_on_unsettled_slip(spark):
+    import pytest as _pytest
+
+    with _pytest.raises(Exception, match="no ratio for slip 9"):
+        ops.rtp_alerts(_slips(spark), on_invalid="fail").collect()
+
+
+def test_threshold_is_a_parameter(spark):
+    out = ops.rtp_alerts(_slips(spark), threshold=1).collect()
+    got = {r.id: r.blocked for r in out}
+    assert got[2] is True and got[3] is False
+
+
+def test_zero_mode_matches_lenient(spark):
+    a = ops.rtp_alerts(_slips(spark), on_invalid="zero").collect()
+    b = ops.with_lenient_alerts(ops.running_totals(_slips(spark))).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))

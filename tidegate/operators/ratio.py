@@ -64,23 +64,48 @@ def running_totals(
     )
 
 
-def with_alerts(df: DataFrame, player: str = "player_id") -> DataFrame:
+def with_alerts(
+    df: DataFrame,
+    player: str = "player_id",
+    threshold: int = R.BLOCK_THRESHOLD,
+    on_invalid: str = "skip",
+) -> DataFrame:
     """Add ``rtp``, ``blocked`` and ``message`` to rows carrying running totals.
 
-    Invalid rows and rows whose total stake is zero get nulls.
+    ``on_invalid`` decides rows with a null stake or return, and rows whose total
+    stake is zero: ``skip`` gives them null ``rtp``, ``blocked`` and ``message``;
+    ``fail`` stops the job with an error naming the first such row it meets;
+    ``zero`` reports an unsettled row as ``RTP=0``, not blocked (a zero total
+    stake still gives nulls).
     """
+    if on_invalid == "zero":
+        return with_lenient_alerts(df, player, threshold)
+    if on_invalid not in ("skip", "fail"):
+        raise ValueError(f"on_invalid must be skip, fail or zero, not {on_invalid!r}")
     rtp = F.when(F.col("valid"), R.ratio(F.col("total_return"), F.col("total_wager")))
+    if on_invalid == "fail":
+        rtp = F.when(
+            ~F.col("valid") | F.col("total_wager").isNull() | (F.col("total_wager") == 0),
+            F.raise_error(
+                F.concat(
+                    F.lit("no ratio for slip "), F.coalesce(F.col("id").cast("string"), F.lit("?")),
+                    F.lit(": null stake or return, or zero total stake"),
+                )
+            ),
+        ).otherwise(rtp)
     return (
         df.withColumn("rtp", rtp.cast(RATIO))
-        .withColumn("blocked", R.blocked(F.col("rtp")))
+        .withColumn("blocked", R.blocked(F.col("rtp"), threshold))
         .withColumn("message", R.message(F.col("blocked"), F.col("rtp"), F.col(player)))
     )
 
 
-def with_lenient_alerts(df: DataFrame, player: str = "player_id") -> DataFrame:
+def with_lenient_alerts(
+    df: DataFrame, player: str = "player_id", threshold: int = R.BLOCK_THRESHOLD
+) -> DataFrame:
     """As ``with_alerts``, but an unsettled or stake-less row reports a zero ratio,
     not blocked, with the message ``RTP=0``."""
-    out = with_alerts(df, player)
+    out = with_alerts(df, player, threshold)
     invalid = ~F.col("valid")
     return (
         out.withColumn("rtp", F.when(invalid, F.lit(0).cast(RATIO)).otherwise(F.col("rtp")))
@@ -90,10 +115,15 @@ def with_lenient_alerts(df: DataFrame, player: str = "player_id") -> DataFrame:
 
 
 def rtp_alerts(
-    slips: DataFrame, bucket: Column | None = None, keys: list[str] = KEYS
+    slips: DataFrame,
+    bucket: Column | None = None,
+    keys: list[str] = KEYS,
+    threshold: int = R.BLOCK_THRESHOLD,
+    on_invalid: str = "skip",
 ) -> DataFrame:
     """Per slip in id order: running totals, ratio, block flag and message."""
-    return with_alerts(running_totals(slips, keys, ["id"], bucket))
+    totals = running_totals(slips, keys, ["id"], bucket)
+    return with_alerts(totals, threshold=threshold, on_invalid=on_invalid)
 
 
 def key_summary(slips: DataFrame, keys: list[str] = KEYS) -> DataFrame:

@@ -130,16 +130,30 @@ def decoded(parsed: DataFrame) -> DataFrame:
 DECODED_COLUMNS = ["seq", "op", *S.SLIP_COLUMNS, "corrupt_record"]
 
 
-def decode(changes: DataFrame, tables: Sequence[str] = CAPTURED) -> DataFrame:
+def decode(
+    changes: DataFrame, tables: Sequence[str] = CAPTURED, mode: str = "permissive"
+) -> DataFrame:
     """Typed slip rows of the captured tables, one per distinct ``seq``.
 
-    Unreadable text is kept with its text in ``corrupt_record``; rows of other
+    ``permissive``: unreadable text is kept with its text in ``corrupt_record``;
+    ``failfast``: the job stops at the first undecodable row. Rows of other
     tables and tombstones are absent.
     """
+    if mode not in ("permissive", "failfast"):
+        raise ValueError(f"mode must be permissive or failfast, not {mode!r}")
     parsed = parse(changes).where(
         F.col("value").isNotNull() & (~F.col(READABLE) | is_captured(tables))
     )
-    return decoded(parsed).select(*DECODED_COLUMNS).dropDuplicates(["seq"])
+    out = decoded(parsed).select(*DECODED_COLUMNS)
+    if mode == "failfast":
+        out = out.withColumn(
+            "corrupt_record",
+            F.when(
+                F.col("corrupt_record").isNotNull(),
+                F.raise_error(F.concat(F.lit("undecodable change at seq "), F.col("seq").cast("string"))),
+            ).cast("string"),
+        )
+    return out.dropDuplicates(["seq"])
 
 
 def quarantine(changes: DataFrame, tables: Sequence[str] = CAPTURED) -> DataFrame:
