@@ -76,17 +76,19 @@ def merge_into(spark, root: str, snapshot: DataFrame, changes: DataFrame) -> Dat
     from tidegate.session import list_folders
 
     versions = [v for v in list_folders(spark, f"{root}/data") if v.startswith(VERSION)]
-    log = cdc.log_rows(changes)
     if versions:
         latest = versions[-1]
         base = spark.read.schema(S.SLIP).parquet(f"{root}/data/{latest}")
         applied = spark.read.parquet(f"{root}/applied/{latest}").first()["last_seq"]
         number = int(latest.removeprefix(VERSION))
         if applied is not None:
-            log = log.where(F.col("seq") > F.lit(applied))
+            changes = changes.where(F.col("seq") > F.lit(applied))
     else:
         base, applied, number = snapshot, None, 0
-    newest = log.agg(F.max("seq")).first()[0]
+    # Every position up to the newest one is consumed, whatever its table, so
+    # the newest position comes from the seq column alone, without parsing.
+    newest = changes.agg(F.max("seq")).first()[0]
+    log = cdc.log_rows(changes)
     if versions and newest is None:
         return base
     name = _version_name(number + 1)
