@@ -40,6 +40,7 @@ GATE_INPUT = T.StructType(
 )
 INPUT_COLUMNS = [f.name for f in GATE_INPUT.fields]
 READING_COLUMNS = [f.name for f in S.READING.fields]
+CLOCK = T.StructType([T.StructField("at", T.LongType())])
 SPELL = T.StructType(
     [T.StructField("open_from", T.LongType()), T.StructField("open_until", T.LongType())]
 )
@@ -106,6 +107,7 @@ class EventTimeGate(StatefulProcessor):
         self.handle = handle
         self.spells = handle.getListState("spells", SPELL)
         self.waiting = handle.getListState("waiting", S.READING)
+        self.switch_clock = handle.getValueState("switch_clock", CLOCK)
 
     def _rearm(self, waiting: pd.DataFrame) -> None:
         for t in self.handle.listTimers():
@@ -137,8 +139,19 @@ class EventTimeGate(StatefulProcessor):
             [self._waiting(), pdf.loc[pdf[KIND] == 1, READING_COLUMNS]], ignore_index=True
         )
         hit = covered(readings["timestamp"].to_numpy(dtype=np.int64), spells)
-        # A waiting reading behind the switch stream can no longer be covered.
+        # Switches arrive in time order: a reading behind the switch stream (the
+        # watermark) or behind this sensor's latest switch can no longer be
+        # covered, so only readings ahead of both wait.
+        clock = self.switch_clock.get()[0] if self.switch_clock.exists() else None
+        seen = pdf.loc[pdf[KIND] == 0, "timestamp"]
+        if not seen.empty:
+            latest = int(seen.max())
+            if clock is None or latest > clock:
+                clock = latest
+                self.switch_clock.update((clock,))
         mark = timerValues.getCurrentWatermarkInMs()
+        if clock is not None:
+            mark = max(mark, clock)
         alive = ~hit & (readings["timestamp"].to_numpy(dtype=np.int64) >= mark)
         self._keep(readings[alive])
         if hit.any():
