@@ -38,6 +38,7 @@ QUERIES = [
     (sensors, "late_reading_quarantine"),
     (sensors, "format_records"),
     (sensors, "sensor_gate"),
+    (sensors, "gate_coverage"),
 ]
 
 

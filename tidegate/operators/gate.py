@@ -32,7 +32,7 @@ def time_bucket(df: DataFrame, column: str, target_rows: int = 2_000_000) -> Col
     return int_bucket(TIME, bucket_width(df, column, target_rows))
 
 
-def timed_gate(
+def gate_flags(
     readings: DataFrame,
     switches: DataFrame,
     key: str = "id",
@@ -41,9 +41,8 @@ def timed_gate(
     duration: str = "duration_ms",
     bucket: Column | None = None,
 ) -> DataFrame:
-    """Readings whose time lies in ``[start, start + duration)`` of a switch of
-    the same key with a positive duration; one output row per passing reading,
-    with the reading's own columns."""
+    """Every reading with ``passed``: whether a switch of its key held the gate
+    open at the reading's time."""
     cols = readings.columns
     if bucket is None:
         bucket = time_bucket(readings, reading_time)
@@ -58,9 +57,51 @@ def timed_gate(
     scanned = running(
         both, [key], [TIME, KIND], bucket, [Running(OPEN_UNTIL, "max", F.col(DEADLINE))]
     )
-    return scanned.where(
-        (F.col(KIND) == 1) & (F.col(OPEN_UNTIL) > F.col(TIME))
-    ).select(*cols)
+    passed = F.coalesce(F.col(OPEN_UNTIL) > F.col(TIME), F.lit(False))
+    return scanned.where(F.col(KIND) == 1).select(*cols, passed.alias("passed"))
+
+
+def timed_gate(
+    readings: DataFrame,
+    switches: DataFrame,
+    key: str = "id",
+    reading_time: str = "timestamp",
+    switch_time: str = "timestamp",
+    duration: str = "duration_ms",
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Readings whose time lies in ``[start, start + duration)`` of a switch of
+    the same key with a positive duration; one output row per passing reading,
+    with the reading's own columns."""
+    flags = gate_flags(readings, switches, key, reading_time, switch_time, duration, bucket)
+    return flags.where(F.col("passed")).drop("passed")
+
+
+def coverage(
+    readings: DataFrame, switches: DataFrame, key: str = "id", duration: str = "duration_ms"
+) -> DataFrame:
+    """Per key: readings, readings let through, their share, and switches with a
+    positive duration. Keys that are switched but never report appear with zero
+    readings. Both sides are aggregated before they meet, so the join is between
+    two tables of one row per key."""
+    flags = gate_flags(readings, switches, key, duration=duration)
+    seen = flags.groupBy(key).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("passed"), F.lit(1))).alias("passed"),
+    )
+    opened = switches.where(F.col(duration) > 0).groupBy(key).agg(
+        F.count(F.lit(1)).alias("switches")
+    )
+    both = seen.join(opened, [key], "full_outer")
+    readings_n = F.coalesce(F.col("readings"), F.lit(0))
+    passed_n = F.coalesce(F.col("passed"), F.lit(0))
+    return both.select(
+        key,
+        readings_n.alias("readings"),
+        passed_n.alias("passed"),
+        F.when(readings_n > 0, passed_n / readings_n).alias("passed_share"),
+        F.coalesce(F.col("switches"), F.lit(0)).alias("switches"),
+    )
 
 
 def deadlines(

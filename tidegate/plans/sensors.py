@@ -103,6 +103,14 @@ def sensor_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: readings, readings the gates let through, their share, and
+    switches; sensors switched but never reporting show zero readings."""
+    return gate.coverage(readings(spark, data_dir), switches(spark, data_dir)).select(
+        "id", "readings", "passed", "passed_share", "switches"
+    )
+
+
 # --- Result SQL (DuckDB) -------------------------------------------------
 
 
@@ -181,3 +189,15 @@ _LINE_SQL = (
 FORMAT_RECORDS_SQL = f"SELECT id, {_LINE_SQL} AS line FROM sensor_readings"
 
 SENSOR_GATE_SQL = f"SELECT id, {_LINE_SQL} AS line FROM ({TIMED_GATE_SQL})"
+
+GATE_COVERAGE_SQL = f"""
+WITH r AS (SELECT id, COUNT(*) AS readings FROM sensor_readings GROUP BY id),
+p AS (SELECT id, COUNT(*) AS passed FROM ({TIMED_GATE_SQL}) GROUP BY id),
+s AS (SELECT id, COUNT(*) AS switches FROM gate_switches WHERE duration_ms > 0 GROUP BY id),
+ids AS (SELECT id FROM r UNION SELECT id FROM s)
+SELECT ids.id, coalesce(r.readings, 0) AS readings, coalesce(p.passed, 0) AS passed,
+       CASE WHEN coalesce(r.readings, 0) > 0
+            THEN CAST(coalesce(p.passed, 0) AS DOUBLE) / r.readings END AS passed_share,
+       coalesce(s.switches, 0) AS switches
+FROM ids LEFT JOIN r ON r.id = ids.id LEFT JOIN p ON p.id = ids.id LEFT JOIN s ON s.id = ids.id
+"""
