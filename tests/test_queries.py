@@ -17,6 +17,7 @@ QUERIES = [
     (wagers, "rtp_alert_transitions"),
     (wagers, "rtp_alerts_lenient"),
     (wagers, "format_slip_records"),
+    (wagers, "player_rtp_across_games"),
     (changes, "cdc_table_filter"),
     (changes, "cdc_decode"),
     (changes, "cdc_decode_deletes"),
