@@ -29,6 +29,7 @@ QUERIES = [
     (changes, "slip_replica_merge"),
     (changes, "net_rtp_by_key"),
     (changes, "rtp_final_state"),
+    (changes, "slip_change_latency"),
     (exports, "ordered_export"),
     (sensors, "timed_gate"),
     (sensors, "timed_gate_arrival_clock"),

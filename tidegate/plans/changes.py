@@ -125,6 +125,23 @@ def rtp_final_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def slip_change_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture lag per decodable change of the captured table, one per seq: the
+    envelope's commit time (``ts_ms``) minus the after-image's own change time
+    (last modified, else created), in ms. Deletes have no after-image and no lag."""
+    parsed = _captured_parsed(spark, data_dir).where(~F.col(cdc.BAD_AMOUNT))
+    image = dict(zip(S.SLIP_COLUMNS, cdc.typed_image(F.col(f"{cdc.ENV}.after"))))
+    changed = F.coalesce(image["last_modified_date"], image["created_date"])
+    return parsed.select(
+        "seq",
+        F.col(f"{cdc.ENV}.op").alias("op"),
+        image["id"],
+        F.col(f"{cdc.ENV}.ts_ms").alias("ts_ms"),
+        changed.alias("changed_at"),
+        (F.col(f"{cdc.ENV}.ts_ms") - F.unix_millis(changed)).alias("lag_ms"),
+    ).dropDuplicates(["seq"])
+
+
 MONITOR_COLUMNS = [
     "feed_order", "seq", "op", "id", "player_id", "game_code",
     "total_wager", "total_return", "rtp", "blocked", "message",
@@ -330,3 +347,16 @@ FROM q
 
 NET_RTP_BY_KEY_SQL = _key_totals_sql(_REPLICA_SQL, "slips")
 RTP_FINAL_STATE_SQL = _key_totals_sql(FEED_SQL, "valid_rows")
+
+SLIP_CHANGE_LATENCY_SQL = _one_per_seq(
+    f"""
+SELECT seq, json_extract_string(env, '$.op') AS op, {_img('id')} AS id,
+       CAST(json_extract(env, '$.ts_ms') AS BIGINT) AS ts_ms,
+       coalesce({_img('last_modified_date')}, {_img('created_date')}) AS changed_at,
+       CAST(json_extract(env, '$.ts_ms') AS BIGINT)
+         - CAST(floor(epoch_us(coalesce({_img('last_modified_date')}, {_img('created_date')})) / 1000) AS BIGINT)
+         AS lag_ms
+FROM ({PARSED_SQL})
+WHERE readable AND captured AND NOT bad_amount
+"""
+)
