@@ -30,6 +30,10 @@ from tidegate.operators import ratio as ops
 from tidegate.sources.cdc import PHASE, POSITION
 
 KEYS = ops.KEYS
+GROUP = "_group"  # the key as one non-null value
+SEED = "_seed"  # rows that carry a key's totals so far
+STAKE_SUM = "_stake"
+RETURN_SUM = "_return"
 
 STATE = T.StructType(
     [
@@ -135,10 +139,6 @@ def totals_function(columns: list[str], input_columns: list[str], stake: str, re
     return apply
 
 
-GROUP = "_group"
-SEED = "_seed"
-
-
 def running_totals_stream(
     rows: DataFrame,
     keys: list[str] = KEYS,
@@ -174,10 +174,6 @@ def slip_alerts_stream(slips: DataFrame, columns: list[str] | None = None) -> Da
     return ops.with_alerts(running_totals_stream(rows)).drop(PHASE, POSITION)
 
 
-STAKE_SUM = "_stake"
-RETURN_SUM = "_return"
-
-
 def with_sum_columns(rows: DataFrame, stake: str = "init_wager_amount",
                      ret: str = "return_amount") -> DataFrame:
     """Copy stake and return into wide columns that seed rows can fill too."""
