@@ -21,11 +21,23 @@ from tidegate.sources import cdc
 from tidegate.sources.tables import changes, slips
 
 
+# Lines per written file: files, and the tasks writing them, grow with the log.
+LINES_PER_FILE = 2_000_000
+
+
+def file_count(df: DataFrame, lines_per_file: int = LINES_PER_FILE) -> int:
+    """How many ordered files to write for ``df``: at least the session's shuffle
+    partitions, more as the rows grow (one count; pass only the order columns)."""
+    rows = df.agg(F.count(F.lit(1))).first()[0]
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(floor, -(-rows // lines_per_file))
+
+
 def write_ordered_lines(
     df: DataFrame, order: list[str], value: str, path: str, partitions: int | None = None
 ) -> None:
     """Write ``value`` as text lines whose file-name and line order follow ``order``."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or file_count(df.select(*order))
     (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -43,7 +55,7 @@ def distinct_log(changes_df: DataFrame) -> DataFrame:
 def export_log(changes_df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write the whole change log, every table, in ``seq`` order; return
     ``line_no``, ``seq`` and ``value`` of the written lines."""
-    n = partitions or int(changes_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or file_count(changes_df.select("seq"))
     log = changes_df.where(F.col("value").isNotNull())
     # One range shuffle both removes repeats and orders the files.
     ranged = log.repartitionByRange(n, "seq").dropDuplicates(["seq"])
