@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import zstandard
 
 SLICE_BYTES = 2 << 20
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +69,7 @@ def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` bytes (8 to 16) from each position that has as many left."""
     count = max(0, len(data) - size + 1)
     packed = words8(data)
-    return mix(packed[:count] * _ODD + packed[size - 8 : size - 8 + count])
+    return mix(packed[:count] * ODD + packed[size - 8 : size - 8 + count])
 
 
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:

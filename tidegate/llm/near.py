@@ -23,51 +23,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.llm.arrays import flat_text, mix, pack, slices, unpack
+from tidegate.llm.arrays import ODD, flat_text, mix, pack, slices, unpack
 from tidegate.llm.components import components
 from tidegate.llm.tables import documents
+from tidegate.llm.words import word_hashes
 from tidegate.session import run_dir
 
 WORDS = 5
 LEFT, RIGHT = (14, 3), (9, 2)
 FAMILY = 4000
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_BASE = 0xD6E8FEB86659FD93
-_INVERSE = pow(_BASE, -1, 1 << 64)
 CODES_AT_ONCE = 1 << 20
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    """1, base, base ** 2, ... modulo 2 ** 64."""
-    factors = np.full(count, base, np.uint64)
-    factors[:1] = 1
-    return np.cumprod(factors, dtype=np.uint64)
-
-
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all word shingles of the texts, and the offsets of each text's.
 
     A text of fewer than five words is one shingle; a text without words has none.
     Shingles may repeat.
     """
-    data = _LOWER[data]
-    gap = _SPACE[data]
-    edge = np.ones(len(data) + 1, bool)
-    edge[1:-1] = gap[1:] != gap[:-1]
-    edge[bounds] = True
-    cuts = np.flatnonzero(edge)
-    starts, ends = cuts[:-1], cuts[1:]
-    words = ~gap[starts] if len(starts) else np.empty(0, bool)
-    starts, ends = starts[words], ends[words]
-    # Hash of a word: the polynomial of its letters, from running sums over the text.
-    letters = mix(data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data))
-    sums = np.r_[np.uint64(0), np.cumsum(letters, dtype=np.uint64)]
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts])
-    first = np.searchsorted(starts, bounds)
+    hashes, first = word_hashes(data, bounds)
     counts = np.diff(first)
     per = np.where(counts >= WORDS, counts - WORDS + 1, np.minimum(counts, 1))
     out = np.r_[0, np.cumsum(per)]
@@ -76,7 +50,7 @@ def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     padded = np.r_[hashes, np.zeros(WORDS, np.uint64)]
     value = length.astype(np.uint64)
     for i in range(WORDS):
-        value = np.where(i < length, mix(value * _ODD + padded[begin + i]), value)
+        value = np.where(i < length, mix(value * ODD + padded[begin + i]), value)
     return value, out
 
 
@@ -101,12 +75,12 @@ def _band_keys(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
             for _ in range(size):
                 turned = values * np.uint64(next(seeds))
                 turned ^= turned >> np.uint64(32)
-                turned *= _ODD
-                band = mix(band * _ODD + np.minimum.reduceat(turned, starts))
+                turned *= ODD
+                band = mix(band * ODD + np.minimum.reduceat(turned, starts))
             own.append(band)
         bands.append(own)
     pairs = [
-        mix(a * _ODD + b + np.uint64(i * RIGHT[0] + j))
+        mix(a * ODD + b + np.uint64(i * RIGHT[0] + j))
         for i, a in enumerate(bands[0])
         for j, b in enumerate(bands[1])
     ]
