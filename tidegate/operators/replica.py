@@ -74,8 +74,16 @@ def merge_into(spark, root: str, snapshot: DataFrame, changes: DataFrame) -> Dat
     position. The first merge starts from ``snapshot``.
     """
     from tidegate.session import list_folders
-
-    versions = [v for v in list_folders(spark, f"{root}/data") if v.startswith(VERSION)]
+    from tidegate.streaming.sources import path_exists
+
+    # A version counts once both its rows and its position are written whole; what a
+    # stopped merge left behind is written anew.
+    versions = [
+        v
+        for v in list_folders(spark, f"{root}/applied")
+        if v.startswith(VERSION)
+        and all(path_exists(spark, f"{root}/{part}/{v}/_SUCCESS") for part in ("data", "applied"))
+    ]
     if versions:
         latest = versions[-1]
         base = spark.read.schema(S.SLIP).parquet(f"{root}/data/{latest}")
@@ -92,9 +100,9 @@ def merge_into(spark, root: str, snapshot: DataFrame, changes: DataFrame) -> Dat
     if versions and newest is None:
         return base
     name = _version_name(number + 1)
-    apply_changes(base, log).write.mode("errorifexists").parquet(f"{root}/data/{name}")
+    apply_changes(base, log).write.mode("overwrite").parquet(f"{root}/data/{name}")
     last = newest if applied is None or (newest is not None and newest > applied) else applied
     spark.createDataFrame([(last,)], "last_seq long").coalesce(1).write.mode(
-        "errorifexists"
+        "overwrite"
     ).parquet(f"{root}/applied/{name}")
     return spark.read.schema(S.SLIP).parquet(f"{root}/data/{name}")

@@ -12,7 +12,7 @@ Each value becomes one line; change texts are JSON and carry no raw line breaks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegate.operators.scan import bucket_width, int_bucket, row_numbers
@@ -36,17 +36,47 @@ def file_count(df: DataFrame, lines_per_file: int = LINES_PER_FILE) -> int:
 def write_ordered_lines(
     df: DataFrame, order: list[str], value: str, path: str, partitions: int | None = None
 ) -> None:
-    """Write ``value`` as text lines whose file-name and line order follow ``order``."""
+    """Write ``value`` as text lines whose file-name and line order follow ``order``.
+
+    What an earlier, stopped run left at ``path`` is replaced."""
     n = partitions or file_count(df.select(*order))
     (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .select(value)
-        .write.mode("errorifexists")
+        .write.mode("overwrite")
         .text(path)
     )
 
 
+def read_ordered_lines(spark: SparkSession, archive: str, landed: str) -> DataFrame:
+    """``line_no``, ``seq`` and ``value`` of an archive's files, in name and line order.
+
+    Text lines carry no position, so the log's come from the ``landed`` changes by rank;
+    a line missing from the files shifts the rest and shows.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(archive)
+    lines = text.select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+    )
+    # A file is as large as one writing task, so its lines can be counted in one.
+    within = Window.partitionBy("file").orderBy("block", "at")
+    counts = lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("file", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("start"))
+    numbered = lines.withColumn("n", F.row_number().over(within)).join(starts, "file").select(
+        (F.col("start") + F.col("n")).alias("line_no"), "value", F.col("file").contains("/1-log/").alias("log")
+    )
+    shift = numbered.where(~F.col("log")).count()
+    log = spark.read.schema("seq long").parquet(landed)
+    ranked = row_numbers(log, ["seq"], int_bucket("seq", bucket_width(log, "seq")), "rank")
+    seqs = ranked.select((F.col("rank") + shift).alias("line_no"), "seq")
+    return numbered.join(seqs, "line_no", "left").select("line_no", "seq", "value")
+
+
 def distinct_log(changes_df: DataFrame) -> DataFrame:
     """Non-null change texts, one per log position."""
     return changes_df.where(F.col("value").isNotNull()).dropDuplicates(["seq"])

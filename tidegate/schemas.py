@@ -78,8 +78,9 @@ SWITCH = T.StructType(
     ]
 )
 
-# A row image inside a change envelope, as sent: dates as epoch microseconds and
-# amounts as text, so that a badly encoded amount cannot spoil the whole record.
+# A row image inside a change envelope, as sent: dates as epoch microseconds, amounts
+# of any JSON type, so that text can be told from numbers and a badly encoded amount
+# cannot spoil the whole record.
 IMAGE = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -88,11 +89,11 @@ IMAGE = T.StructType(
         T.StructField("last_modified_by", T.StringType()),
         T.StructField("last_modified_date", T.LongType()),
         T.StructField("game_code", T.StringType()),
-        T.StructField("init_wager_amount", T.StringType()),
-        T.StructField("odds", T.StringType()),
-        T.StructField("payoff_amount", T.StringType()),
-        T.StructField("return_amount", T.StringType()),
-        T.StructField("wager_amount", T.StringType()),
+        T.StructField("init_wager_amount", T.VariantType()),
+        T.StructField("odds", T.VariantType()),
+        T.StructField("payoff_amount", T.VariantType()),
+        T.StructField("return_amount", T.VariantType()),
+        T.StructField("wager_amount", T.VariantType()),
         T.StructField("player_id", T.LongType()),
     ]
 )
@@ -108,7 +109,7 @@ SOURCE = T.StructType(
 
 ENVELOPE = T.StructType(
     [
-        T.StructField("before", IMAGE),
+        T.StructField("before", T.StructType([IMAGE["id"]])),
         T.StructField("after", IMAGE),
         T.StructField("source", SOURCE),
         T.StructField("op", T.StringType()),
@@ -116,12 +117,6 @@ ENVELOPE = T.StructType(
     ]
 )
 
-CORRUPT_FIELD = "_corrupt"
-
 # What a change text may hold: a bare envelope, or one wrapped with its schema
-# under ``payload``. The corrupt field receives text that is not a JSON object.
-RAW_ENVELOPE = T.StructType(
-    [T.StructField("payload", ENVELOPE)]
-    + list(ENVELOPE.fields)
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
-)
+# under ``payload``.
+RAW_ENVELOPE = T.StructType([T.StructField("payload", ENVELOPE), *ENVELOPE.fields])

@@ -5,18 +5,22 @@ A change row is ``(seq, value)``: a log position and one envelope as JSON text,
 Some envelopes arrive wrapped as ``{"schema": ..., "payload": ENVELOPE}``; the
 payload is read as the envelope. A null value is a tombstone.
 
-Each text is parsed once by ``from_json`` with a fixed schema. Amounts are read
-as text and then checked, so that one badly encoded amount (such as base64
-bytes) marks that row instead of spoiling the parse. Copies of a position are
-identical, so every decoder keeps one row per distinct ``seq``.
+Each text is parsed once by ``from_json`` with a fixed schema. A field of another
+type than expected reads as null, so an odd row of another table stays readable, and
+amounts are checked one by one, so that a number or base64 bytes in place of decimal
+text marks that row. Copies of a position are identical, so every decoder keeps one row
+per distinct ``seq``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidegate import schemas as S
 from tidegate.operators.scan import bucket_width, int_bucket, row_numbers
@@ -30,37 +34,48 @@ WRAPPED = "_wrapped"
 BAD_AMOUNT = "_bad_amount"
 
 # An amount in decimal text: digits, an optional point and up to two decimals.
-AMOUNT_TEXT = r"^[0-9]+(\.[0-9]{0,2})?$"
+AMOUNT_TEXT = r"\A[0-9]+(\.[0-9]{0,2})?\z"
 
 
 def parse(changes: DataFrame, value: str = "value") -> DataFrame:
     """Add the parsed envelope and flags to each change row.
 
-    ``_readable``: the text is a JSON object; ``_wrapped``: it carries its
+    ``_readable``: the text is exactly one JSON object; ``_wrapped``: it carries its
     envelope under ``payload``; ``_env``: the envelope itself (from ``payload``
-    when wrapped); ``_bad_amount``: some after-image amount is present but not
-    decimal text, or does not fit ``decimal(19,2)``.
+    when wrapped), its after-image with amounts as text; ``_bad_amount``: some
+    after-image amount is present but not decimal text, or does not fit
+    ``decimal(19,2)``.
     """
-    raw = F.from_json(
-        F.col(value), S.RAW_ENVELOPE, {"columnNameOfCorruptRecord": S.CORRUPT_FIELD}
-    )
+    # As the only element of an array, text after the object cannot go unnoticed.
+    listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), T.ArrayType(S.RAW_ENVELOPE))
     # The parse comes out of a one-row generator: filters on what it yields
     # cannot be pushed below it, so Catalyst does not copy the parse into every
     # predicate and each text is parsed once.
-    parsed = changes.select("*", F.inline(F.array(F.struct(raw.alias("_raw")))))
-    readable = F.col(value).isNotNull() & F.col(f"_raw.{S.CORRUPT_FIELD}").isNull()
-    wrapped = readable & F.col("_raw.payload").isNotNull()
-    bare = F.struct(*[F.col(f"_raw.{f.name}").alias(f.name) for f in S.ENVELOPE.fields])
-    env = F.when(wrapped, F.col("_raw.payload")).when(readable, bare)
-    out = (
-        parsed.withColumn(READABLE, readable)
-        .withColumn(WRAPPED, wrapped)
-        .withColumn(ENV, env)
-        .drop("_raw")
+    parsed = changes.select("*", F.inline(F.array(F.struct(listed.alias("_raw")))))
+    whole = F.rtrim(F.col(value), F.lit(" \t\r\n")).endswith("}")
+    readable = F.coalesce((F.size("_raw") == 1) & whole, F.lit(False))
+    raw = F.get("_raw", F.lit(0))
+    wrapped = readable & raw["payload"].isNotNull()
+    bare = F.struct(*[raw[f.name].alias(f.name) for f in S.ENVELOPE.fields])
+    env = F.when(wrapped, raw["payload"]).when(readable, bare)
+    out = parsed.withColumn(READABLE, readable).withColumn(WRAPPED, wrapped).withColumn(ENV, env)
+    after = F.col(f"{ENV}.after")
+    image = F.struct(
+        *[
+            (_amount_text(after[n]) if n in S.AMOUNT_COLUMNS else after[n]).alias(n)
+            for n in S.SLIP_COLUMNS
+        ]
     )
+    out = out.withColumn(ENV, F.col(ENV).withField("after", F.when(after.isNotNull(), image))).drop("_raw")
     return out.withColumn(BAD_AMOUNT, _bad_amount(F.col(f"{ENV}.after")))
 
 
+def _amount_text(amount: Column) -> Column:
+    """The text of an amount sent as a JSON string; any other value is marked as no text."""
+    text = F.schema_of_variant(amount) == "STRING"
+    return F.when(amount.isNotNull() & ~F.is_variant_null(amount), F.when(text, amount.cast("string")).otherwise("not text"))
+
+
 def _amount_ok(text: Column) -> Column:
     return text.isNull() | (
         text.rlike(AMOUNT_TEXT) & text.try_cast(S.AMOUNT).isNotNull()
@@ -74,17 +89,12 @@ def _bad_amount(after: Column) -> Column:
     return after.isNotNull() & ~ok
 
 
-def table_name(env: Column | None = None) -> Column:
-    """'db.table' of an envelope's source (the parsed envelope by default)."""
-    env = F.col(ENV) if env is None else env
-    return F.concat_ws(".", env["source"]["db"], env["source"]["table"])
-
-
 def is_captured(tables: Sequence[str] = CAPTURED) -> Column:
-    """True for readable envelopes whose source is one of ``tables``, exactly."""
-    return F.col(READABLE) & F.col(f"{ENV}.source").isNotNull() & table_name().isin(
-        list(tables)
-    )
+    """True for readable envelopes whose source is one of ``tables`` ('db.table'), exactly."""
+    source = F.col(f"{ENV}.source")
+    names = [table.split(".", 1) for table in tables]
+    same = reduce(or_, [(source["db"] == db) & (source["table"] == name) for db, name in names])
+    return F.col(READABLE) & F.coalesce(same, F.lit(False))
 
 
 def filter_tables(changes: DataFrame, tables: Sequence[str] = CAPTURED) -> DataFrame:
@@ -159,7 +169,7 @@ def decode(
 def quarantine(changes: DataFrame, tables: Sequence[str] = CAPTURED) -> DataFrame:
     """Change rows that cannot be decoded, with the reason, one per ``seq``.
 
-    ``unparseable``: the text is not a JSON object; ``bad_amount``: an envelope
+    ``unparseable``: the text is not one JSON object (blank text included); ``bad_amount``: an envelope
     of a captured table whose after-image has an amount that is not decimal text.
     """
     parsed = parse(changes).where(F.col("value").isNotNull())

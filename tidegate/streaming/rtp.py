@@ -3,9 +3,9 @@
 Running windows are not allowed on streams, and an update-mode aggregate emits
 one row per key per batch, missing ratios that cross 2 and fall back within a
 batch. So each (player, game) key keeps its exact totals in state, and the
-stateful step only adds: it sorts the key's rows of the batch by position,
-skips positions it has already applied (repeated deliveries), and emits each
-row with its running totals. The ratio, flag and message are then the same
+stateful step only adds: it sorts the key's rows of the batch by position
+and emits each row with its running totals. A row whose position lies before
+rows of earlier batches counts when it arrives; none is taken for a repeat. The ratio, flag and message are then the same
 Spark expressions as in batch, so stream and batch agree to the digit.
 
 Positions are ``(_phase, _position)``: phase 0 is the table snapshot by id,
@@ -39,8 +39,6 @@ STATE = T.StructType(
     [
         T.StructField("total_wager", S.TOTAL),
         T.StructField("total_return", S.TOTAL),
-        T.StructField("last_phase", T.IntegerType()),
-        T.StructField("last_position", T.LongType()),
     ]
 )
 
@@ -78,12 +76,11 @@ def advance(
             pdf, phase, pos = pdf.iloc[order], phase[order], pos[order]
     keep = np.ones(n, dtype=bool)
     if n > 1:
-        # Repeated deliveries of one position: keep the first.
+        # A position given twice in one batch: keep the first.
         keep[1:] = (phase[1:] != phase[:-1]) | (pos[1:] != pos[:-1])
     tw0 = tr0 = None
     if state is not None:
-        tw0, tr0, last_phase, last_pos = state
-        keep &= (phase > last_phase) | ((phase == last_phase) & (pos > last_pos))
+        tw0, tr0 = state
     if not keep.all():
         pdf, phase, pos = pdf[keep], phase[keep], pos[keep]
     if len(pos) == 0:
@@ -112,8 +109,7 @@ def advance(
     data = {c: pdf[c].to_numpy() for c in pdf.columns}
     data.update(valid=valid, total_wager=total_w, total_return=total_r)
     out = pd.DataFrame(data, copy=False)
-    new_state = (total_w[-1], total_r[-1], int(phase[-1]), int(pos[-1]))
-    return out, new_state
+    return out, (total_w[-1], total_r[-1])
 
 
 def totals_function(columns: list[str], input_columns: list[str], stake: str, ret: str):
@@ -162,7 +158,7 @@ def running_totals_stream(
 
 
 def slip_alerts_stream(slips: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Per-slip alerts over a stream of slips arriving in id order.
+    """Per-slip alerts over a stream of slips, each counted as it arrives.
 
     ``columns`` limits the slip columns carried through the stateful step (the
     key, id and amounts are always kept).

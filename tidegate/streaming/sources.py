@@ -1,8 +1,8 @@
 """Stream readers over stored tables and landing folders, with fixed schemas.
 
 A table may be one Parquet file or a folder of files; a file stream reads new
-files as they land, oldest first, at most ``max_files`` per micro-batch, which
-bounds the rows a batch (and a hot key within it) brings to one task.
+files as they land, oldest first, up to a number of bytes or files per micro-batch,
+which bounds the rows a batch (and a hot key within it) brings to one task.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 
 from tidegate.sources.tables import TABLES, table_path
 
+#: Bytes of files that a micro-batch reads unless the caller says otherwise.
+BATCH_BYTES = 8 << 30
+
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names an existing folder on its file system."""
@@ -29,13 +32,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = 1
+    spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None,
+    max_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the Parquet files of ``path`` (a folder, or one file), at most
-    ``max_files`` per micro-batch (``None``: all that have landed)."""
+    ``max_files`` per micro-batch, else ``max_bytes`` (``None``: all that have landed)."""
     reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    elif max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     if is_folder(spark, path):
         # Files may land in nested folders, one per delivery.
         return reader.option("recursiveFileLookup", "true").parquet(path)
@@ -44,7 +50,7 @@ def parquet_stream(
 
 
 def table_stream(
-    spark: SparkSession, data_dir: str, name: str, max_files: int = 1
+    spark: SparkSession, data_dir: str, name: str, max_files: int | None = None
 ) -> DataFrame:
     """Stream one stored input table with its fixed schema."""
     return parquet_stream(spark, table_path(data_dir, name), TABLES[name], max_files)
