@@ -123,3 +123,27 @@ def test_failfast_decode_stops_on_bad_text(spark):
     assert cdc.decode(changes).count() == 2
     with pytest.raises(Exception, match="undecodable change at seq 2"):
         cdc.decode(changes, mode="failfast").collect()
+
+
+def test_odd_envelopes_are_told_apart(spark):
+    """Texts made up for the test: one per way an envelope can be wrong."""
+    own = '"source":{"db":"wager_core","table":"bet_slip"},"op":"c"'
+    other = '"source":{"db":"wager_core","table":"player_wallet"},"op":"c"'
+    texts = {
+        1: '{"after":{"id":1,"odds":"1.50"},%s}' % own,
+        2: '{"after":{"id":1,"odds":"1.50"},%s} trailing' % own,
+        3: '{"after":{"id":1},%s}{"after":{"id":2},%s}' % (own, own),
+        4: "",
+        5: "  ",
+        6: '{"after":{"id":1,"odds":12.5},%s}' % own,
+        7: '{"after":{"id":1,"odds":"1.44\\n"},%s}' % own,
+        8: '{"after":{"id":"w-1","created_date":"today"},%s}' % other,
+        9: '{"after":{"id":9},"source":{"db":null,"table":"wager_core.bet_slip"},"op":"c"}',
+        10: '{"after":{"id":10,"created_date":"today"},%s}' % own,
+        11: None,
+    }
+    log = spark.createDataFrame(list(texts.items()), "seq long, value string")
+    reasons = {r.seq: r.reason for r in cdc.quarantine(log).collect()}
+    assert reasons == {i: "unparseable" for i in (2, 3, 4, 5)} | {6: "bad_amount", 7: "bad_amount"}
+    assert {r.seq for r in cdc.decode(log).collect()} == {1, 2, 3, 4, 5, 6, 7, 10}
+    assert {r.seq for r in cdc.filter_tables(log).collect()} == {1, 6, 7, 10}

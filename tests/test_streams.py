@@ -182,3 +182,109 @@ def test_archive_stream_resumes_in_order(spark, odd):
             lines += fh.read().split("\n")[:-1]
     want = exports.export_archive(snap, log, f"{root}/batch", partitions=3)
     assert lines == [r.value for r in sorted(want.collect(), key=lambda r: r.line_no)]
+
+
+def _interleave(df, key, folder, files=3):
+    """Write ``df`` as files whose keys interleave, so each file reaches over all keys."""
+    for i in range(files):
+        part = df.where(F.pmod(F.xxhash64(key), F.lit(files)) == i)
+        part.coalesce(1).write.parquet(f"{folder}/part={i:03d}")
+        yield i
+
+
+def test_no_slip_is_lost_when_files_interleave(spark, odd):
+    table = slips(spark, odd)
+    root = tempfile.mkdtemp(prefix="mixed-slips-")
+    folders = streams.Folders(f"{root}/out", f"{root}/ck")
+    for _ in _interleave(table, "id", f"{root}/landing"):
+        alarms = streams.monitor_slips(spark, f"{root}/landing", folders, max_files=1)
+    assert sorted(r.id for r in alarms.select("id").collect()) == sorted(r.id for r in table.collect())
+
+
+def test_no_change_is_lost_when_files_interleave(spark, odd):
+    from tidegate.plans import exports
+    from tidegate.sources import cdc
+
+    snap, log = slips(spark, odd), changes(spark, odd)
+    root = tempfile.mkdtemp(prefix="mixed-changes-")
+    for _ in _interleave(log, "seq", f"{root}/landing"):
+        feed = streams.stream_feed(spark, snap, f"{root}/landing", f"{root}/feed", max_files=1)
+        archive = streams.stream_archive(
+            spark, snap, f"{root}/landing", f"{root}/archive", max_files=1, partitions=2
+        )
+    assert _rows(feed) == _rows(cdc.feed(snap, log).select(*cdc.FEED_COLUMNS))
+    written = exports.read_ordered_lines(spark, archive, f"{root}/archive/landed")
+    assert _rows(written) == _rows(exports.describe_archive(snap, log))
+
+
+def test_archive_reports_a_missing_line(spark, sf):
+    from tidegate.plans import exports
+
+    root = tempfile.mkdtemp(prefix="cut-archive-")
+    changes(spark, sf).write.parquet(f"{root}/landing/all")
+    archive = streams.stream_archive(spark, slips(spark, sf), f"{root}/landing", f"{root}/job", partitions=1)
+    whole = _rows(exports.read_ordered_lines(spark, archive, f"{root}/job/landed"))
+    (name,) = [n for n in os.listdir(f"{archive}/0-snapshot") if n.startswith("part-")]
+    with open(f"{archive}/0-snapshot/{name}", encoding="utf-8") as fh:
+        lines = fh.readlines()
+    cut = tempfile.mkdtemp(prefix="cut-copy-")
+    os.makedirs(f"{cut}/0-snapshot")
+    with open(f"{cut}/0-snapshot/part-00000.txt", "w", encoding="utf-8") as fh:
+        fh.writelines(lines[1:])
+    assert _rows(exports.read_ordered_lines(spark, cut, f"{root}/job/landed")) != whole
+
+
+def _sensor_files(spark, folder, rows, schema):
+    """One file per list of rows, in order; the values are made up for the test."""
+    for i, part in enumerate(rows):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{folder}/part={i:03d}")
+
+
+def test_gate_waits_for_switches_of_later_files(spark):
+    root = tempfile.mkdtemp(prefix="gate-order-")
+    read = [("a", 100, 1.0, 100), ("a", 5000, 2.0, 5000)]
+    _sensor_files(spark, f"{root}/readings", [read], S.READING)
+    # The switch that covers the first reading comes after a later one.
+    _sensor_files(spark, f"{root}/switches", [[("a", 4900, 500)], [("a", 50, 100)]], S.SWITCH)
+    passed = gate_streams.event_time_gate(
+        parquet_stream(spark, f"{root}/readings", S.READING, max_files=1),
+        parquet_stream(spark, f"{root}/switches", S.SWITCH, max_files=1),
+    )
+    append_to_folder(passed, f"{root}/out", f"{root}/ck")
+    assert _rows(spark.read.schema(S.READING).parquet(f"{root}/out")) == Counter(read)
+
+
+def test_open_gate_keeps_its_start_when_readings_run_ahead(spark):
+    root = tempfile.mkdtemp(prefix="expiry-order-")
+    _sensor_files(spark, f"{root}/readings", [[("b", 1200, 1.0, 1200)]], S.READING)
+    switched = [[("a", 0, 500)], [("a", 400, 600)], [("a", 900, 1000)]]
+    _sensor_files(spark, f"{root}/switches", switched, S.SWITCH)
+    events = gate_streams.gate_events(
+        parquet_stream(spark, f"{root}/readings", S.READING, max_files=1),
+        parquet_stream(spark, f"{root}/switches", S.SWITCH, max_files=1),
+    )
+    append_to_folder(events, f"{root}/out", f"{root}/ck")
+    assert _rows(streams.open_gates(spark, f"{root}/ck", 1200)) == Counter([("a", 1900, 0)])
+
+
+def test_gate_state_is_freed_behind_the_clock(spark):
+    root = tempfile.mkdtemp(prefix="gate-free-")
+    _sensor_files(spark, f"{root}/readings", [[("a", 10, 1.0, 10)], [("z", 9000, 1.0, 9000)], [("z", 9001, 1.0, 9001)]], S.READING)
+    _sensor_files(spark, f"{root}/switches", [[("a", 20, 30)], [("z", 9000, 0)], [("z", 9001, 0)]], S.SWITCH)
+    passed = gate_streams.event_time_gate(
+        parquet_stream(spark, f"{root}/readings", S.READING, max_files=1),
+        parquet_stream(spark, f"{root}/switches", S.SWITCH, max_files=1),
+        disorder="1 second",
+    )
+    append_to_folder(passed, f"{root}/out", f"{root}/ck")
+    for name in ("spells", "waiting"):
+        state = spark.read.format("statestore").option("stateVarName", name).load(f"{root}/ck")
+        assert state.where("key.id = 'a'").count() == 0
+
+
+def test_replica_ignores_a_half_written_version(spark, odd):
+    snap, log = slips(spark, odd), changes(spark, odd)
+    root = tempfile.mkdtemp(prefix="half-replica-")
+    # Rows of a version whose position was never written.
+    snap.limit(3).write.parquet(f"{root}/data/v=000000000001")
+    assert _rows(replica.merge_into(spark, root, snap, log)) == _rows(replica.merge(snap, log))

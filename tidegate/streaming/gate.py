@@ -3,16 +3,16 @@
 Event-time gate (``timed_gate_stream``). Each sensor keeps its merged open
 spells and the readings no known switch covers yet. A reading covered on
 arrival passes at once; an uncovered one waits, because a switch that covers it
-may still arrive on the other stream. Switches arrive in time order, so once the
-switch stream has passed a reading's time (the watermark, taken from the switch
-stream only) no covering switch can come: an event-time timer then frees the
-reading. The output over the whole input equals the batch gate whatever the
-batching, and waiting readings never outlive the switch stream's progress.
+may still arrive on the other stream.
 
-Expiry (``gate_expiry``). Each sensor keeps one deadline and the start of its
-open spell, with one replaceable event-time timer at the deadline; when the
-clock (the latest time seen on either stream) reaches it, the gate closes and
-its state is cleared, so a later switch opens it anew.
+The clock of both event-time jobs is the slower of the two streams, less the
+``DISORDER`` allowed within each. Only what lies behind it is freed: waiting readings,
+which no switch can cover any more, and closed spells, which no reading can ask for.
+How the input is cut into files and batches therefore does not matter.
+
+Expiry (``gate_expiry``). Each sensor keeps its open spells, normally one, with one
+replaceable event-time timer at the first deadline; when the clock reaches it, the spell
+is cleared, so a later switch opens the gate anew.
 
 Wall clock (``timed_gate_wall_clock``). Switches open gates from the moment they
 reach the job on the machine's clock, as the original gate does; the result
@@ -40,25 +40,27 @@ GATE_INPUT = T.StructType(
 )
 INPUT_COLUMNS = [f.name for f in GATE_INPUT.fields]
 READING_COLUMNS = [f.name for f in S.READING.fields]
-CLOCK = T.StructType([T.StructField("at", T.LongType())])
+#: How far behind the latest of its stream a reading or switch may arrive.
+DISORDER = "1 day"
 SPELL = T.StructType(
     [T.StructField("open_from", T.LongType()), T.StructField("open_until", T.LongType())]
 )
 
 
-def tagged(readings: DataFrame, switches: DataFrame) -> DataFrame:
+def clocked(rows: DataFrame, disorder: str) -> DataFrame:
+    """Let ``timestamp`` move this stream's clock; the slower stream's clock counts."""
+    return rows.withColumn("_clock", F.timestamp_millis("timestamp")).withWatermark("_clock", disorder)
+
+
+def tagged(readings: DataFrame, switches: DataFrame, disorder: str = DISORDER) -> DataFrame:
     """Readings and switches as one stream of gate events.
 
-    The event-time watermark is taken from the switch stream only, so a late
-    reading never moves it and is never dropped as late.
+    The clock column itself is left out, so no row is dropped as late.
     """
-    r = readings.select(
+    r = clocked(readings, disorder).select(
         *READING_COLUMNS, F.lit(None).cast("long").alias("duration_ms"), F.lit(1).alias(KIND)
     )
-    clock = switches.withColumn("_switch_time", F.timestamp_millis("timestamp")).withWatermark(
-        "_switch_time", "0 seconds"
-    )
-    s = clock.select(
+    s = clocked(switches, disorder).select(
         "id", "timestamp", F.lit(None).cast("double").alias("temperature"),
         F.lit(None).cast("long").alias("received_ms"), "duration_ms", F.lit(0).alias(KIND),
     )
@@ -100,6 +102,21 @@ def _reading_row(r) -> tuple:
     return (i, _int_or_none(ts), None if pd.isna(temp) else float(temp), _int_or_none(received))
 
 
+def new_spells(switches: pd.DataFrame) -> list[tuple[int, int]]:
+    """The spells that switches with a positive duration open."""
+    open_from = switches.loc[switches["duration_ms"] > 0, "timestamp"].astype("int64")
+    length = switches.loc[switches["duration_ms"] > 0, "duration_ms"].astype("int64")
+    return [(int(a), int(a + d)) for a, d in zip(open_from, length)]
+
+
+def set_timer(handle: StatefulProcessorHandle, times: list[int]) -> None:
+    """Replace the key's timer by one at the earliest of ``times``."""
+    for old in handle.listTimers():
+        handle.deleteTimer(old)
+    if times:
+        handle.registerTimer(min(times))
+
+
 class EventTimeGate(StatefulProcessor):
     """Per sensor: merged open spells and the readings still waiting."""
 
@@ -107,71 +124,67 @@ class EventTimeGate(StatefulProcessor):
         self.handle = handle
         self.spells = handle.getListState("spells", SPELL)
         self.waiting = handle.getListState("waiting", S.READING)
-        self.switch_clock = handle.getValueState("switch_clock", CLOCK)
 
-    def _rearm(self, waiting: pd.DataFrame) -> None:
-        for t in self.handle.listTimers():
-            self.handle.deleteTimer(t)
-        if not waiting.empty:
-            self.handle.registerTimer(int(waiting["timestamp"].min()) + 1)
-
-    def _keep(self, waiting: pd.DataFrame) -> None:
-        self.waiting.clear()
-        if not waiting.empty:
-            self.waiting.put([_reading_row(r) for r in waiting[READING_COLUMNS].itertuples(index=False)])
-        self._rearm(waiting)
+    def _spells(self) -> list[tuple[int, int]]:
+        return [tuple(s) for s in self.spells.get()] if self.spells.exists() else []
 
     def _waiting(self) -> pd.DataFrame:
         rows = list(self.waiting.get()) if self.waiting.exists() else []
         return pd.DataFrame([tuple(r) for r in rows], columns=READING_COLUMNS)
 
+    def _rearm(self, spells: list[tuple[int, int]], first_waiting: int | None) -> None:
+        times = [until for _, until in spells]
+        set_timer(self.handle, times + ([] if first_waiting is None else [first_waiting + 1]))
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)
         pdf.columns = INPUT_COLUMNS
-        known = [tuple(s) for s in self.spells.get()] if self.spells.exists() else []
-        sw = pdf[(pdf[KIND] == 0) & (pdf["duration_ms"] > 0)]
-        new = list(zip(sw["timestamp"].astype("int64"), (sw["timestamp"] + sw["duration_ms"]).astype("int64")))
-        spells = merge_spells(known + [(int(a), int(b)) for a, b in new])
+        spells = self._spells()
+        new = new_spells(pdf[pdf[KIND] == 0])
         if new:
+            spells = merge_spells(spells + new)
             self.spells.clear()
             self.spells.put(spells)
-        readings = pd.concat(
-            [self._waiting(), pdf.loc[pdf[KIND] == 1, READING_COLUMNS]], ignore_index=True
-        )
-        hit = covered(readings["timestamp"].to_numpy(dtype=np.int64), spells)
-        # Switches arrive in time order: a reading behind the switch stream (the
-        # watermark) or behind this sensor's latest switch can no longer be
-        # covered, so only readings ahead of both wait.
-        clock = self.switch_clock.get()[0] if self.switch_clock.exists() else None
-        seen = pdf.loc[pdf[KIND] == 0, "timestamp"]
-        if not seen.empty:
-            latest = int(seen.max())
-            if clock is None or latest > clock:
-                clock = latest
-                self.switch_clock.update((clock,))
-        mark = timerValues.getCurrentWatermarkInMs()
-        if clock is not None:
-            mark = max(mark, clock)
-        alive = ~hit & (readings["timestamp"].to_numpy(dtype=np.int64) >= mark)
-        self._keep(readings[alive])
-        if hit.any():
-            yield readings[hit][READING_COLUMNS]
+        arrived = pdf.loc[pdf[KIND] == 1, READING_COLUMNS]
+        waiting = self._waiting()
+        hit = covered(arrived["timestamp"].to_numpy(dtype=np.int64), spells)
+        freed = covered(waiting["timestamp"].to_numpy(dtype=np.int64), merge_spells(new))
+        held = arrived[~hit]
+        if freed.any():
+            self.waiting.clear()
+            held = pd.concat([waiting[~freed], held], ignore_index=True)
+        if len(held):
+            # Readings that stay are left in place; only new ones are added.
+            self.waiting.appendList([_reading_row(r) for r in held.itertuples(index=False)])
+        left = [*waiting["timestamp"][~freed], *held["timestamp"]]
+        self._rearm(spells, int(min(left)) if left else None)
+        for passed in (waiting[freed], arrived[hit]):
+            if len(passed):
+                yield passed
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        clock = timerValues.getCurrentWatermarkInMs()
+        spells = [s for s in self._spells() if s[1] > clock]
         waiting = self._waiting()
-        mark = timerValues.getCurrentWatermarkInMs()
-        self._keep(waiting[waiting["timestamp"] >= mark])
+        waiting = waiting[waiting["timestamp"] >= clock]
+        self.spells.clear()
+        self.waiting.clear()
+        if spells:
+            self.spells.put(spells)
+        if len(waiting):
+            self.waiting.put([_reading_row(r) for r in waiting.itertuples(index=False)])
+        self._rearm(spells, int(waiting["timestamp"].min()) if len(waiting) else None)
         return iter([])
 
     def close(self) -> None:
         pass
 
 
-def event_time_gate(readings: DataFrame, switches: DataFrame) -> DataFrame:
+def event_time_gate(readings: DataFrame, switches: DataFrame, disorder: str = DISORDER) -> DataFrame:
     """Readings passed by the gate over two streams, on their own timestamps."""
     use_rocksdb(readings.sparkSession)
     return (
-        tagged(readings, switches)
+        tagged(readings, switches, disorder)
         .groupBy("id")
         .transformWithStateInPandas(EventTimeGate(), S.READING, "Append", "EventTime")
     )
@@ -179,9 +192,6 @@ def event_time_gate(readings: DataFrame, switches: DataFrame) -> DataFrame:
 
 # --- Expiry ------------------------------------------------------------------
 
-GATE_STATE = T.StructType(
-    [T.StructField("deadline", T.LongType()), T.StructField("open_since", T.LongType())]
-)
 EXPIRY_OUTPUT = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -193,61 +203,53 @@ EXPIRY_OUTPUT = T.StructType(
 
 
 class GateExpiry(StatefulProcessor):
-    """Per sensor: one deadline, the open spell's start, one replaceable timer."""
+    """Per sensor: its open spells and one replaceable timer at the first deadline."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.gate = handle.getValueState("gate", GATE_STATE)
+        self.spells = handle.getListState("spells", SPELL)
+
+    def _events(self, key, event: str, spells: list[tuple[int, int]]) -> pd.DataFrame:
+        rows = [(key[0], event, until, since) for since, until in spells]
+        return pd.DataFrame(rows, columns=[f.name for f in EXPIRY_OUTPUT])
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)
         pdf.columns = ["id", "timestamp", "duration_ms"]
-        pdf = pdf[pdf["duration_ms"] > 0].sort_values("timestamp", kind="mergesort")
-        if pdf.empty:
+        new = new_spells(pdf)
+        if not new:
             return
-        deadline, since = self.gate.get() if self.gate.exists() else (None, None)
-        for t, d in zip(pdf["timestamp"].astype("int64"), pdf["duration_ms"].astype("int64")):
-            if deadline is None or t > deadline:
-                deadline, since = int(t + d), int(t)
-            else:
-                deadline = max(deadline, int(t + d))
-        self.gate.update((deadline, since))
-        for old in self.handle.listTimers():
-            self.handle.deleteTimer(old)
-        self.handle.registerTimer(deadline)
-        yield pd.DataFrame([(key[0], "open", deadline, since)], columns=[f.name for f in EXPIRY_OUTPUT])
+        known = [tuple(s) for s in self.spells.get()] if self.spells.exists() else []
+        spells = merge_spells(known + new)
+        self.spells.clear()
+        self.spells.put(spells)
+        set_timer(self.handle, [until for _, until in spells])
+        yield self._events(key, "open", spells[-1:])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        deadline, since = self.gate.get()
-        self.gate.clear()
-        yield pd.DataFrame([(key[0], "closed", deadline, since)], columns=[f.name for f in EXPIRY_OUTPUT])
+        clock = timerValues.getCurrentWatermarkInMs()
+        spells = [tuple(s) for s in self.spells.get()] if self.spells.exists() else []
+        left = [s for s in spells if s[1] > clock]
+        self.spells.clear()
+        if left:
+            self.spells.put(left)
+        set_timer(self.handle, [until for _, until in left])
+        yield self._events(key, "closed", [s for s in spells if s[1] <= clock])
 
     def close(self) -> None:
         pass
 
 
-def gate_events(readings: DataFrame, switches: DataFrame) -> DataFrame:
+def gate_events(readings: DataFrame, switches: DataFrame, disorder: str = DISORDER) -> DataFrame:
     """Open and close events of each sensor's gate on the event-time clock.
 
-    The clock is the latest timestamp seen on either stream; a gate whose
-    deadline the clock reaches closes, and its state is cleared.
+    A gate whose deadline the clock reaches closes, and its state is cleared.
     """
     use_rocksdb(readings.sparkSession)
-    both = readings.select("id", "timestamp", F.lit(None).cast("long").alias("duration_ms")).unionByName(
-        switches.select("id", "timestamp", "duration_ms")
-    )
-    clocked = both.withColumn("_clock", F.timestamp_millis("timestamp")).withWatermark(
-        "_clock", "0 seconds"
-    )
-    # Keep switches with a positive duration. The test reads the clock column and
-    # is null-tolerant in the duration, so Catalyst can neither push it nor an
-    # inferred part of it below the watermark: readings move the clock first.
-    switches_only = (
-        F.coalesce(F.col("duration_ms"), F.lit(0)) + F.unix_millis(F.col("_clock")) * 0
-    ) > 0
+    both = tagged(readings, switches, disorder)
+    # Keep switches with a positive duration, once readings have moved their clock.
     return (
-        clocked.where(switches_only)
-        .select("id", "timestamp", "duration_ms")
+        both.select("id", "timestamp", F.coalesce("duration_ms", F.lit(0)).alias("duration_ms"))
         .groupBy("id")
         .transformWithStateInPandas(GateExpiry(), EXPIRY_OUTPUT, "Append", "EventTime")
     )
