@@ -22,6 +22,9 @@ def components(edges: DataFrame) -> DataFrame:
     links = edges.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).distinct()
+    # Written first: each pass reads its edges more than once, and what made them is costly.
+    links.write.parquet(f"{folder}/edges")
+    links = spark.read.parquet(f"{folder}/edges")
     done, before = 0, None
     while True:
         # Large star: neighbours above a node point to the smallest around it.
