@@ -30,7 +30,7 @@ def host_of(url: Column) -> Column:
 
 def html_lines(html: Column) -> Column:
     """Visible text of a page by blocks, trimmed; scripts, styles and comments are left out."""
-    shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
+    shown = F.regexp_replace(html, r"(?is)<(?:(script|style)\b.*?</\1\s*>|!--.*?-->)", " ")
     inline = F.regexp_replace(shown, r"(?i)</?(?:a|b|i|em|strong|span|small|u)\b[^>]*>", "")
     cut = F.split(F.coalesce(inline, F.lit("")), r"<[^>]*>|\n")
     return F.filter(F.transform(cut, F.trim), lambda line: line != "")
