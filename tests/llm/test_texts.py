@@ -7,11 +7,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidegate.llm import bpe, exact, lines, near, packing, quality, repeats, scoring, urls, winnow
+from tidegate.llm import abuse, bpe, exact, lines, near, packing, quality, repeats, scoring, urls, winnow
+from tidegate.llm.arrays import flat_text
 from tidegate.llm.suffixes import suffix_array
 
 SCHEMA = "doc_id long, text string, key string, n string, size int, source string, lang string"
@@ -49,7 +51,7 @@ EMPTY_CASES = [
     lambda df: scoring.score_texts(df, "doc_id", "text"),
     lambda df: packing.pack_documents(df, "doc_id", "size", "source", "doc_id"),
     lambda df: quality.score_quality(
-        df, "doc_id", "text", "source", "lang", df.select("doc_id", F.lit(1).alias("good")).toDF("key", "good")
+        df, "doc_id", "text", "source", "lang", df.select("doc_id", F.lit(1), F.lit(0)).toDF("key", "good", "toxic")
     ),
 ]
 
@@ -203,11 +205,38 @@ def test_quality_on_held_out_rows(spark):
         own = [word() for _ in range(30)]
         good[i] = int(i % 4 > 0)
         rows.append((i, " ".join(own) if good[i] else "!! ".join(own).upper()))
-    known = spark.createDataFrame([(i, g) for i, g in good.items() if i % 2], "key long, good int")
+    known = spark.createDataFrame([(i, g, 0) for i, g in good.items() if i % 2], "key long, good int, toxic int")
     got = quality.score_quality(table(spark, rows), "doc_id", "text", "source", "lang", known).collect()
     assert all(r.kept == bool(good[r.doc_id]) for r in got if not r.doc_id % 2)
 
 
+def test_abusive_words_on_held_out_rows(spark):
+    """Made-up stems stand for insults; one that is inflected and one that others use by chance."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 7)))
+    rows, toxic = [], {}
+    for i in range(600):
+        own = [word() for _ in range(40)]
+        toxic[i] = int(i % 5 == 0)
+        if toxic[i]:
+            own[5:5] = ["Zonkard" + rng.choice(["", "en", "er"]) + "!", "vrümpel"]
+        elif i % 50 == 1:
+            own = own * 10 + ["vrümpel"]
+        rows.append((i, " ".join(own)))
+    odd = [(600, None), (601, ""), (602, "zonk"), (None, "abc")]
+    known = spark.createDataFrame([(i, 1, t) for i, t in toxic.items() if i % 2], "key long, good int, toxic int")
+    got = quality.score_quality(table(spark, rows + odd), "doc_id", "text", "source", "lang", known).collect()
+    assert len(got) == 604
+    assert {r.doc_id for r in got if not r.kept} == {i for i, t in toxic.items() if t}
+
+
+def test_word_stems():
+    data, bounds = flat_text(pa.array(["", "Abc abcd", None, "EFGHijklm-no", "Ünter"]))
+    stems, text = abuse.word_stems(data, bounds)
+    assert [int(s).to_bytes(6, "little").rstrip(b"\0") for s in stems] == [b"abcd", b"efghij", "Ünter".encode()]
+    assert text.tolist() == [1, 3, 4]
+
+
 def test_words_that_fit_score_higher(spark):
     """In training texts every word follows from its neighbours; shuffled ones score lower."""
     rng = random.Random(2)

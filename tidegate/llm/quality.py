@@ -6,6 +6,8 @@ the mean expected quality of the path, shrunk toward that of its site, which is
 shrunk toward the global mean. The weight of each parent is estimated from how much the
 groups really differ (empirical Bayes), so sparse sites stay near the global prior. All
 counts and means cover every row and are grouped sums of a few numbers.
+
+Well-written texts can be abusive too; that is judged apart, by their words (``abuse``).
 """
 
 from __future__ import annotations
@@ -17,14 +19,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegate.llm.abuse import Marks, learn_marks
 from tidegate.llm.arrays import flat_text, slices
 from tidegate.llm.tables import documents, labels
+from tidegate.session import run_dir
 
 #: Text measures in [0, 1], each cut into ``BINS`` equal steps.
 MEASURES = ["upper", "symbols", "digits", "repeated", "bars", "long_words", "marked_ends"]
 BINS = 8
 #: Rows are rejected when the probability of good quality is below this.
 THRESHOLD = 0.5
+#: Rows are rejected when the probability of a toxic text is above this.
+TOXIC = 0.95
 
 
 def _classes() -> np.ndarray:
@@ -41,7 +47,7 @@ def _classes() -> np.ndarray:
 _CLASS = _classes()
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch], marks: Marks) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         data, bounds = flat_text(part.column(part.schema.get_field_index("text")))
         kinds = _CLASS[data]
@@ -71,15 +77,16 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ]
         bins = [np.minimum(np.ceil(c * BINS), BINS).astype(np.int32) for c in columns]
         kept = [part.column(i) for i in range(part.num_columns - 1)]
+        toxicity = 1 / (1 + np.exp(-np.clip(marks.odds(data, bounds), -50, 50)))
         yield pa.record_batch(
-            [*kept, pa.array(np.stack(bins, 1).tolist(), pa.list_(pa.int32()))],
-            names=[*part.schema.names[:-1], "bins"],
+            [*kept, pa.array(np.stack(bins, 1).tolist(), pa.list_(pa.int32())), pa.array(toxicity)],
+            names=[*part.schema.names[:-1], "bins", "toxicity"],
         )
 
 
 def _evidence(measured: DataFrame, labelled: DataFrame) -> tuple[float, list[list[float]]]:
     """Global log odds of good quality, and per measure and bin the log likelihood ratio."""
-    known = measured.join(labelled.where("good is not null").distinct(), "key")
+    known = measured.join(labelled.where("good is not null").select("key", "good").distinct(), "key")
     counts = (
         known.select("good", F.posexplode("bins").alias("measure", "bin"))
         .groupBy("good", "measure", "bin")
@@ -116,10 +123,11 @@ def _weight(groups: DataFrame, mean: float) -> float:
 def score_quality(
     df: DataFrame, key: str, text: str, site: str, path: str, known: DataFrame
 ) -> DataFrame:
-    """Probability of good quality per row: ``key, site, path, evidence, prior, quality, kept``.
+    """Quality of every row: ``key, site, path, evidence, prior, toxicity, quality, kept``.
 
-    ``known`` has ``key`` and ``good`` (0 or 1) of labelled rows; null labels are
-    ignored, and without labels every row gets 0.5 and stays. ``path`` is a part of
+    ``quality`` and ``toxicity`` are probabilities; a row is kept if it is good and not
+    toxic. ``known`` has ``key``, ``good`` and ``toxic`` (0 or 1) of labelled rows; null
+    labels are ignored, and without labels every row gets 0.5 and stays. ``path`` is a part of
     ``site``. Null sites and paths are groups of their own; null texts count as empty;
     repeated rows are scored alike. Other columns are ignored.
     """
@@ -127,15 +135,18 @@ def score_quality(
         df[key].alias("key"), df[site].alias("site"), df[path].alias("path"), df[text].alias("text")
     )
     kind = {n: t for n, t in rows.dtypes}
-    measured = rows.mapInArrow(
-        _measure, f"key {kind['key']}, site {kind['site']}, path {kind['path']}, bins array<int>"
-    )
+    marks = learn_marks(rows.select("key", "text"), known)
+    columns = f"key {kind['key']}, site {kind['site']}, path {kind['path']}, bins array<int>, toxicity double"
+    # Texts are read once; all that follows works on these few numbers per row.
+    folder = run_dir(df.sparkSession, "quality")
+    rows.mapInArrow(lambda batches: _measure(batches, marks), columns).write.parquet(f"{folder}/measures")
+    measured = df.sparkSession.read.parquet(f"{folder}/measures")
     start, ratios = _evidence(measured, known)
     table = F.array(*[F.array(*map(F.lit, r)) for r in ratios])
     evidence = sum(
         (F.get(F.get(table, F.lit(i)), F.get("bins", F.lit(i))) for i in range(len(MEASURES))), F.lit(0.0)
     )
-    scored = measured.select("key", "site", "path", evidence.alias("evidence"))
+    scored = measured.select("key", "site", "path", "toxicity", evidence.alias("evidence"))
     expected = 1 / (1 + F.exp(-(F.col("evidence") + start)))
 
     paths = scored.groupBy("site", "path").agg(
@@ -155,13 +166,17 @@ def score_quality(
     quality = 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("prior")))))
     return (
         scored.join(priors, here)
-        .select("key", "site", "path", "evidence", "prior", quality.alias("quality"))
-        .withColumn("kept", F.col("quality") >= THRESHOLD)
+        .select("key", "site", "path", "evidence", "prior", "toxicity", quality.alias("quality"))
+        .withColumn("kept", (F.col("quality") >= THRESHOLD) & (F.col("toxicity") <= TOXIC))
         .withColumnRenamed("key", key)
     )
 
 
+def known_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled documents as ``key, good, toxic``."""
+    return labels(spark, data_dir).select(F.col("doc_id").alias("key"), F.col("quality").alias("good"), "toxic")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; the sections of a site are its languages."""
-    known = labels(spark, data_dir).select(F.col("doc_id").alias("key"), F.col("quality").alias("good"))
-    return score_quality(documents(spark, data_dir), "doc_id", "text", "source", "lang", known)
+    return score_quality(documents(spark, data_dir), "doc_id", "text", "source", "lang", known_quality(spark, data_dir))
