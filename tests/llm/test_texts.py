@@ -251,3 +251,16 @@ def test_words_that_fit_score_higher(spark):
     got = {r.doc_id: r.per_word for r in scoring.score_texts(table(spark, rows), "doc_id", "text").collect()}
     odd = [v for i, v in got.items() if i % 50 == 0]
     assert max(odd) < min(v for i, v in got.items() if i % 50)
+
+
+def test_every_word_has_its_own_frequency(spark, monkeypatch):
+    """Words beyond any fixed number of hashes keep their own counts; classes grow with them."""
+    monkeypatch.setattr(scoring, "SHARD_BLOCKS", 2)
+    rows = [(i, " ".join(f"w{i * 500 + j}" for j in range(500))) for i in range(400)]
+    rows += [(i, "often " * 500) for i in range(400, 440)]
+    got = {r.doc_id: r for r in scoring.score_texts(table(spark, rows), "doc_id", "text").collect()}
+    # 200,000 words occur once each among 220,000: no context makes them likelier than chance.
+    once = [got[i].per_word for i in range(400)]
+    assert max(once) - min(once) < 0.5
+    assert abs(np.mean(once) + np.log(200_000)) < 0.5
+    assert scoring.Classes.shape(200_000)[1] > 4 * scoring.Classes.shape(2_000)[1]
