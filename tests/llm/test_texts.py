@@ -186,6 +186,13 @@ def test_site_lines(spark):
     assert got[9].lines == ["menu"] and got[10].lines == []
 
 
+def test_lines_of_small_sites_are_judged_too(spark):
+    rows = [(i, "small", ["menu", f"text {i}"]) for i in range(4)] + [(i, "pair", ["top", f"text {i}"]) for i in (4, 5)]
+    df = spark.createDataFrame(rows, "page_id long, host string, lines array<string>")
+    got = {r.page_id: r.lines for r in lines.drop_site_lines(df, "page_id", "host", "lines").collect()}
+    assert got == {i: [f"text {i}"] for i in range(6)}
+
+
 def test_lists_are_judged_at_fetch_time(spark):
     captures = spark.createDataFrame(
         [(1, "http://a.b.com/x/y?q", 5), (2, "http://a.b.com/x/y", 15), (3, "http://a.b.com/x/y", 25), (4, None, 5), (5, "no url", 5)],

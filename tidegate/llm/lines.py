@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from tidegate.llm.tables import pages
 
-#: Lines on more than this share of a host's pages are dropped ...
+#: Lines on more than this share of a host's pages, and on two at least, are dropped.
 RATIO = 0.3
-#: ... where the host has at least this many pages; fewer say nothing about a habit.
-LEAST_PAGES = 5
 
 
 def host_of(url: Column) -> Column:
@@ -40,14 +38,13 @@ def drop_site_lines(df: DataFrame, key: str, host: str, lines: str, ratio: float
     """Drop from each page the lines that more than ``ratio`` of its host's pages contain.
 
     Returns ``key, host, n_lines, n_dropped, lines`` with the remaining lines in order.
-    A line counts once per page. Pages with a null host are judged as one site; hosts of
-    fewer than ``LEAST_PAGES`` pages and pages without lines stay as they are. Repeated
-    rows count each. Other columns are ignored.
+    A line counts once per page, and one that a single page contains stays. Pages with a
+    null host are judged as one site. Repeated rows count each. Other columns are ignored.
     """
     rows = df.select(
         df[key].alias("key"), df[host].alias("host"), F.coalesce(df[lines], F.array().cast("array<string>")).alias("lines")
     )
-    totals = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    totals = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     counts = (
         rows.select("host", F.explode(F.array_distinct("lines")).alias("line"))
         .groupBy("host", "line")
