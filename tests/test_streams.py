@@ -121,6 +121,15 @@ def test_replica_merge_continues_and_reruns_unchanged(spark, odd):
     assert len(os.listdir(f"{root}/data")) == 2
 
 
+def test_replica_applies_changes_that_arrive_late(spark, odd):
+    snap, log = slips(spark, odd), changes(spark, odd)
+    root = tempfile.mkdtemp(prefix="late-replica-")
+    late = F.col("seq") % 3 == 0
+    replica.merge_into(spark, root, snap, log.where(~late))
+    merged = replica.merge_into(spark, root, snap, log.where(late))
+    assert _rows(merged) == _rows(replica.merge(snap, log))
+
+
 def test_ordered_export_files_follow_seq(spark, odd):
     from tidegate.plans import exports
 

@@ -57,6 +57,8 @@ def merge(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 VERSION = "v="
+TARGET = "_target"
+APPLIED = "id long, last_seq long"
 
 
 def _version_name(n: int) -> str:
@@ -67,11 +69,12 @@ def merge_into(spark, root: str, snapshot: DataFrame, changes: DataFrame) -> Dat
     """Keep a replica under ``root`` current with the change log.
 
     The replica is stored as numbered versions, each a full copy with the last
-    applied log position beside it. A merge reads the latest version, applies
-    the decodable changes after that position, and writes the next version; with
-    no new changes it writes nothing, so rerunning over the same log leaves the
-    replica unchanged, and a stopped merge continues from the last applied
-    position. The first merge starts from ``snapshot``.
+    applied log position of every changed id beside it, deleted ids too. A merge
+    reads the latest version, applies the decodable changes after the position of
+    their own id, and writes the next version, so a change that arrives after later
+    ones of other ids still counts. With no new changes it writes nothing: rerunning
+    over the same log leaves the replica unchanged, and a stopped merge continues
+    from the last whole version. The first merge starts from ``snapshot``.
     """
     from tidegate.session import list_folders
     from tidegate.streaming.sources import path_exists
@@ -84,25 +87,24 @@ def merge_into(spark, root: str, snapshot: DataFrame, changes: DataFrame) -> Dat
         if v.startswith(VERSION)
         and all(path_exists(spark, f"{root}/{part}/{v}/_SUCCESS") for part in ("data", "applied"))
     ]
+    log = cdc.log_rows(changes).withColumn(TARGET, F.when(F.col("op") == "d", F.col("before_id")).otherwise(F.col("id")))
+    log = log.where(F.col("op").isin("c", "u", "d") & F.col(TARGET).isNotNull())
     if versions:
         latest = versions[-1]
-        base = spark.read.schema(S.SLIP).parquet(f"{root}/data/{latest}")
-        applied = spark.read.parquet(f"{root}/applied/{latest}").first()["last_seq"]
         number = int(latest.removeprefix(VERSION))
-        if applied is not None:
-            changes = changes.where(F.col("seq") > F.lit(applied))
+        base = spark.read.schema(S.SLIP).parquet(f"{root}/data/{latest}")
+        applied = spark.read.schema(APPLIED).parquet(f"{root}/applied/{latest}")
+        # A position without an id holds for every id that has none of its own.
+        floor = applied.where("id is null").agg(F.max("last_seq")).first()[0]
+        last = F.coalesce("last_seq", F.lit(floor).cast("long"))
+        known = applied.withColumnRenamed("id", "_of")
+        log = log.join(known, F.col(TARGET) == F.col("_of"), "left").where(last.isNull() | (F.col("seq") > last))
+        if log.isEmpty():
+            return base
     else:
-        base, applied, number = snapshot, None, 0
-    # Every position up to the newest one is consumed, whatever its table, so
-    # the newest position comes from the seq column alone, without parsing.
-    newest = changes.agg(F.max("seq")).first()[0]
-    log = cdc.log_rows(changes)
-    if versions and newest is None:
-        return base
+        base, number, applied = snapshot, 0, spark.createDataFrame([], APPLIED)
     name = _version_name(number + 1)
     apply_changes(base, log).write.mode("overwrite").parquet(f"{root}/data/{name}")
-    last = newest if applied is None or (newest is not None and newest > applied) else applied
-    spark.createDataFrame([(last,)], "last_seq long").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{root}/applied/{name}")
+    positions = applied.unionAll(log.select(TARGET, "seq")).groupBy("id").agg(F.max("last_seq").alias("last_seq"))
+    positions.write.mode("overwrite").parquet(f"{root}/applied/{name}")
     return spark.read.schema(S.SLIP).parquet(f"{root}/data/{name}")
