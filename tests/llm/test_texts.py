@@ -204,6 +204,15 @@ def test_lists_are_judged_at_fetch_time(spark):
     assert got == {1: ("b.com", False), 2: ("a.b.com/x", True), 3: ("b.com", False), 4: (None, True), 5: (None, True)}
 
 
+def test_entries_match_at_any_depth_however_they_are_written(spark):
+    pages = ["http://www.a.com/1/2/3/4", "http://a.com/1/2/x", "https://B.org/p?id=1", "https://b.org/p?id=2", "http://c.net/"]
+    captures = spark.createDataFrame([(i, u, 5) for i, u in enumerate(pages)], "id long, url string, at long")
+    listed = [("a.com/1/2/3", 0, "block"), ("https://www.b.org/p?id=1", 0, "block"), ("WWW.C.net", 0, "block")]
+    entries = spark.createDataFrame(listed, "entry string, since long, action string")
+    got = {r.id: r.entry for r in urls.judge_captures(captures, "id", "url", "at", entries).collect()}
+    assert got == {0: "a.com/1/2/3", 1: None, 2: "b.org/p?id=1", 3: None, 4: "c.net"}
+
+
 def test_quality_on_held_out_rows(spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 7)))
