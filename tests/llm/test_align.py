@@ -90,6 +90,15 @@ def test_links_are_counted_over_all_texts(spark, files, monkeypatch):
     assert {r[0]: tuple(r)[1:] for r in again} == want
 
 
+def test_very_long_white_space_is_encoded(files):
+    tools = align.Tokenizers(*files)
+    text = "a" + "\n" * 400_000 + "b"
+    (a, b), = tools.encode([text])
+    assert b"".join(tools.a_bytes[i] for i in a) == (" " + text).encode() and b
+    short = "a" + "\n" * 40 + "b  <|endoftext|>"
+    assert tools.patient.encode(short, add_special_tokens=False).ids == tools.encode_bytes(short)
+
+
 def test_links_in_small_lots(monkeypatch, files):
     tools = align.Tokenizers(*files)
     (a, b), = tools.encode(["x" * 500 + " and words, more words"])

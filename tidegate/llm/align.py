@@ -22,8 +22,9 @@ import hashlib
 import json
 import math
 import os
+import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidegate.llm.arrays import pack, slices, unpack
 from tidegate.llm.bpe import _byte_letters
@@ -46,6 +48,15 @@ SHARDS = 32
 PART_BLOCKS, FAN_IN = 4096, 16
 #: Links that are spelled out at once.
 LINKS = 4_000_000
+#: The fast encoder runs out of stack on longer white space.
+LONG_SPACE = 50_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Each value once, in order."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][: len(values)]]
 
 
 class Tokenizers:
@@ -59,6 +70,7 @@ class Tokenizers:
             bytes([value[c] for c in token]): i
             for token, i in spec["model"]["vocab"].items() if token not in special
         }
+        self.vocabulary = byte_vocabulary
         self.a = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.a_bytes = [b""] * (1 + max(ranks.values()))
@@ -74,12 +86,25 @@ class Tokenizers:
         self.names = [f"{i}{end}" for i in range(len(self.a_bytes)) for end in ",|"]
         self.names += [f"{i}{end}" for i in range(len(self.b_bytes)) for end in ",;"]
 
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """The byte-level tokenizer in a slower form, for any text."""
+        tool = Tokenizer.from_str(self.vocabulary)
+        tool.encode_special_tokens = True
+        return tool
+
+    def encode_bytes(self, text: str) -> list[int]:
+        """Ids of the byte-level tokenizer; special tokens in a text are plain text."""
+        if len(text) > LONG_SPACE and _LONG_SPACE.search(text):
+            return self.patient.encode(text, add_special_tokens=False).ids
+        return self.a.encode_ordinary(text)
+
     def encode(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
         """Ids of both for a blank and each text; none where either does not give back these bytes."""
         out = []
         for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1)):
             whole = (" " + (text or "")).encode()
-            a = self.a.encode_ordinary(" " + text) if text else []
+            a = self.encode_bytes(" " + text) if text else []
             same = b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == whole
             out.append((a, b) if same else ([], []))
         return out
@@ -125,8 +150,12 @@ class Aligned:
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct pairs, and how many texts hold each."""
         base = np.int64(len(self.n_links) + 1)
-        held = [np.unique(pair * base + text) for text, pair in self.links()]
-        return np.unique(np.unique(np.concatenate(held)) // base, return_counts=True) if held else (self.a, self.a)
+        held = [_distinct(pair * base + text) for text, pair in self.links()]
+        if not held:
+            return self.a, self.a
+        pair = (held[0] if len(held) == 1 else _distinct(np.concatenate(held))) // base
+        first = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]])
+        return pair[first], np.diff(np.r_[first, len(pair)])
 
     def digests(self, tools: Tokenizers) -> list[str]:
         """SHA-256 of each text's groups as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
@@ -256,7 +285,7 @@ def align_tokens(df: DataFrame, key: str, text: str, byte_vocabulary: str, piece
     )
 
     distinct = _tree(
-        pairs.select("shard", "part", F.col("first").alias("data")), parts, lambda found: np.unique(np.concatenate(found))
+        pairs.select("shard", "part", F.col("first").alias("data")), parts, lambda found: _distinct(np.concatenate(found))
     )
     distinct.groupBy("shard").applyInArrow(_numbered_pairs, "shard int, hash binary, slots binary").write.parquet(f"{folder}/hashes")
     hashes = spark.read.parquet(f"{folder}/hashes")
