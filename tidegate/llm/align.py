@@ -25,6 +25,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +51,29 @@ PART_BLOCKS, FAN_IN = 4096, 16
 LINKS = 4_000_000
 #: The fast encoder runs out of stack on longer white space.
 LONG_SPACE = 50_000
+#: Words whose pieces a Python worker remembers.
+KNOWN_WORDS = 400_000
+IDS = np.dtype(np.uint32)
+# Blanks side by side or at an end, and the sign that stands for a blank in pieces.
+_ODD_BLANKS = re.compile("^ |  | $|▁")
 _LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
 
 
+def _pack(values: np.ndarray, rising: bool = False) -> bytes:
+    """Compressed integers of the smallest fitting type; ``rising`` ones as their steps."""
+    if rising:
+        values = np.diff(values, prepend=0)
+    if len(values):
+        values = values.astype(np.result_type(np.min_scalar_type(values.min()), np.min_scalar_type(values.max())))
+    return bytes([ord(values.dtype.char), rising]) + pack(values)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    """The integers that ``_pack`` was given."""
+    values = unpack(data[2:], chr(data[0])).astype(np.int64)
+    return np.cumsum(values) if data[1] else values
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     """Each value once, in order."""
     values = np.sort(values)
@@ -82,6 +103,8 @@ class Tokenizers:
         ]
         self.a_length = np.array([*map(len, self.a_bytes)])
         self.b_length = np.array([*map(len, self.b_bytes)])
+        self.single = not any(re.search("[^▁]▁", p) for _, p in pieces)
+        self.known: dict[str, bytes | None] = {}
         # Ids with the sign after them: within their half of a group, or at its end.
         self.names = [f"{i}{end}" for i in range(len(self.a_bytes)) for end in ",|"]
         self.names += [f"{i}{end}" for i in range(len(self.b_bytes)) for end in ",;"]
@@ -99,16 +122,45 @@ class Tokenizers:
             return self.patient.encode(text, add_special_tokens=False).ids
         return self.a.encode_ordinary(text)
 
-    def encode(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
-        """Ids of both for a blank and each text; none where either does not give back these bytes."""
+    def encode_pieces(self, texts: list[str]) -> list[bytes | None]:
+        """Ids of the piece tokenizer as bytes of ``IDS``; ``None`` where the text's bytes are not given back.
+
+        No piece holds a blank behind another sign, so words between single blanks are encoded
+        each by itself, once for all their uses.
+        """
+        split = [t.split(" ") if self.single and not _ODD_BLANKS.search(t) else None for t in texts]
+        used = set().union(*filter(None, split))
+        if len(self.known) + len(used) > KNOWN_WORDS:
+            self.known.clear()
+        new = list(used - self.known.keys())
+        self.known.update(zip(new, self._pieces(new)))
+        whole = iter(self._pieces([t for t, words in zip(texts, split) if words is None]))
         out = []
-        for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1)):
-            whole = (" " + (text or "")).encode()
-            a = self.encode_bytes(" " + text) if text else []
-            same = b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == whole
-            out.append((a, b) if same else ([], []))
+        for words in split:
+            ids = [next(whole)] if words is None else list(map(self.known.__getitem__, words))
+            out.append(None if None in ids else b"".join(ids))
         return out
 
+    def _pieces(self, texts: list[str]) -> list[bytes | None]:
+        spelled = self.b_bytes.__getitem__
+        return [
+            np.array(ids, IDS).tobytes() if b"".join(map(spelled, ids)) == b" " + text.encode() else None
+            for text, ids in zip(texts, self.b.encode(texts, num_threads=1))
+        ]
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of both for a blank and each text, one text after the other, and how many each text has.
+
+        Texts whose pieces do not give back their bytes have none; the byte-level tokenizer
+        gives back any text.
+        """
+        texts = [t or "" for t in texts]
+        b = [ids if t else b"" for t, ids in zip(texts, self.encode_pieces(texts))]
+        a = [self.encode_bytes(" " + t) if ids else [] for t, ids in zip(texts, b)]
+        n_a, n_b = np.array([*map(len, a)]), np.array([len(ids or b"") // IDS.itemsize for ids in b])
+        flat = np.fromiter(chain.from_iterable(a), IDS, int(n_a.sum()))
+        return flat, np.frombuffer(b"".join(ids or b"" for ids in b), IDS), n_a, n_b
+
 
 @lru_cache(maxsize=1)
 def _tokenizers(byte_vocabulary: str, piece_model: bytes) -> Tokenizers:
@@ -121,18 +173,17 @@ class Aligned:
     def __init__(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, a_length: np.ndarray, b_length: np.ndarray):
         self.a, self.b, self.width = a.astype(np.int64), b.astype(np.int64), len(b_length)
         a_end, b_end = np.cumsum(a_length[self.a]), np.cumsum(b_length[self.b])
-        shared = np.intersect1d(a_end, b_end, assume_unique=True)
-        self.a_group, self.b_group = np.searchsorted(shared, a_end), np.searchsorted(shared, b_end)
-        self.in_a = np.bincount(self.a_group, minlength=len(shared))
-        self.in_b = np.bincount(self.b_group, minlength=len(shared))
-        self.b_start = np.cumsum(self.in_b) - self.in_b
+        # Groups end where tokens of both end.
+        ends_a, ends_b = np.zeros((2, a_end[-1] + 1 if len(a_end) else 1), bool)
+        ends_a[a_end], ends_b[b_end] = True, True
+        self.a_group, self.b_group = (np.cumsum(last) - last for last in (ends_b[a_end], ends_a[b_end]))
+        self.in_a, self.in_b = np.bincount(self.a_group), np.bincount(self.b_group)
+        self.a_start, self.b_start = np.cumsum(self.in_a) - self.in_a, np.cumsum(self.in_b) - self.in_b
         self.text = np.repeat(np.arange(len(n_a)), n_a)
         self.partners = self.in_b[self.a_group]
         # Texts end where both tokens end, so a group lies in the text of its first A token.
-        first = np.cumsum(self.in_a) - self.in_a
-        self.n_groups = np.bincount(self.text[first], minlength=len(n_a))
-        ends = np.r_[0, np.cumsum(self.partners)][np.r_[0, np.cumsum(n_a)]]
-        self.n_links = np.diff(ends)
+        self.n_groups = np.bincount(self.text[self.a_start], minlength=len(n_a))
+        self.n_links = np.diff(np.r_[0, np.cumsum(self.partners)][np.r_[0, np.cumsum(n_a)]])
 
     def links(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Text and pair (A id times B's vocabulary size, plus B id) of each link, some at a time."""
@@ -159,11 +210,13 @@ class Aligned:
 
     def digests(self, tools: Tokenizers) -> list[str]:
         """SHA-256 of each text's groups as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-        last_a = np.r_[self.a_group[1:] != self.a_group[:-1], True][: len(self.a)]
-        last_b = np.r_[self.b_group[1:] != self.b_group[:-1], True][: len(self.b)]
-        code = np.r_[2 * self.a + last_a, 2 * (self.b + len(tools.a_bytes)) + last_b]
-        order = np.argsort(np.r_[2 * self.a_group, 2 * self.b_group + 1], kind="stable")
-        parts = list(map(tools.names.__getitem__, code[order].tolist()))
+        # The last token of a group's half has another sign after it than a comma.
+        half_a, half_b = (np.r_[g[1:] != g[:-1], True][: len(g)] for g in (self.a_group, self.b_group))
+        code = np.empty(len(self.a) + len(self.b), np.int64)
+        code[np.arange(len(self.a)) + self.b_start[self.a_group]] = 2 * self.a + half_a
+        before = (self.a_start + self.in_a)[self.b_group]
+        code[np.arange(len(self.b)) + before] = 2 * (self.b + len(tools.a_bytes)) + half_b
+        parts = list(map(tools.names.__getitem__, code.tolist()))
         tokens = self.in_a + self.in_b
         ends = np.r_[0, np.cumsum(tokens)][np.r_[0, np.cumsum(self.n_groups)]].tolist()
         whole = ["".join(parts[i:j])[:-1] for i, j in zip(ends[:-1], ends[1:])]
@@ -172,9 +225,7 @@ class Aligned:
 
 def _encode_block(part: pa.RecordBatch, tools: Tokenizers, block: int) -> pa.RecordBatch:
     """One row with the texts of a block, and one row per shard with its distinct pairs."""
-    coded = tools.encode(part.column(1).to_pylist())
-    n_a, n_b = (np.array([len(c[i]) for c in coded]) for i in (0, 1))
-    a, b = (np.array([i for c in coded for i in c[side]], np.uint32) for side in (0, 1))
+    a, b, n_a, n_b = tools.encode(part.column(1).to_pylist())
     aligned = Aligned(a, b, n_a, tools.a_length, tools.b_length)
     texts = pa.StructArray.from_arrays(
         [part.column(0), pa.array(n_a), pa.array(n_b), pa.array(aligned.n_groups), pa.array(aligned.n_links),
@@ -190,8 +241,8 @@ def _encode_block(part: pa.RecordBatch, tools: Tokenizers, block: int) -> pa.Rec
             pa.array([block] * rows, pa.int64()),
             pa.array([-1, *sent], pa.int32()),
             pa.ListArray.from_arrays(pa.array([0, *[len(texts)] * rows], pa.int32()), texts),
-            pa.array([pack(a), *[pack(pairs[shard == i]) for i in sent]], pa.binary()),
-            pa.array([pack(b), *[pack(held[shard == i]) for i in sent]], pa.binary()),
+            pa.array([_pack(a), *[_pack(pairs[shard == i], True) for i in sent]], pa.binary()),
+            pa.array([_pack(b), *[_pack(held[shard == i]) for i in sent]], pa.binary()),
         ],
         names=["block", "shard", "texts", "first", "second"],
     )
@@ -201,7 +252,7 @@ def _tree(rows: DataFrame, parts: int, combine: Callable[[list[np.ndarray]], np.
     """One array per shard from many (``shard, part, data``), combined some at a time."""
 
     def together(table: pa.Table) -> pa.Table:
-        data = pack(combine([unpack(d, np.int64) for d in table["data"].to_pylist()]))
+        data = _pack(combine([_unpack(d) for d in table["data"].to_pylist()]))
         return pa.table({"shard": table["shard"][:1], "part": table["part"][:1], "data": pa.array([data], pa.binary())})
 
     while True:
@@ -214,12 +265,12 @@ def _tree(rows: DataFrame, parts: int, combine: Callable[[list[np.ndarray]], np.
 
 def _numbered_pairs(table: pa.Table) -> pa.Table:
     """The hash of a shard's pairs, and the pairs in the order of their numbers."""
-    keys = unpack(table["data"][0].as_py(), np.int64)
+    keys = _unpack(table["data"][0].as_py())
     numbers = PerfectHash.build(keys)
     slots = np.empty_like(keys)
     slots[numbers(keys)] = keys
     return pa.table(
-        {"shard": table["shard"], "hash": pa.array([numbers.to_bytes()], pa.binary()), "slots": pa.array([pack(slots)], pa.binary())}
+        {"shard": table["shard"], "hash": pa.array([numbers.to_bytes()], pa.binary()), "slots": pa.array([_pack(slots)], pa.binary())}
     )
 
 
@@ -230,8 +281,8 @@ def _dense_counts(pairs: pa.Table, known: pa.Table) -> pa.Table:
     numbers = PerfectHash.from_bytes(known["hash"][0].as_py())
     total = np.zeros(numbers.size, np.int64)
     for keys, held in zip(pairs["first"], pairs["second"]):
-        total[numbers(unpack(keys.as_py(), np.int64))] += unpack(held.as_py(), np.int64)
-    return pa.table({"shard": pairs["shard"][:1], "part": pairs["part"][:1], "data": pa.array([pack(total)], pa.binary())})
+        total[numbers(_unpack(keys.as_py()))] += _unpack(held.as_py())
+    return pa.table({"shard": pairs["shard"][:1], "part": pairs["part"][:1], "data": pa.array([_pack(total)], pa.binary())})
 
 
 def _look_up(pairs: pa.Table, known: pa.Table, width: int) -> pa.Table:
@@ -239,15 +290,15 @@ def _look_up(pairs: pa.Table, known: pa.Table, width: int) -> pa.Table:
     if not len(pairs):
         return pairs.select(["block", "first", "second"]).rename_columns(["block", "pairs", "counts"])
     numbers = PerfectHash.from_bytes(known["hash"][0].as_py())
-    slots, counts = (unpack(known[name][0].as_py(), np.int64) for name in ("slots", "data"))
+    slots, counts = (_unpack(known[name][0].as_py()) for name in ("slots", "data"))
     most = np.zeros(slots.max() // width + 1, np.int64)
     np.maximum.at(most, slots // width, counts)
     signed = np.where(counts == most[slots // width], counts, -counts)
     found = []
     for sent in pairs["first"]:
-        keys = unpack(sent.as_py(), np.int64)
+        keys = _unpack(sent.as_py())
         at = numbers(keys)
-        found.append(pack(np.where((at >= 0) & (slots[at] == keys), signed[at], 0)))
+        found.append(_pack(np.where((at >= 0) & (slots[at] == keys), signed[at], 0)))
     return pa.table({"block": pairs["block"], "pairs": pairs["first"], "counts": pa.array(found, pa.binary())})
 
 
@@ -306,12 +357,12 @@ def align_tokens(df: DataFrame, key: str, text: str, byte_vocabulary: str, piece
         texts = block["texts"].combine_chunks().values
         names = [field.name for field in texts.type]
         columns = dict(zip(names, texts.flatten()))
-        a, b = (unpack(block[name][0].as_py(), np.uint32) for name in ("first", "second"))
+        a, b = (_unpack(block[name][0].as_py()) for name in ("first", "second"))
         aligned = Aligned(a, b, columns["n_a"].to_numpy(), tools.a_length, tools.b_length)
         best, total = np.zeros((2, len(texts)), np.int64)
         if len(answer):
             keys, counts = (
-                np.concatenate([unpack(d, np.int64) for d in answer[name].to_pylist()]) for name in ("pairs", "counts")
+                np.concatenate([_unpack(d) for d in answer[name].to_pylist()]) for name in ("pairs", "counts")
             )
             order = np.argsort(keys)
             keys, counts = keys[order], counts[order]
