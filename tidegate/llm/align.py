@@ -5,7 +5,7 @@ both end at one byte, the text is cut into groups; every A token of a group is l
 every B token of it. For each linked pair of ids, the number of texts that hold it is
 counted over all texts, and texts are then described by these counts.
 
-First pass: texts are encoded in blocks of a few megabytes, and each block lists its
+First pass: texts are encoded in blocks of about a megabyte, and each block lists its
 distinct pairs. The pairs are dealt to a fixed number of shards by their A id. Each shard
 hashes its distinct pairs perfectly to 0, 1, 2, ..., so a block's counts are a dense vector,
 and vectors are summed in a tree. Second pass: each block asks the shards for the counts of
@@ -31,12 +31,13 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidegate.llm.arrays import pack, slices, unpack
+from tidegate.llm.arrays import slices, unpack
 from tidegate.llm.bpe import _byte_letters
 from tidegate.llm.perfect import PerfectHash
 from tidegate.llm.tables import documents
@@ -45,14 +46,15 @@ from tidegate.session import run_dir
 #: Contractions, then words, numbers and signs with the blank before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARDS = 32
+BLOCK_BYTES = 1 << 20
 #: Blocks whose pairs a task takes at once, and vectors that it adds up.
 PART_BLOCKS, FAN_IN = 4096, 16
 #: Links that are spelled out at once.
-LINKS = 4_000_000
+LINKS = 2_000_000
 #: The fast encoder runs out of stack on longer white space.
 LONG_SPACE = 50_000
 #: Words whose pieces a Python worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 100_000
 IDS = np.dtype(np.uint32)
 # Blanks side by side or at an end, and the sign that stands for a blank in pieces.
 _ODD_BLANKS = re.compile("^ |  | $|▁")
@@ -65,7 +67,7 @@ def _pack(values: np.ndarray, rising: bool = False) -> bytes:
         values = np.diff(values, prepend=0)
     if len(values):
         values = values.astype(np.result_type(np.min_scalar_type(values.min()), np.min_scalar_type(values.max())))
-    return bytes([ord(values.dtype.char), rising]) + pack(values)
+    return bytes([ord(values.dtype.char), rising]) + zstandard.compress(values.tobytes(), 3)
 
 
 def _unpack(data: bytes) -> np.ndarray:
@@ -319,7 +321,7 @@ def align_tokens(df: DataFrame, key: str, text: str, byte_vocabulary: str, piece
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = _tokenizers(byte_vocabulary, piece_model)
         block = TaskContext.get().partitionId() << 32
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", BLOCK_BYTES):
             yield _encode_block(part, tools, block)
             block += 1
 
