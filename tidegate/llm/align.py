@@ -54,7 +54,7 @@ LINKS = 2_000_000
 #: The fast encoder runs out of stack on longer white space.
 LONG_SPACE = 50_000
 #: Words whose pieces a Python worker remembers.
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 150_000
 IDS = np.dtype(np.uint32)
 # Blanks side by side or at an end, and the sign that stands for a blank in pieces.
 _ODD_BLANKS = re.compile("^ |  | $|▁")
@@ -133,7 +133,8 @@ class Tokenizers:
         split = [t.split(" ") if self.single and not _ODD_BLANKS.search(t) else None for t in texts]
         used = set().union(*filter(None, split))
         if len(self.known) + len(used) > KNOWN_WORDS:
-            self.known.clear()
+            # Words that are still in use stay.
+            self.known = {word: self.known[word] for word in used & self.known.keys()}
         new = list(used - self.known.keys())
         self.known.update(zip(new, self._pieces(new)))
         whole = iter(self._pieces([t for t, words in zip(texts, split) if words is None]))
