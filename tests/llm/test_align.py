@@ -93,16 +93,16 @@ def test_links_are_counted_over_all_texts(spark, files, monkeypatch):
 def test_very_long_white_space_is_encoded(files):
     tools = align.Tokenizers(*files)
     text = "a" + "\n" * 400_000 + "b"
-    (a, b), = tools.encode([text])
-    assert b"".join(tools.a_bytes[i] for i in a) == (" " + text).encode() and b
+    a, b, *_ = tools.encode([text])
+    assert b"".join(tools.a_bytes[i] for i in a) == b"".join(tools.b_bytes[i] for i in b) == (" " + text).encode()
     short = "a" + "\n" * 40 + "b  <|endoftext|>"
     assert tools.patient.encode(short, add_special_tokens=False).ids == tools.encode_bytes(short)
 
 
 def test_links_in_small_lots(monkeypatch, files):
     tools = align.Tokenizers(*files)
-    (a, b), = tools.encode(["x" * 500 + " and words, more words"])
-    whole = align.Aligned(np.array(a), np.array(b), np.array([len(a)]), tools.a_length, tools.b_length)
+    a, b, n_a, _ = tools.encode(["x" * 500 + " and words, more words", None, "a\nb  c"])
+    whole = align.Aligned(a, b, n_a, tools.a_length, tools.b_length)
     expected = [x.tolist() for x in whole.pairs()]
     monkeypatch.setattr(align, "LINKS", 3)
     assert [x.tolist() for x in whole.pairs()] == expected

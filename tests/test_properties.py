@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tidegate import schemas as S
 from tidegate.operators import ratio as ops
 from tidegate.operators.scan import int_bucket
-from tidegate.streaming.rtp import PHASE, POSITION, advance
 
 SIX = Decimal("0.000001")
 
@@ -66,29 +64,3 @@ def test_batch_ratio_matches_sequential_model(spark, rows, width):
     out = {x.id: (x.total_wager, x.total_return, x.rtp, x.message)
            for x in ops.rtp_alerts(df, int_bucket("id", width)).collect()}
     assert [out[i] for i in range(len(rows))] == model(rows)
-
-
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.tuples(cents | st.none(), cents | st.none()), min_size=1, max_size=30),
-       st.lists(st.integers(min_value=1, max_value=30), max_size=5), st.randoms())
-def test_stream_step_matches_one_pass_for_any_split(amounts, cuts, rnd):
-    frame = pd.DataFrame(
-        {
-            PHASE: [1] * len(amounts),
-            POSITION: list(range(len(amounts))),
-            "init_wager_amount": [w for w, _ in amounts],
-            "return_amount": [r for _, r in amounts],
-        }
-    )
-    whole, _ = advance(frame, None, "init_wager_amount", "return_amount")
-    bounds = sorted({0, len(amounts), *[c for c in cuts if c < len(amounts)]})
-    state, parts = None, []
-    for lo, hi in zip(bounds, bounds[1:]):
-        chunk = frame.iloc[lo:hi].sample(frac=1, random_state=rnd.randint(0, 10**6))
-        # Each chunk arrives shuffled, and its first row is delivered again.
-        chunk = pd.concat([chunk, chunk.iloc[:1]], ignore_index=True)
-        out, state = advance(chunk, state, "init_wager_amount", "return_amount")
-        parts.append(out)
-    split = pd.concat(parts, ignore_index=True)
-    cols = [POSITION, "valid", "total_wager", "total_return"]
-    assert split[cols].values.tolist() == whole[cols].values.tolist()

@@ -7,6 +7,8 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tidegate import schemas as S
@@ -15,6 +17,7 @@ from tidegate.plans import changes as change_jobs
 from tidegate.plans import streams
 from tidegate.sources.tables import changes, readings, slips, switches
 from tidegate.streaming import gate as gate_streams
+from tidegate.streaming import ledger
 from tidegate.streaming.sinks import append_to_folder, batch_writer
 from tidegate.streaming.sources import parquet_stream
 
@@ -39,13 +42,12 @@ def _land(df, key, cuts, folder):
 def test_slip_monitor_resumes_across_restarts(spark, odd):
     table = slips(spark, odd)
     root = tempfile.mkdtemp(prefix="slips-")
-    folders = streams.Folders(f"{root}/out", f"{root}/ck")
     lo, hi = table.agg(F.min("id"), F.max("id")).first()
     cuts = [lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3]
     for _ in _land(table, "id", cuts, f"{root}/landing"):
-        out = streams.monitor_slips(spark, f"{root}/landing", folders)
+        out = streams.monitor_slips(spark, f"{root}/landing", f"{root}/job")
     # A run with nothing new adds nothing.
-    out = streams.monitor_slips(spark, f"{root}/landing", folders)
+    out = streams.monitor_slips(spark, f"{root}/landing", f"{root}/job")
     from tidegate.operators import ratio
 
     want = ratio.rtp_alerts(table).select(*out.columns)
@@ -201,13 +203,84 @@ def _interleave(df, key, folder, files=3):
         yield i
 
 
-def test_no_slip_is_lost_when_files_interleave(spark, odd):
+def test_slips_are_rated_in_id_order_when_files_interleave(spark, odd):
     table = slips(spark, odd)
     root = tempfile.mkdtemp(prefix="mixed-slips-")
-    folders = streams.Folders(f"{root}/out", f"{root}/ck")
     for _ in _interleave(table, "id", f"{root}/landing"):
-        alarms = streams.monitor_slips(spark, f"{root}/landing", folders, max_files=1)
-    assert sorted(r.id for r in alarms.select("id").collect()) == sorted(r.id for r in table.collect())
+        alarms = streams.monitor_slips(spark, f"{root}/landing", f"{root}/job", max_files=1)
+    from tidegate.operators import ratio
+
+    assert _rows(alarms) == _rows(ratio.rtp_alerts(table).select(*alarms.columns))
+
+
+def test_change_monitor_does_not_depend_on_arrival(spark, odd):
+    snap, log = slips(spark, odd), changes(spark, odd)
+    root = tempfile.mkdtemp(prefix="mixed-monitor-")
+    for _ in _interleave(log, "seq", f"{root}/landing"):
+        rows = streams.monitor_changes(spark, snap, f"{root}/landing", f"{root}/job", max_files=1)
+    assert _rows(rows) == _rows(change_jobs.monitor_batch(snap, log))
+
+
+def _slip_changes(rows):
+    """Change rows with made-up slips: (seq, id, player, stake, return)."""
+    for seq, id_, player, stake, paid in rows:
+        after = {"id": id_, "player_id": player, "game_code": "g", "init_wager_amount": stake, "return_amount": paid}
+        source = {"db": "wager_core", "table": "bet_slip"}
+        yield seq, json.dumps({"before": None, "after": after, "source": source, "op": "c", "ts_ms": 1})
+
+
+def test_running_monitor_picks_up_files_until_stopped_and_resumes(spark):
+    root = tempfile.mkdtemp(prefix="live-monitor-")
+    snap = spark.createDataFrame([], S.SLIP)
+
+    def arrive(name, *rows):
+        spark.createDataFrame(list(_slip_changes(rows)), S.CHANGE).coalesce(1).write.parquet(f"{root}/landing/{name}")
+
+    arrive("a", (10, 1, None, "1.00", "3.00"), (30, 2, None, "1.00", None))
+    monitor = streams.change_monitor(spark, f"{root}/job", threshold=2.5, on_invalid="zero")
+    query = streams.start_change_monitor(monitor, snap, f"{root}/landing", every="200 milliseconds")
+    query.processAllAvailable()
+    assert query.isActive
+    arrive("b", (40, 3, None, "2.00", "4.50"))
+    query.processAllAvailable()
+    query.stop()
+    # While it is stopped, a change arrives that comes before all but the first, and a repeat.
+    arrive("c", (20, 4, None, "1.00", "9.00"), (40, 3, None, "2.00", "4.50"))
+    query = streams.start_change_monitor(monitor, snap, f"{root}/landing", every="200 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    got = [(r.seq, str(r.rtp), r.blocked, r.message) for r in streams.monitored(monitor).orderBy("feed_order").collect()]
+    assert got == [
+        (10, "3.000000", True, "BlockedUser By Id=null"),
+        (20, "6.000000", True, "BlockedUser By Id=null"),
+        (30, "0.000000", False, "RTP=0"),
+        (40, "4.125000", True, "BlockedUser By Id=null"),
+    ]
+    # The alarm of the last change was written twice: as first rated, and corrected.
+    written = spark.read.parquet(f"{root}/job/out/alarms").where("seq = 40").orderBy("batch").collect()
+    assert [r.message for r in written] == ["RTP=2.500000", "BlockedUser By Id=null"]
+
+
+def test_running_monitor_can_fail_on_invalid_rows(spark):
+    root = tempfile.mkdtemp(prefix="strict-monitor-")
+    rows = list(_slip_changes([(1, 1, 7, "1.00", None)]))
+    spark.createDataFrame(rows, S.CHANGE).write.parquet(f"{root}/landing/a")
+    monitor = streams.change_monitor(spark, f"{root}/job", on_invalid="fail")
+    query = streams.start_change_monitor(monitor, spark.createDataFrame([], S.SLIP), f"{root}/landing")
+    with pytest.raises(Exception, match="no ratio for slip 1"):
+        query.awaitTermination()
+
+
+def test_merged_parts_hold_what_all_batches_added(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "EVERY", 3)
+    root = tempfile.mkdtemp(prefix="ledger-")
+    sums = ledger.Ledger(spark, root, "k long, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    for batch in (-1, 0, 1, 2, 3, 4, 6, 7, 8):
+        rows = spark.createDataFrame([(batch % 2, 1), (5, batch)], "k long, n long")
+        sums.add(batch, rows)
+        sums.add(batch, rows)
+    assert _rows(sums.before(7)) == Counter([(0, 4), (1, 3), (5, 15)])
+    assert _rows(sums.before(9)) == Counter([(0, 5), (1, 4), (5, 30)])
 
 
 def test_no_change_is_lost_when_files_interleave(spark, odd):

@@ -24,14 +24,15 @@ def ratio(total_return: Column, total_wager: Column) -> Column:
     return F.try_divide(total_return.cast(TOTAL), total_wager.cast(TOTAL)).cast(RATIO)
 
 
-def blocked(rtp: Column, threshold: int = BLOCK_THRESHOLD) -> Column:
+def blocked(rtp: Column, threshold: int | float = BLOCK_THRESHOLD) -> Column:
     """True when the rounded ratio is strictly above the threshold."""
     return rtp > F.lit(threshold)
 
 
 def message(is_blocked: Column, rtp: Column, player_id: Column) -> Column:
-    """``BlockedUser By Id=<player>`` when blocked, else ``RTP=`` and six decimals."""
+    """``BlockedUser By Id=<player>`` when blocked (``null`` without one), else ``RTP=`` and six decimals."""
+    player = F.coalesce(player_id.cast("string"), F.lit("null"))
     return (
-        F.when(is_blocked, F.concat(F.lit("BlockedUser By Id="), player_id.cast("string")))
+        F.when(is_blocked, F.concat(F.lit("BlockedUser By Id="), player))
         .when(is_blocked.isNotNull(), F.concat(F.lit("RTP="), rtp.cast("string")))
     )
