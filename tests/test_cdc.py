@@ -69,14 +69,17 @@ def test_quarantine_reasons_and_law(spark):
         json.dumps(env(after={**IMAGE, "odds": "AfQ="}, source={**SOURCE, "table": "x"})),
         "[1, 2]",
         None,
+        # Text after the first object, however it is closed.
+        *[json.dumps(env()) + rest for rest in ("] [{}", "]", ",{}", " x", ",", "]}")],
+        json.dumps(env()) + " \n",
     ]
     changes = _changes(spark, values)
     q = {r.seq: r.reason for r in cdc.quarantine(changes).collect()}
-    assert q == {2: "unparseable", 3: "bad_amount", 5: "unparseable"}
+    assert q == {2: "unparseable", 3: "bad_amount", 5: "unparseable"} | dict.fromkeys(range(7, 13), "unparseable")
     decoded = cdc.decode(changes)
     clean = {r.seq for r in decoded.where(F.col("corrupt_record").isNull()).collect()}
     # Every captured non-null value is decoded or quarantined, never both.
-    assert clean == {1} and not clean & set(q)
+    assert clean == {1, 13} and not clean & set(q)
 
 
 def test_repeats_give_one_row(spark):
@@ -147,3 +150,19 @@ def test_odd_envelopes_are_told_apart(spark):
     assert reasons == {i: "unparseable" for i in (2, 3, 4, 5)} | {6: "bad_amount", 7: "bad_amount"}
     assert {r.seq for r in cdc.decode(log).collect()} == {1, 2, 3, 4, 5, 6, 7, 10}
     assert {r.seq for r in cdc.filter_tables(log).collect()} == {1, 6, 7, 10}
+
+
+def test_field_drift_tells_names_apart_exactly(spark):
+    extra = {**IMAGE, "Odds": "1.00", "channel": None}
+    short = {k: v for k, v in IMAGE.items() if k != "odds"} | {"odds_": None}
+    values = [
+        json.dumps(env()), json.dumps(env(after={**IMAGE, "odds": None})), json.dumps(env(after=extra)),
+        json.dumps({"payload": env(after={**short, "init_wager_amount": 5})}), json.dumps(env(after=None, op="d", before=extra)),
+        json.dumps(env(after=extra, source={**SOURCE, "table": "x"})), "{bad", None, json.dumps(env(after="text")),
+    ]
+    twice = _changes(spark, values).unionAll(_changes(spark, values))
+    got = sorted(tuple(r) for r in cdc.field_drift(twice).collect())
+    assert got == [
+        ("Odds", "unknown", 1, 3, 3), ("channel", "unknown", 1, 3, 3),
+        ("odds", "missing", 1, 4, 4), ("odds_", "unknown", 1, 4, 4),
+    ]

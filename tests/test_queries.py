@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_dir
-from tests.oracle import assert_same
+from tests.oracle import DIGITS, assert_same
 from tidegate.plans import changes, exports, sensors, wagers
 
 QUERIES = [
@@ -27,7 +27,10 @@ QUERIES = [
     (changes, "cdc_corrupt_quarantine"),
     (changes, "cdc_feed"),
     (changes, "slip_replica_merge"),
+    (changes, "slip_history"),
+    (changes, "change_log_audit"),
     (changes, "net_rtp_by_key"),
+    (changes, "cdc_field_drift"),
     (changes, "rtp_final_state"),
     (changes, "slip_change_latency"),
     (exports, "ordered_export"),
@@ -39,6 +42,7 @@ QUERIES = [
     (sensors, "event_time_watermark"),
     (sensors, "late_reading_quarantine"),
     (sensors, "format_records"),
+    (sensors, "sensor_window_averages"),
     (sensors, "sensor_gate"),
     (sensors, "gate_coverage"),
 ]
@@ -48,4 +52,4 @@ QUERIES = [
 @pytest.mark.parametrize("module,name", QUERIES, ids=[n for _, n in QUERIES])
 def test_query_equals_result_sql(spark, module, name, scale):
     d = data_dir(scale)
-    assert_same(getattr(module, name)(spark, d), getattr(module, name.upper() + "_SQL"), d)
+    assert_same(getattr(module, name)(spark, d), getattr(module, name.upper() + "_SQL"), d, DIGITS.get(name, 17))

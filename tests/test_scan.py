@@ -119,3 +119,20 @@ def test_hot_key_is_split_over_buckets(spark):
     assert windows and all("_scan_bucket" in line for line in windows)
     per_task = df.groupBy("k", (F.col("o") / 250).cast("long")).count().agg(F.max("count")).first()[0]
     assert per_task <= 250
+
+
+def test_window_closes_once_disorder_has_passed(spark):
+    """Readings are made up: (id, time, temperature, arrival)."""
+    import tempfile
+
+    from tidegate import schemas as S
+    from tidegate.operators import watermark
+
+    rows = [
+        ("a", 590_000, 1.0, 1), ("a", 604_000, None, 2), ("b", 1, 4.0, 3), ("a", 605_000, 3.0, 4), ("a", 599_999, 9.0, 4),
+        ("a", 599_998, 5.0, 5), ("b", -1, 7.0, 5), ("a", 610_000, 8.0, 6),
+    ]
+    path = tempfile.mkdtemp(prefix="windows-") + "/readings"
+    averages, aside = watermark.window_averages(spark.createDataFrame(rows, S.READING), path)
+    assert sorted(tuple(r) for r in averages.collect()) == [("a", 0, 2, 5.0), ("a", 600_000, 3, 5.5), ("b", 0, 1, 4.0)]
+    assert sorted(tuple(r) for r in aside.collect()) == [("a", 599_998, 5.0, 5), ("b", -1, 7.0, 5)]

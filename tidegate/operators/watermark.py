@@ -96,3 +96,32 @@ def split_late(
     )
     dropped = out.where(F.col("arrival_state") == "late").select(*cols, "lateness_ms")
     return kept, dropped
+
+
+def window_averages(
+    readings: DataFrame,
+    path: str,
+    window_ms: int = 600_000,
+    allowance_ms: int = 5000,
+    bucket: Column | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Readings and mean temperature per sensor and window of event time, and what came too late.
+
+    Windows start at whole multiples of ``window_ms``. A window closes once its end is at or
+    behind the mark; readings that arrive for it later are set aside. All readings are written
+    once under ``path``, partitioned by ``outcome`` (``counted`` or ``aside``). Returns
+    ``id, window_start, readings, avg_temperature`` of the counted ones, null without a
+    temperature, and the readings set aside.
+    """
+    cols = readings.columns
+    start = F.col("timestamp") - F.pmod("timestamp", F.lit(window_ms))
+    marked = with_mark(readings, allowance_ms, bucket=bucket)
+    open_ = F.col(MARK).isNull() | (start + window_ms > F.col(MARK))
+    marked.select(
+        *cols, start.alias("window_start"), F.when(open_, "counted").otherwise("aside").alias("outcome")
+    ).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    out = readings.sparkSession.read.parquet(path)
+    averages = out.where("outcome = 'counted'").groupBy("id", "window_start").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temperature")
+    )
+    return averages, out.where("outcome = 'aside'").select(*cols)

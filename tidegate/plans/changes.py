@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidegate import schemas as S
 from tidegate.operators import ratio as ops
-from tidegate.operators import replica
+from tidegate.operators import history, replica
 from tidegate.operators.scan import row_numbers
 from tidegate.session import run_dir
 from tidegate.sources import cdc
@@ -89,6 +89,11 @@ def cdc_corrupt_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined
 
 
+def cdc_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that change images carry beyond the slip's columns, or leave out."""
+    return cdc.field_drift(changes(spark, data_dir))
+
+
 def cdc_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot followed by every decodable change, numbered in feed order."""
     return cdc.feed(slips(spark, data_dir), changes(spark, data_dir)).select(
@@ -142,6 +147,17 @@ def slip_change_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     ).dropDuplicates(["seq"])
 
 
+def slip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version each slip has had, stored as a table that later runs extend."""
+    root = f"{run_dir(spark, 'slip_history')}/history"
+    return history.extend_history(spark, root, slips(spark, data_dir), changes(spark, data_dir))
+
+
+def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that do not fit the slip they change, a sign of lost or incomplete ones."""
+    return history.audit_changes(slips(spark, data_dir), changes(spark, data_dir))
+
+
 MONITOR_COLUMNS = [
     "feed_order", "seq", "op", "id", "player_id", "game_code",
     "total_wager", "total_return", "rtp", "blocked", "message",
@@ -281,10 +297,25 @@ WHERE value IS NOT NULL AND (NOT readable OR (captured AND bad_amount))
 """
 )
 
+CDC_FIELD_DRIFT_SQL = f"""
+WITH a AS (
+  SELECT seq, any_value(json_keys(env, '$.after')) AS sent FROM ({PARSED_SQL})
+  WHERE readable AND captured AND has_after GROUP BY seq),
+k AS (SELECT unnest({S.SLIP_COLUMNS}) AS field),
+f AS (
+  SELECT seq, field, 'unknown' AS problem FROM (SELECT seq, unnest(sent) AS field FROM a)
+  WHERE field NOT IN (SELECT field FROM k)
+  UNION ALL
+  SELECT seq, field, 'missing' FROM a, k WHERE NOT list_contains(sent, field))
+SELECT field, problem, COUNT(DISTINCT seq) AS changes, MIN(seq) AS first_seq, MAX(seq) AS last_seq
+FROM f GROUP BY field, problem
+"""
+
 # Decodable log rows of the captured table, one per seq.
 _LOG_SQL = _one_per_seq(
     f"""
 SELECT seq, json_extract_string(env, '$.op') AS op, {_slip_select('true')},
+       CAST(json_extract(env, '$.ts_ms') AS BIGINT) AS ts_ms, env,
        CAST(json_extract(env, '$.before.id') AS BIGINT) AS before_id
 FROM ({PARSED_SQL})
 WHERE readable AND captured AND NOT bad_amount
@@ -320,6 +351,52 @@ SELECT {", ".join(S.SLIP_COLUMNS)} FROM l WHERE rn = 1 AND NOT gone
 
 SLIP_REPLICA_MERGE_SQL = _REPLICA_SQL
 
+_IMAGE = ", ".join(S.SLIP_COLUMNS[1:])
+
+# Each slip's snapshot row and changes; deletes have no image of their own.
+_EVENTS_SQL = f"""
+SELECT id, 'r' AS op, 0 AS phase, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS BIGINT) AS ts_ms,
+       CAST(NULL AS JSON) AS env, {_IMAGE}
+FROM bet_slip
+UNION ALL
+SELECT CASE WHEN op = 'd' THEN before_id ELSE id END, op, 1, seq, ts_ms, env, {_IMAGE}
+FROM ({_LOG_SQL})
+WHERE op IN ('c', 'u', 'd') AND CASE WHEN op = 'd' THEN before_id ELSE id END IS NOT NULL
+"""
+
+SLIP_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT *, CAST(SUM(CASE WHEN op = 'd' THEN 0 ELSE 1 END) OVER w AS BIGINT) AS version,
+         LEAD(seq) OVER w AS until_seq
+  FROM ({_EVENTS_SQL}) WINDOW w AS (PARTITION BY id ORDER BY phase, seq))
+SELECT id, version, op, seq AS from_seq, until_seq, ts_ms, {_IMAGE} FROM v WHERE op <> 'd'
+"""
+
+
+def _told_apart(column: str) -> str:
+    """Whether a before-image has another value for ``column`` than the row before (``was_``)."""
+    told = _img(column, "before")
+    bad = _AMOUNT_BAD.format(c=column).replace("$.after.", "$.before.") if column in S.AMOUNT_COLUMNS else "false"
+    return f"CASE WHEN {told} IS DISTINCT FROM was_{column} OR {bad} THEN '{column}' END"
+
+
+CHANGE_LOG_AUDIT_SQL = f"""
+WITH w AS (
+  SELECT *, coalesce(LAG(op) OVER w <> 'd', false) AS there,
+         {", ".join(f"LAG({c}) OVER w AS was_{c}" for c in S.SLIP_COLUMNS)}
+  FROM ({_EVENTS_SQL}) WINDOW w AS (PARTITION BY id ORDER BY phase, seq)),
+p AS (
+  SELECT seq, op, id, there,
+         CASE WHEN there AND op <> 'c'
+              THEN concat_ws(',', {", ".join(_told_apart(c) for c in sorted(S.SLIP_COLUMNS))}) END AS differing
+  FROM w WHERE phase = 1)
+SELECT seq, op, id,
+       CASE WHEN op = 'c' THEN 'exists' WHEN NOT there THEN 'missing' ELSE 'differs' END AS problem,
+       nullif(differing, '') AS differing
+FROM p
+WHERE CASE WHEN op = 'c' THEN there ELSE NOT there OR differing <> '' END
+"""
+
 
 def _key_totals_sql(source: str, count_name: str) -> str:
     return f"""

@@ -79,6 +79,14 @@ def late_reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select(*READING_COLUMNS, "lateness_ms")
 
 
+def sensor_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature per sensor and ten minutes of event time; readings that arrive after
+    their window has closed are written to their own table."""
+    path = f"{run_dir(spark, 'sensor_window_averages')}/readings"
+    averages, _ = watermark.window_averages(readings(spark, data_dir), path)
+    return averages
+
+
 # A printed reading line: '(' id ', ' timestamp ', ' temperature ')'.
 LINE_ID = r"^\((.*), -?[0-9]+, [^,]*\)$"
 
@@ -201,3 +209,16 @@ SELECT ids.id, coalesce(r.readings, 0) AS readings, coalesce(p.passed, 0) AS pas
        coalesce(s.switches, 0) AS switches
 FROM ids LEFT JOIN r ON r.id = ids.id LEFT JOIN p ON p.id = ids.id LEFT JOIN s ON s.id = ids.id
 """
+
+# Arrivals at one time count together: none of them is earlier than another.
+SENSOR_WINDOW_AVERAGES_SQL = """
+WITH m AS (
+  SELECT *, MAX(timestamp) OVER (ORDER BY received_ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - 5000 AS mark,
+         CAST(floor(timestamp / 600000.0) AS BIGINT) * 600000 AS window_start
+  FROM sensor_readings)
+SELECT id, window_start, COUNT(*) AS readings, AVG(temperature) AS avg_temperature
+FROM m
+WHERE mark IS NULL OR window_start + 600000 > mark
+GROUP BY id, window_start
+"""

@@ -107,16 +107,20 @@ SOURCE = T.StructType(
     ]
 )
 
-ENVELOPE = T.StructType(
-    [
-        T.StructField("before", T.StructType([IMAGE["id"]])),
-        T.StructField("after", IMAGE),
-        T.StructField("source", SOURCE),
-        T.StructField("op", T.StringType()),
-        T.StructField("ts_ms", T.LongType()),
-    ]
-)
 
-# What a change text may hold: a bare envelope, or one wrapped with its schema
-# under ``payload``.
-RAW_ENVELOPE = T.StructType([T.StructField("payload", ENVELOPE), *ENVELOPE.fields])
+def envelope(before: T.StructType) -> T.StructType:
+    """A change envelope whose before-image is read as ``before``."""
+    return T.StructType(
+        [
+            T.StructField("before", before),
+            T.StructField("after", IMAGE),
+            T.StructField("source", SOURCE),
+            T.StructField("op", T.StringType()),
+            T.StructField("ts_ms", T.LongType()),
+        ]
+    )
+
+
+# Most jobs need no more of a before-image than the id.
+ENVELOPE = envelope(T.StructType([IMAGE["id"]]))
+FULL_ENVELOPE = envelope(IMAGE)

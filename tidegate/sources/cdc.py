@@ -37,46 +37,65 @@ BAD_AMOUNT = "_bad_amount"
 AMOUNT_TEXT = r"\A[0-9]+(\.[0-9]{0,2})?\z"
 
 
-def parse(changes: DataFrame, value: str = "value") -> DataFrame:
-    """Add the parsed envelope and flags to each change row.
+# Follows the text in its array, so that nothing after the first object goes unnoticed.
+_END = "_end"
+
+
+def read_envelopes(changes: DataFrame, envelope: T.StructType, value: str = "value") -> DataFrame:
+    """Add the envelope of each change row, read as ``envelope``, and how it was found.
 
     ``_readable``: the text is exactly one JSON object; ``_wrapped``: it carries its
-    envelope under ``payload``; ``_env``: the envelope itself (from ``payload``
-    when wrapped), its after-image with amounts as text; ``_bad_amount``: some
-    after-image amount is present but not decimal text, or does not fit
-    ``decimal(19,2)``.
+    envelope under ``payload``; ``_env``: the envelope itself.
     """
-    # As the only element of an array, text after the object cannot go unnoticed.
-    listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), T.ArrayType(S.RAW_ENVELOPE))
-    # The parse comes out of a one-row generator: filters on what it yields
-    # cannot be pushed below it, so Catalyst does not copy the parse into every
-    # predicate and each text is parsed once.
-    parsed = changes.select("*", F.inline(F.array(F.struct(listed.alias("_raw")))))
-    whole = F.rtrim(F.col(value), F.lit(" \t\r\n")).endswith("}")
-    readable = F.coalesce((F.size("_raw") == 1) & whole, F.lit(False))
+    # What a text may hold: a bare envelope, or one wrapped with its schema under ``payload``.
+    either = T.StructType([T.StructField("payload", envelope), *envelope.fields, T.StructField(_END, T.BooleanType())])
+    text = F.concat(F.lit("["), F.col(value), F.lit(f',{{"{_END}":true}}]'))
+    parsed = _apart(changes, F.from_json(text, T.ArrayType(either)).alias("_raw"))
     raw = F.get("_raw", F.lit(0))
+    ended = (F.size("_raw") == 2) & F.get("_raw", F.lit(1))[_END]
+    readable = F.coalesce(ended & raw.isNotNull(), F.lit(False))
     wrapped = readable & raw["payload"].isNotNull()
-    bare = F.struct(*[raw[f.name].alias(f.name) for f in S.ENVELOPE.fields])
+    bare = F.struct(*[raw[f.name].alias(f.name) for f in envelope.fields])
     env = F.when(wrapped, raw["payload"]).when(readable, bare)
-    out = parsed.withColumn(READABLE, readable).withColumn(WRAPPED, wrapped).withColumn(ENV, env)
+    return _apart(parsed, readable.alias(READABLE), wrapped.alias(WRAPPED), env.alias(ENV)).drop("_raw")
+
+
+def parse(changes: DataFrame, value: str = "value", envelope: T.StructType = S.ENVELOPE) -> DataFrame:
+    """``read_envelopes`` with the after-image's amounts as text, and their check.
+
+    ``_bad_amount``: some after-image amount is present but not decimal text, or does not fit
+    ``decimal(19,2)``.
+    """
+    out = read_envelopes(changes, envelope, value)
     after = F.col(f"{ENV}.after")
     image = F.struct(
         *[
-            (_amount_text(after[n]) if n in S.AMOUNT_COLUMNS else after[n]).alias(n)
+            (amount_text(after[n]) if n in S.AMOUNT_COLUMNS else after[n]).alias(n)
             for n in S.SLIP_COLUMNS
         ]
     )
-    out = out.withColumn(ENV, F.col(ENV).withField("after", F.when(after.isNotNull(), image))).drop("_raw")
+    whole = F.col(ENV).withField("after", F.when(after.isNotNull(), image))
+    out = _apart(out, whole.alias("_whole")).drop(ENV).withColumnRenamed("_whole", ENV)
     return out.withColumn(BAD_AMOUNT, _bad_amount(F.col(f"{ENV}.after")))
 
 
-def _amount_text(amount: Column) -> Column:
+def _apart(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add ``columns`` as the only row of a generator.
+
+    Filters on what it yields cannot be pushed below it and projections do not merge with
+    it, so Catalyst copies the expressions nowhere and each is computed once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
+def amount_text(amount: Column) -> Column:
     """The text of an amount sent as a JSON string; any other value is marked as no text."""
     text = F.schema_of_variant(amount) == "STRING"
     return F.when(amount.isNotNull() & ~F.is_variant_null(amount), F.when(text, amount.cast("string")).otherwise("not text"))
 
 
-def _amount_ok(text: Column) -> Column:
+def amount_ok(text: Column) -> Column:
+    """Whether an amount's text is decimal text that fits (null does)."""
     return text.isNull() | (
         text.rlike(AMOUNT_TEXT) & text.try_cast(S.AMOUNT).isNotNull()
     )
@@ -85,7 +104,7 @@ def _amount_ok(text: Column) -> Column:
 def _bad_amount(after: Column) -> Column:
     ok = F.lit(True)
     for name in S.AMOUNT_COLUMNS:
-        ok = ok & _amount_ok(after[name])
+        ok = ok & amount_ok(after[name])
     return after.isNotNull() & ~ok
 
 
@@ -183,6 +202,30 @@ def quarantine(changes: DataFrame, tables: Sequence[str] = CAPTURED) -> DataFram
     )
 
 
+#: An envelope whose after-image is a list of members, whatever they are called.
+MEMBERS = T.StructType(
+    [T.StructField("after", T.MapType(T.StringType(), T.StringType())), T.StructField("source", S.SOURCE)]
+)
+
+
+def field_drift(changes: DataFrame, tables: Sequence[str] = CAPTURED) -> DataFrame:
+    """Members of after-images that no slip column is named for, and columns they leave out.
+
+    One row per ``field`` and ``problem`` (``unknown`` or ``missing``), with the number of log
+    positions and the first and last of them. Names compare exactly; a member that is null is
+    there.
+    """
+    images = read_envelopes(changes, MEMBERS).where(is_captured(tables) & F.col(f"{ENV}.after").isNotNull())
+    known, sent = F.array(*map(F.lit, S.SLIP_COLUMNS)), F.map_keys(f"{ENV}.after")
+    named = lambda names, problem: F.transform(names, lambda n: F.struct(n.alias("field"), F.lit(problem).alias("problem")))
+    found = F.concat(named(F.array_except(sent, known), "unknown"), named(F.array_except(known, sent), "missing"))
+    # Most images have no finding, so few rows are compared for repeats.
+    told = images.select("seq", found.alias("found")).where(F.size("found") > 0).dropDuplicates(["seq"])
+    return told.select("seq", F.inline("found")).groupBy("field", "problem").agg(
+        F.count(F.lit(1)).alias("changes"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+    )
+
+
 OUTCOME = "outcome"
 
 
@@ -215,12 +258,13 @@ def decode_split(changes: DataFrame, path: str, tables: Sequence[str] = CAPTURED
 
 def log_rows(changes: DataFrame, tables: Sequence[str] = CAPTURED) -> DataFrame:
     """Decodable changes of the captured tables, one per ``seq``: ``seq``, ``op``,
-    the 12 slip columns and ``before_id`` (the id a delete removes)."""
+    ``ts_ms``, the 12 slip columns and ``before_id`` (the id a delete removes)."""
     parsed = parse(changes).where(is_captured(tables) & ~F.col(BAD_AMOUNT))
     return (
         parsed.select(
             "seq",
             F.col(f"{ENV}.op").alias("op"),
+            F.col(f"{ENV}.ts_ms").alias("ts_ms"),
             *typed_image(F.col(f"{ENV}.after")),
             F.col(f"{ENV}.before.id").alias("before_id"),
         )
