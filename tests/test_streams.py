@@ -84,12 +84,11 @@ def test_gate_stream_lets_late_switches_cover_earlier_readings(spark, odd):
     list(_land(rd, "received_ms", rcuts, f"{root}/readings"))
     list(_land(sw, "timestamp", scuts, f"{root}/switches"))
     # Readings arrive three files per batch, switches one: switches lag behind.
-    passed = gate_streams.event_time_gate(
+    got = streams.gate_readings(
         parquet_stream(spark, f"{root}/readings", S.READING, max_files=3),
         parquet_stream(spark, f"{root}/switches", S.SWITCH, max_files=1),
+        f"{root}/job",
     )
-    append_to_folder(passed, f"{root}/out", f"{root}/ck")
-    got = spark.read.schema(S.READING).parquet(f"{root}/out")
     assert _rows(got) == _rows(gate.timed_gate(rd, sw))
 
 
@@ -328,12 +327,31 @@ def test_gate_waits_for_switches_of_later_files(spark):
     _sensor_files(spark, f"{root}/readings", [read], S.READING)
     # The switch that covers the first reading comes after a later one.
     _sensor_files(spark, f"{root}/switches", [[("a", 4900, 500)], [("a", 50, 100)]], S.SWITCH)
-    passed = gate_streams.event_time_gate(
+    passed = streams.gate_readings(
         parquet_stream(spark, f"{root}/readings", S.READING, max_files=1),
         parquet_stream(spark, f"{root}/switches", S.SWITCH, max_files=1),
+        f"{root}/job",
     )
-    append_to_folder(passed, f"{root}/out", f"{root}/ck")
-    assert _rows(spark.read.schema(S.READING).parquet(f"{root}/out")) == Counter(read)
+    assert _rows(passed) == Counter(read)
+
+
+def test_no_covered_reading_is_lost_however_late_its_switch(spark):
+    root = tempfile.mkdtemp(prefix="gate-late-")
+    day = 86_400_000
+    read = [[("a", 100, 1.0, 100), ("a", 100, 1.0, 100), ("b", 100, 2.0, 100)], [("a", 9 * day, 3.0, 9 * day)], [("a", 60, None, 70)]]
+    switched = [[("a", 9 * day - 5, 10)], [("a", 50, 100), ("a", 90, 0)], [("a", 40, 200), ("b", 100, -5)]]
+    passed = []
+    for i, (r, s) in enumerate(zip(read, switched)):
+        # Each part arrives days after the one before, between runs.
+        spark.createDataFrame(r, S.READING).coalesce(1).write.parquet(f"{root}/readings/part={i}")
+        spark.createDataFrame(s, S.SWITCH).coalesce(1).write.parquet(f"{root}/switches/part={i}")
+        lines = streams.gate_lines(
+            parquet_stream(spark, f"{root}/readings", S.READING), parquet_stream(spark, f"{root}/switches", S.SWITCH), f"{root}/job"
+        )
+        passed.append(sorted(r.value for r in lines.collect()))
+    assert passed[0] == []
+    assert passed[1] == ["(a, 100, 1.0)"] * 2 + [f"(a, {9 * day}, 3.0)"]
+    assert passed[2] == ["(a, 100, 1.0)"] * 2 + ["(a, 60, null)", f"(a, {9 * day}, 3.0)"]
 
 
 def test_open_gate_keeps_its_start_when_readings_run_ahead(spark):
@@ -346,22 +364,36 @@ def test_open_gate_keeps_its_start_when_readings_run_ahead(spark):
         parquet_stream(spark, f"{root}/switches", S.SWITCH, max_files=1),
     )
     append_to_folder(events, f"{root}/out", f"{root}/ck")
-    assert _rows(streams.open_gates(spark, f"{root}/ck", 1200)) == Counter([("a", 1900, 0)])
+    assert _rows(streams.open_gates(spark, streams.Folders(f"{root}/out", f"{root}/ck"), 1200)) == Counter([("a", 1900, 0)])
+
+
+def test_open_gate_continues_a_spell_that_had_expired(spark):
+    root = tempfile.mkdtemp(prefix="expiry-late-")
+    day = 86_400_000
+    _sensor_files(spark, f"{root}/readings", [[("z", t * day, 1.0, 1)] for t in (1, 8, 9)], S.READING)
+    # The switch that continues the first spell comes when that has long expired.
+    _sensor_files(spark, f"{root}/switches", [[("a", 10, 90)], [("z", 8 * day, 1)], [("a", 100, 20 * day)]], S.SWITCH)
+    events = gate_streams.gate_events(
+        parquet_stream(spark, f"{root}/readings", S.READING, max_files=1),
+        parquet_stream(spark, f"{root}/switches", S.SWITCH, max_files=1),
+    )
+    append_to_folder(events, f"{root}/out", f"{root}/ck")
+    got = streams.open_gates(spark, streams.Folders(f"{root}/out", f"{root}/ck"), 9 * day)
+    assert _rows(got) == Counter([("a", 20 * day + 100, 10)])
 
 
 def test_gate_state_is_freed_behind_the_clock(spark):
     root = tempfile.mkdtemp(prefix="gate-free-")
     _sensor_files(spark, f"{root}/readings", [[("a", 10, 1.0, 10)], [("z", 9000, 1.0, 9000)], [("z", 9001, 1.0, 9001)]], S.READING)
     _sensor_files(spark, f"{root}/switches", [[("a", 20, 30)], [("z", 9000, 0)], [("z", 9001, 0)]], S.SWITCH)
-    passed = gate_streams.event_time_gate(
+    events = gate_streams.gate_events(
         parquet_stream(spark, f"{root}/readings", S.READING, max_files=1),
         parquet_stream(spark, f"{root}/switches", S.SWITCH, max_files=1),
         disorder="1 second",
     )
-    append_to_folder(passed, f"{root}/out", f"{root}/ck")
-    for name in ("spells", "waiting"):
-        state = spark.read.format("statestore").option("stateVarName", name).load(f"{root}/ck")
-        assert state.where("key.id = 'a'").count() == 0
+    append_to_folder(events, f"{root}/out", f"{root}/ck")
+    state = spark.read.format("statestore").option("stateVarName", "spells").load(f"{root}/ck")
+    assert state.where("key.id = 'a'").count() == 0
 
 
 def test_replica_ignores_a_half_written_version(spark, odd):

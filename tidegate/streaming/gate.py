@@ -1,18 +1,16 @@
-"""Timed gates over two live streams, readings and switches, keyed by sensor.
+"""Timed gates over two live streams, readings and switches.
 
-Event-time gate (``timed_gate_stream``). Each sensor keeps its merged open
-spells and the readings no known switch covers yet. A reading covered on
-arrival passes at once; an uncovered one waits, because a switch that covers it
-may still arrive on the other stream.
-
-The clock of both event-time jobs is the slower of the two streams, less the
-``DISORDER`` allowed within each. Only what lies behind it is freed: waiting readings,
-which no switch can cover any more, and closed spells, which no reading can ask for.
-How the input is cut into files and batches therefore does not matter.
+Event-time gate (``GateTables``). Readings and switches may come in any order, however far
+apart. Each batch judges its readings by all switches so far, and keeps those that do not
+pass. When a switch arrives later, the kept readings of its sensors and hours are judged
+again: one passes now if the new switches cover it and no earlier one did. Both steps are the
+batch gate's running maximum, so no reading meets a switch in a pair and none goes through
+Python.
 
 Expiry (``gate_expiry``). Each sensor keeps its open spells, normally one, with one
 replaceable event-time timer at the first deadline; when the clock reaches it, the spell
-is cleared, so a later switch opens the gate anew.
+is cleared, so a later switch opens the gate anew. The clock is the slower of the two
+streams, less the ``DISORDER`` allowed within each; readings only move it.
 
 Wall clock (``timed_gate_wall_clock``). Switches open gates from the moment they
 reach the job on the machine's clock, as the original gate does; the result
@@ -23,14 +21,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tidegate import schemas as S
+from tidegate.operators import gate
+from tidegate.streaming.sources import path_exists
 from tidegate.streaming.state import use_rocksdb
 
 KIND = "_kind"  # 0 switch, 1 reading
@@ -40,8 +39,10 @@ GATE_INPUT = T.StructType(
 )
 INPUT_COLUMNS = [f.name for f in GATE_INPUT.fields]
 READING_COLUMNS = [f.name for f in S.READING.fields]
-#: How far behind the latest of its stream a reading or switch may arrive.
+#: How far behind the latest of its stream a reading or switch may arrive before its gate expires.
 DISORDER = "1 day"
+#: Readings that did not pass are kept in folders of so much event time.
+SLICE_MS = 3_600_000
 SPELL = T.StructType(
     [T.StructField("open_from", T.LongType()), T.StructField("open_until", T.LongType())]
 )
@@ -52,21 +53,88 @@ def clocked(rows: DataFrame, disorder: str) -> DataFrame:
     return rows.withColumn("_clock", F.timestamp_millis("timestamp")).withWatermark("_clock", disorder)
 
 
-def tagged(readings: DataFrame, switches: DataFrame, disorder: str = DISORDER) -> DataFrame:
-    """Readings and switches as one stream of gate events.
-
-    The clock column itself is left out, so no row is dropped as late.
-    """
-    r = clocked(readings, disorder).select(
-        *READING_COLUMNS, F.lit(None).cast("long").alias("duration_ms"), F.lit(1).alias(KIND)
-    )
-    s = clocked(switches, disorder).select(
+def tagged(readings: DataFrame, switches: DataFrame) -> DataFrame:
+    """Readings and switches as one stream of gate events."""
+    r = readings.select(*READING_COLUMNS, F.lit(None).cast("long").alias("duration_ms"), F.lit(1).alias(KIND))
+    s = switches.select(
         "id", "timestamp", F.lit(None).cast("double").alias("temperature"),
         F.lit(None).cast("long").alias("received_ms"), "duration_ms", F.lit(0).alias(KIND),
     )
     return r.unionByName(s)
 
 
+# --- Event time ----------------------------------------------------------------
+
+
+class GateTables:
+    """The gate's readings and switches as tables under ``root``, one part per batch.
+
+    ``switches`` holds the switches with a positive duration; ``judged`` the readings as they
+    were judged on arrival, ``passed`` or not; ``late`` those that a later switch let through.
+    What a batch writes replaces what a stopped attempt at it left.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Judge one batch of ``tagged`` rows; the function for ``foreachBatch``."""
+        batch.persist()
+        try:
+            opened = batch.where((F.col(KIND) == 0) & (F.col("duration_ms") > 0)).select(*S.SWITCH.names)
+            opened.write.mode("overwrite").parquet(f"{self.root}/switches/batch={batch_id}")
+            arrived = batch.where(F.col(KIND) == 1).select(*READING_COLUMNS)
+            low, high = arrived.agg(F.min("timestamp"), F.max("timestamp")).first()
+            flags = gate.gate_flags(arrived, self._switches(batch_id + 1, low, high))
+            judged = flags.withColumn("slice", F.floor(F.col("timestamp") / SLICE_MS))
+            judged.write.mode("overwrite").partitionBy("passed", "slice").parquet(f"{self.root}/judged/batch={batch_id}")
+        finally:
+            batch.unpersist()
+        self._judge_again(batch_id)
+
+    def _switches(self, before: int, low: int | None, high: int | None) -> DataFrame:
+        """Switches of earlier batches that hold a gate open at some time from ``low`` to ``high``."""
+        known = self.spark.read.schema("id string, timestamp long, duration_ms long, batch long").parquet(f"{self.root}/switches")
+        reach = (F.col("timestamp") <= high) & (F.col("timestamp") + F.col("duration_ms") > low)
+        return known.where((F.col("batch") < before) & reach).select(*S.SWITCH.names)
+
+    def _judge_again(self, batch_id: int) -> None:
+        new = self.spark.read.schema(S.SWITCH).parquet(f"{self.root}/switches/batch={batch_id}")
+        low, high = new.agg(F.min("timestamp"), F.max(F.col("timestamp") + F.col("duration_ms"))).first()
+        if low is None:
+            return
+        kept = self._judged().where(
+            (F.col("batch") < batch_id) & ~F.col("passed") & F.col("slice").between(low // SLICE_MS, high // SLICE_MS)
+        )
+        near = kept.join(new.select("id").distinct(), "id", "left_semi").select(*READING_COLUMNS)
+        covered = gate.timed_gate(near, new)
+        fresh = gate.gate_flags(covered, self._switches(batch_id, low, high)).where(~F.col("passed"))
+        fresh.select(*READING_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/late/batch={batch_id}")
+
+    def _judged(self) -> DataFrame:
+        kind = f"{S.READING.toDDL()}, batch long, passed boolean, slice long"
+        return self.spark.read.schema(kind).parquet(f"{self.root}/judged")
+
+    def _late(self) -> DataFrame:
+        kind = f"{S.READING.toDDL()}, batch long"
+        if not path_exists(self.spark, f"{self.root}/late"):
+            return self.spark.createDataFrame([], kind)
+        return self.spark.read.schema(kind).parquet(f"{self.root}/late")
+
+    def passed(self) -> DataFrame:
+        """All readings let through so far, each once."""
+        return self._judged().where("passed").select(*READING_COLUMNS).unionByName(self._late().drop("batch"))
+
+    def passed_in(self, batch_id: int) -> DataFrame:
+        """The readings that one batch let through."""
+        one = F.col("batch") == batch_id
+        at_once, late = self._judged().where(one & F.col("passed")), self._late().where(one)
+        return at_once.select(*READING_COLUMNS).unionByName(late.drop("batch"))
+
+
+# --- Expiry --------------------------------------------------------------------
+
+
 def merge_spells(spells: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Union of half-open intervals as sorted, disjoint spells; touching ones merge."""
     out: list[list[int]] = []
@@ -78,30 +146,6 @@ def merge_spells(spells: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
-def covered(times: np.ndarray, spells: list[tuple[int, int]]) -> np.ndarray:
-    """Which times lie in one of the sorted, disjoint spells."""
-    if not spells or len(times) == 0:
-        return np.zeros(len(times), dtype=bool)
-    starts = np.array([a for a, _ in spells], dtype=np.int64)
-    ends = np.array([b for _, b in spells], dtype=np.int64)
-    i = np.searchsorted(starts, times, side="right") - 1
-    ok = i >= 0
-    hit = np.zeros(len(times), dtype=bool)
-    hit[ok] = times[ok] < ends[i[ok]]
-    return hit
-
-
-def _int_or_none(x) -> int | None:
-    return None if pd.isna(x) else int(x)
-
-
-def _reading_row(r) -> tuple:
-    """A reading as plain Python values of the reading schema (pandas may hold
-    integer columns as floats when a batch mixes in rows without them)."""
-    i, ts, temp, received = r
-    return (i, _int_or_none(ts), None if pd.isna(temp) else float(temp), _int_or_none(received))
-
-
 def new_spells(switches: pd.DataFrame) -> list[tuple[int, int]]:
     """The spells that switches with a positive duration open."""
     open_from = switches.loc[switches["duration_ms"] > 0, "timestamp"].astype("int64")
@@ -117,81 +161,6 @@ def set_timer(handle: StatefulProcessorHandle, times: list[int]) -> None:
         handle.registerTimer(min(times))
 
 
-class EventTimeGate(StatefulProcessor):
-    """Per sensor: merged open spells and the readings still waiting."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.spells = handle.getListState("spells", SPELL)
-        self.waiting = handle.getListState("waiting", S.READING)
-
-    def _spells(self) -> list[tuple[int, int]]:
-        return [tuple(s) for s in self.spells.get()] if self.spells.exists() else []
-
-    def _waiting(self) -> pd.DataFrame:
-        rows = list(self.waiting.get()) if self.waiting.exists() else []
-        return pd.DataFrame([tuple(r) for r in rows], columns=READING_COLUMNS)
-
-    def _rearm(self, spells: list[tuple[int, int]], first_waiting: int | None) -> None:
-        times = [until for _, until in spells]
-        set_timer(self.handle, times + ([] if first_waiting is None else [first_waiting + 1]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        pdf.columns = INPUT_COLUMNS
-        spells = self._spells()
-        new = new_spells(pdf[pdf[KIND] == 0])
-        if new:
-            spells = merge_spells(spells + new)
-            self.spells.clear()
-            self.spells.put(spells)
-        arrived = pdf.loc[pdf[KIND] == 1, READING_COLUMNS]
-        waiting = self._waiting()
-        hit = covered(arrived["timestamp"].to_numpy(dtype=np.int64), spells)
-        freed = covered(waiting["timestamp"].to_numpy(dtype=np.int64), merge_spells(new))
-        held = arrived[~hit]
-        if freed.any():
-            self.waiting.clear()
-            held = pd.concat([waiting[~freed], held], ignore_index=True)
-        if len(held):
-            # Readings that stay are left in place; only new ones are added.
-            self.waiting.appendList([_reading_row(r) for r in held.itertuples(index=False)])
-        left = [*waiting["timestamp"][~freed], *held["timestamp"]]
-        self._rearm(spells, int(min(left)) if left else None)
-        for passed in (waiting[freed], arrived[hit]):
-            if len(passed):
-                yield passed
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        clock = timerValues.getCurrentWatermarkInMs()
-        spells = [s for s in self._spells() if s[1] > clock]
-        waiting = self._waiting()
-        waiting = waiting[waiting["timestamp"] >= clock]
-        self.spells.clear()
-        self.waiting.clear()
-        if spells:
-            self.spells.put(spells)
-        if len(waiting):
-            self.waiting.put([_reading_row(r) for r in waiting.itertuples(index=False)])
-        self._rearm(spells, int(waiting["timestamp"].min()) if len(waiting) else None)
-        return iter([])
-
-    def close(self) -> None:
-        pass
-
-
-def event_time_gate(readings: DataFrame, switches: DataFrame, disorder: str = DISORDER) -> DataFrame:
-    """Readings passed by the gate over two streams, on their own timestamps."""
-    use_rocksdb(readings.sparkSession)
-    return (
-        tagged(readings, switches, disorder)
-        .groupBy("id")
-        .transformWithStateInPandas(EventTimeGate(), S.READING, "Append", "EventTime")
-    )
-
-
-# --- Expiry ------------------------------------------------------------------
-
 EXPIRY_OUTPUT = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -246,13 +215,13 @@ def gate_events(readings: DataFrame, switches: DataFrame, disorder: str = DISORD
     A gate whose deadline the clock reaches closes, and its state is cleared.
     """
     use_rocksdb(readings.sparkSession)
-    both = tagged(readings, switches, disorder)
-    # Keep switches with a positive duration, once readings have moved their clock.
-    return (
-        both.select("id", "timestamp", F.coalesce("duration_ms", F.lit(0)).alias("duration_ms"))
-        .groupBy("id")
-        .transformWithStateInPandas(GateExpiry(), EXPIRY_OUTPUT, "Append", "EventTime")
+    # A reading moves its stream's clock and then goes no further: no clock is null.
+    clock = clocked(readings, disorder).where(F.col("_clock").isNull())
+    opened = clocked(switches, disorder)
+    both = clock.select("id", "timestamp", F.lit(0).cast("long").alias("duration_ms")).unionByName(
+        opened.select("id", "timestamp", F.coalesce("duration_ms", F.lit(0)).alias("duration_ms"))
     )
+    return both.groupBy("id").transformWithStateInPandas(GateExpiry(), EXPIRY_OUTPUT, "Append", "EventTime")
 
 
 # --- Wall clock --------------------------------------------------------------
@@ -269,20 +238,14 @@ class WallClockGate(StatefulProcessor):
         pdf = pd.concat(list(rows), ignore_index=True)
         pdf.columns = INPUT_COLUMNS
         now = timerValues.getCurrentProcessingTimeInMs()
-        deadline = self.deadline.get()[0] if self.deadline.exists() else None
-        sw = pdf[(pdf[KIND] == 0) & (pdf["duration_ms"] > 0)]
-        if not sw.empty:
-            candidate = now + int(sw["duration_ms"].max())
-            if deadline is None or candidate > deadline:
-                for old in self.handle.listTimers():
-                    self.handle.deleteTimer(old)
-                deadline = candidate
-                self.deadline.update((deadline,))
-                self.handle.registerTimer(deadline)
-        if deadline is not None and now < deadline:
-            passed = pdf.loc[pdf[KIND] == 1, READING_COLUMNS]
-            if not passed.empty:
-                yield passed
+        known = self.deadline.get()[0] if self.deadline.exists() else now
+        lengths = pdf.loc[(pdf[KIND] == 0) & (pdf["duration_ms"] > 0), "duration_ms"]
+        until = max([known, *(now + int(length) for length in lengths)])
+        if until > known:
+            self.deadline.update((until,))
+            set_timer(self.handle, [until])
+        if now < until:
+            yield pdf.loc[pdf[KIND] == 1, READING_COLUMNS]
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         self.deadline.clear()
@@ -295,15 +258,8 @@ class WallClockGate(StatefulProcessor):
 def wall_clock_gate(readings: DataFrame, switches: DataFrame) -> DataFrame:
     """Readings passed while a switch, timed on arrival at the job, holds the gate."""
     use_rocksdb(readings.sparkSession)
-    r = readings.select(
-        *READING_COLUMNS, F.lit(None).cast("long").alias("duration_ms"), F.lit(1).alias(KIND)
-    )
-    s = switches.select(
-        "id", "timestamp", F.lit(None).cast("double").alias("temperature"),
-        F.lit(None).cast("long").alias("received_ms"), "duration_ms", F.lit(0).alias(KIND),
-    )
     return (
-        r.unionByName(s)
+        tagged(readings, switches)
         .groupBy("id")
         .transformWithStateInPandas(WallClockGate(), S.READING, "Append", "ProcessingTime")
     )
