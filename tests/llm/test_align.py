@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tidegate.llm import align
+from tidegate.llm import align, trees
 from tidegate.llm.perfect import PerfectHash
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -85,7 +85,7 @@ def test_links_are_counted_over_all_texts(spark, files, monkeypatch):
     assert len(got) == len(texts) and {r[0]: tuple(r)[1:] for r in got} == want
     # Many small blocks, whose counts are added up in a tree, and links spelled out in small lots.
     monkeypatch.setattr(align, "PART_BLOCKS", 1)
-    monkeypatch.setattr(align, "FAN_IN", 2)
+    monkeypatch.setattr(trees, "FAN_IN", 2)
     again = align.align_tokens(df.repartition(7), "doc_id", "text", *files).collect()
     assert {r[0]: tuple(r)[1:] for r in again} == want
 

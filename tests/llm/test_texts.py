@@ -99,6 +99,8 @@ def test_near_groups_match_brute_force(spark, monkeypatch):
     assert {r[0]: tuple(r)[1:] for r in got} == want
     # A family of many parts is compared part against part, with the same result.
     monkeypatch.setattr(near, "FAMILY", 3)
+    # And one of more than two members is first cut by rare shingles.
+    monkeypatch.setattr(near, "CLOSE", 2)
     got = near.near_groups(table(spark, rows), "doc_id", "text").collect()
     assert {r[0]: tuple(r)[1:] for r in got} == want
 

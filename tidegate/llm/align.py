@@ -23,7 +23,7 @@ import json
 import math
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from itertools import chain
 
@@ -31,24 +31,24 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidegate.llm.arrays import slices, unpack
+from tidegate.llm.arrays import slices
 from tidegate.llm.bpe import _byte_letters
 from tidegate.llm.perfect import PerfectHash
 from tidegate.llm.tables import documents
+from tidegate.llm.trees import combine_in_tree, pack_numbers, unpack_numbers
 from tidegate.session import run_dir
 
 #: Contractions, then words, numbers and signs with the blank before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARDS = 32
 BLOCK_BYTES = 1 << 20
-#: Blocks whose pairs a task takes at once, and vectors that it adds up.
-PART_BLOCKS, FAN_IN = 4096, 16
+#: Blocks whose pairs a task takes at once.
+PART_BLOCKS = 4096
 #: Links that are spelled out at once.
 LINKS = 2_000_000
 #: The fast encoder runs out of stack on longer white space.
@@ -61,21 +61,6 @@ _ODD_BLANKS = re.compile("^ |  | $|▁")
 _LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
 
 
-def _pack(values: np.ndarray, rising: bool = False) -> bytes:
-    """Compressed integers of the smallest fitting type; ``rising`` ones as their steps."""
-    if rising:
-        values = np.diff(values, prepend=0)
-    if len(values):
-        values = values.astype(np.result_type(np.min_scalar_type(values.min()), np.min_scalar_type(values.max())))
-    return bytes([ord(values.dtype.char), rising]) + zstandard.compress(values.tobytes(), 3)
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    """The integers that ``_pack`` was given."""
-    values = unpack(data[2:], chr(data[0])).astype(np.int64)
-    return np.cumsum(values) if data[1] else values
-
-
 def _distinct(values: np.ndarray) -> np.ndarray:
     """Each value once, in order."""
     values = np.sort(values)
@@ -244,36 +229,21 @@ def _encode_block(part: pa.RecordBatch, tools: Tokenizers, block: int) -> pa.Rec
             pa.array([block] * rows, pa.int64()),
             pa.array([-1, *sent], pa.int32()),
             pa.ListArray.from_arrays(pa.array([0, *[len(texts)] * rows], pa.int32()), texts),
-            pa.array([_pack(a), *[_pack(pairs[shard == i], True) for i in sent]], pa.binary()),
-            pa.array([_pack(b), *[_pack(held[shard == i]) for i in sent]], pa.binary()),
+            pa.array([pack_numbers(a), *[pack_numbers(pairs[shard == i], True) for i in sent]], pa.binary()),
+            pa.array([pack_numbers(b), *[pack_numbers(held[shard == i]) for i in sent]], pa.binary()),
         ],
         names=["block", "shard", "texts", "first", "second"],
     )
 
 
-def _tree(rows: DataFrame, parts: int, combine: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
-    """One array per shard from many (``shard, part, data``), combined some at a time."""
-
-    def together(table: pa.Table) -> pa.Table:
-        data = _pack(combine([_unpack(d) for d in table["data"].to_pylist()]))
-        return pa.table({"shard": table["shard"][:1], "part": table["part"][:1], "data": pa.array([data], pa.binary())})
-
-    while True:
-        rows = rows.groupBy("shard", "part").applyInArrow(together, "shard int, part long, data binary")
-        if parts == 1:
-            return rows.drop("part")
-        parts = math.ceil(parts / FAN_IN)
-        rows = rows.withColumn("part", F.pmod("part", F.lit(parts)))
-
-
 def _numbered_pairs(table: pa.Table) -> pa.Table:
     """The hash of a shard's pairs, and the pairs in the order of their numbers."""
-    keys = _unpack(table["data"][0].as_py())
+    keys = unpack_numbers(table["data"][0].as_py())
     numbers = PerfectHash.build(keys)
     slots = np.empty_like(keys)
     slots[numbers(keys)] = keys
     return pa.table(
-        {"shard": table["shard"], "hash": pa.array([numbers.to_bytes()], pa.binary()), "slots": pa.array([_pack(slots)], pa.binary())}
+        {"shard": table["shard"], "hash": pa.array([numbers.to_bytes()], pa.binary()), "slots": pa.array([pack_numbers(slots)], pa.binary())}
     )
 
 
@@ -284,8 +254,8 @@ def _dense_counts(pairs: pa.Table, known: pa.Table) -> pa.Table:
     numbers = PerfectHash.from_bytes(known["hash"][0].as_py())
     total = np.zeros(numbers.size, np.int64)
     for keys, held in zip(pairs["first"], pairs["second"]):
-        total[numbers(_unpack(keys.as_py()))] += _unpack(held.as_py())
-    return pa.table({"shard": pairs["shard"][:1], "part": pairs["part"][:1], "data": pa.array([_pack(total)], pa.binary())})
+        total[numbers(unpack_numbers(keys.as_py()))] += unpack_numbers(held.as_py())
+    return pa.table({"shard": pairs["shard"][:1], "part": pairs["part"][:1], "data": pa.array([pack_numbers(total)], pa.binary())})
 
 
 def _look_up(pairs: pa.Table, known: pa.Table, width: int) -> pa.Table:
@@ -293,15 +263,15 @@ def _look_up(pairs: pa.Table, known: pa.Table, width: int) -> pa.Table:
     if not len(pairs):
         return pairs.select(["block", "first", "second"]).rename_columns(["block", "pairs", "counts"])
     numbers = PerfectHash.from_bytes(known["hash"][0].as_py())
-    slots, counts = (_unpack(known[name][0].as_py()) for name in ("slots", "data"))
+    slots, counts = (unpack_numbers(known[name][0].as_py()) for name in ("slots", "data"))
     most = np.zeros(slots.max() // width + 1, np.int64)
     np.maximum.at(most, slots // width, counts)
     signed = np.where(counts == most[slots // width], counts, -counts)
     found = []
     for sent in pairs["first"]:
-        keys = _unpack(sent.as_py())
+        keys = unpack_numbers(sent.as_py())
         at = numbers(keys)
-        found.append(_pack(np.where((at >= 0) & (slots[at] == keys), signed[at], 0)))
+        found.append(pack_numbers(np.where((at >= 0) & (slots[at] == keys), signed[at], 0)))
     return pa.table({"block": pairs["block"], "pairs": pairs["first"], "counts": pa.array(found, pa.binary())})
 
 
@@ -338,7 +308,7 @@ def align_tokens(df: DataFrame, key: str, text: str, byte_vocabulary: str, piece
         "block", "shard", F.pmod(F.xxhash64("block"), F.lit(parts)).alias("part"), "first", "second"
     )
 
-    distinct = _tree(
+    distinct = combine_in_tree(
         pairs.select("shard", "part", F.col("first").alias("data")), parts, lambda found: _distinct(np.concatenate(found))
     )
     distinct.groupBy("shard").applyInArrow(_numbered_pairs, "shard int, hash binary, slots binary").write.parquet(f"{folder}/hashes")
@@ -348,7 +318,7 @@ def align_tokens(df: DataFrame, key: str, text: str, byte_vocabulary: str, piece
     vectors = grouped.cogroup(hashes.withColumn("part", each_part).groupBy("shard", "part")).applyInArrow(
         _dense_counts, "shard int, part long, data binary"
     )
-    hashes.join(_tree(vectors, parts, lambda found: np.sum(found, axis=0)), "shard").write.parquet(f"{folder}/counts")
+    hashes.join(combine_in_tree(vectors, parts, lambda found: np.sum(found, axis=0)), "shard").write.parquet(f"{folder}/counts")
     known = spark.read.parquet(f"{folder}/counts").withColumn("part", each_part)
     width = sentencepiece.SentencePieceProcessor(model_proto=piece_model).get_piece_size()
     answers = grouped.cogroup(known.groupBy("shard", "part")).applyInArrow(
@@ -360,12 +330,12 @@ def align_tokens(df: DataFrame, key: str, text: str, byte_vocabulary: str, piece
         texts = block["texts"].combine_chunks().values
         names = [field.name for field in texts.type]
         columns = dict(zip(names, texts.flatten()))
-        a, b = (_unpack(block[name][0].as_py()) for name in ("first", "second"))
+        a, b = (unpack_numbers(block[name][0].as_py()) for name in ("first", "second"))
         aligned = Aligned(a, b, columns["n_a"].to_numpy(), tools.a_length, tools.b_length)
         best, total = np.zeros((2, len(texts)), np.int64)
         if len(answer):
             keys, counts = (
-                np.concatenate([_unpack(d) for d in answer[name].to_pylist()]) for name in ("pairs", "counts")
+                np.concatenate([unpack_numbers(d) for d in answer[name].to_pylist()]) for name in ("pairs", "counts")
             )
             order = np.argsort(keys)
             keys, counts = keys[order], counts[order]

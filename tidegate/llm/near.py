@@ -6,12 +6,17 @@ their sets share at least three quarters of their union.
 Two small collections of bands are computed, ``LEFT`` of three hashes and ``RIGHT`` of
 two. A table key is a pair of one band from each, so 14 + 9 bands (60 hashes) serve 126
 tables, which plain banding would compute from 630 hashes. A pair at the threshold
-meets in some table with probability 0.999, a pair at 0.8 with 0.99996.
+meets in some table with probability 0.999, a pair at 0.8 with 0.99986.
 
 Documents that meet form families: each joins the smallest id under its key, first
 within a task, then overall, so a key with any number of documents costs one row per
-task and document. The links of a family are then decided on full sets. Families beyond
-``FAMILY`` members are compared block against block, so that no task holds one whole.
+task and document. The links of a family are then decided on full sets.
+
+Texts with common boilerplate meet by chance, and many of them end up in one family. So
+families of more than ``CLOSE`` members are first cut by their rarest shingles: two sets that
+share three quarters of their union must share one of the rarest quarter of either. Members
+without such a shingle in common part, and nothing is lost. What is still larger than ``FAMILY``
+members is compared block against block, so that no task holds one whole.
 """
 
 from __future__ import annotations
@@ -20,12 +25,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.llm.arrays import ODD, flat_text, mix, pack, slices, unpack
 from tidegate.llm.components import components
 from tidegate.llm.tables import documents
+from tidegate.llm.trees import FAN_IN, combine_in_tree, pack_numbers, unpack_numbers
 from tidegate.llm.words import word_hashes
 from tidegate.session import run_dir
 
@@ -33,6 +40,8 @@ WORDS = 5
 LEFT, RIGHT = (14, 3), (9, 2)
 FAMILY = 4000
 CODES_AT_ONCE = 1 << 20
+#: Members above which a family is cut by rare shingles, and the counters that tell them.
+CLOSE, COUNTER_BITS = 250, 20
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,6 +221,77 @@ def _verify(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _counters(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _how_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per task: how many of its texts hold shingles of each counter."""
+    total = np.zeros(1 << COUNTER_BITS, np.int64)
+    for part in slices(batches, "text"):
+        sets = distinct(*shingles(*flat_text(part.column(1))))
+        total += np.bincount(_counters(np.concatenate(sets)), minlength=len(total))
+    if total.any():
+        task = TaskContext.get().partitionId()
+        columns = [pa.array([0], pa.int32()), pa.array([task], pa.int64()), pa.array([pack_numbers(total)], pa.binary())]
+        yield pa.record_batch(columns, names=["shard", "part", "data"])
+
+
+def _rare(batches: Iterator[pa.RecordBatch], common: bytes, shards: int) -> Iterator[pa.RecordBatch]:
+    """Texts under their rarest shingles, as rows of ``_tables``.
+
+    Any order of shingles that is the same for all texts keeps every link; rare ones first
+    keeps the rest apart.
+    """
+    counts = unpack_numbers(common)
+    for part in slices(batches, "text"):
+        values, bounds = shingles(*flat_text(part.column(1)))
+        sets = distinct(values, bounds)
+        sizes = np.array([len(s) for s in sets])
+        flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.lexsort((flat, counts[_counters(flat)], owner))
+        rank = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        # At most a quarter, less the share that must be common, plus one.
+        first = rank <= np.repeat(sizes - (3 * sizes + 3) // 4, sizes)
+        yield from _tables([flat[order][first]], [part.column(0).to_numpy()[owner[first]]], shards)
+
+
+SKETCH = "kind string, a long, b long, s1 long, s2 long, codes binary, keys binary"
+
+
+def _met(sketches: DataFrame) -> DataFrame:
+    """Links between documents that share a table key, within a task or across tasks."""
+    far = (
+        sketches.where("kind = 'entry'")
+        .select(F.col("a").alias("shard"), "codes", "keys")
+        .groupBy("shard")
+        .applyInArrow(_meet, "a long, b long")
+    )
+    return sketches.where("kind = 'link'").select("a", "b").unionAll(far)
+
+
+def _cut_families(rows: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    """``members`` (``node, component``) with large families cut where no rare shingle is shared."""
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    members = members.join(sizes, "component")
+    large = members.where(F.col("size") > CLOSE)
+    texts = rows.join(large.select("node"), F.col("key") == F.col("node"), "left_semi").select("key", "text")
+    texts.mapInArrow(_how_common, "shard int, part long, data binary").write.parquet(f"{folder}/common")
+    counted = rows.sparkSession.read.parquet(f"{folder}/common")
+    tasks = counted.count()
+    small = members.where(F.col("size") <= CLOSE).select("node", "component")
+    if not tasks:
+        return small
+    parts = max(1, -(-tasks // FAN_IN))
+    # A fixed number of counters, however many texts there are.
+    common = combine_in_tree(
+        counted.withColumn("part", F.pmod("part", F.lit(parts))), parts, lambda found: np.sum(found, axis=0)
+    ).first()["data"]
+    shards = max(1, tasks)
+    texts.mapInArrow(lambda batches: _rare(batches, bytes(common), shards), SKETCH).write.parquet(f"{folder}/rare")
+    return small.unionByName(components(_met(rows.sparkSession.read.schema(SKETCH).parquet(f"{folder}/rare"))))
+
+
 def near_groups(df: DataFrame, key: str, text: str) -> DataFrame:
     """Group the rows of near-duplicate texts: ``key, n_shingles, component_id, kept``.
 
@@ -227,24 +307,18 @@ def near_groups(df: DataFrame, key: str, text: str) -> DataFrame:
     shards = max(1, rows.count() * LEFT[0] * RIGHT[0] // CODES_AT_ONCE)
     rows.mapInArrow(
         lambda batches: _sketches(batches, shards),
-        "kind string, a long, b long, s1 long, s2 long, codes binary, keys binary",
+        SKETCH,
     ).write.partitionBy("kind").parquet(f"{folder}/sketches")
     sketches = spark.read.schema(
         "a long, b long, s1 long, s2 long, codes binary, keys binary, kind string"
     ).parquet(f"{folder}/sketches")
     sets = sketches.where("kind = 'document'").select(F.col("a").alias("key"), F.col("b").alias("n"), "s1", "s2")
-    near = sketches.where("kind = 'link'").select("a", "b")
-    far = (
-        sketches.where("kind = 'entry'")
-        .select(F.col("a").alias("shard"), "codes", "keys")
-        .groupBy("shard")
-        .applyInArrow(_meet, "a long, b long")
-    )
-    families = components(near.unionAll(far))
+    families = components(_met(sketches))
 
     # Of documents with equal sets the smallest key stands for all.
     alike = sets.where("n > 0 and key is not null").groupBy("s1", "s2", "n").agg(F.min("key").alias("first"))
     members = families.join(alike, F.col("node") == F.col("first")).select("node", "component")
+    members = _cut_families(rows, members, folder)
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     placed = members.join(sizes, "component").select(
         "node", F.col("component").alias("family"), F.ceil(F.col("size") / FAMILY).cast("int").alias("parts")
