@@ -96,7 +96,7 @@ def test_very_long_white_space_is_encoded(files):
     a, b, *_ = tools.encode([text])
     assert b"".join(tools.a_bytes[i] for i in a) == b"".join(tools.b_bytes[i] for i in b) == (" " + text).encode()
     short = "a" + "\n" * 40 + "b  <|endoftext|>"
-    assert tools.patient.encode(short, add_special_tokens=False).ids == tools.encode_bytes(short)
+    assert tools.a.patient.encode(short, add_special_tokens=False).ids == tools.a.encode(short)
 
 
 def test_links_in_small_lots(monkeypatch, files):

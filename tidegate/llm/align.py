@@ -19,46 +19,38 @@ row to each shard, however often a pair occurs in it.
 from __future__ import annotations
 
 import hashlib
-import json
 import math
 import os
 import re
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidegate.llm.arrays import slices
-from tidegate.llm.bpe import _byte_letters
 from tidegate.llm.perfect import PerfectHash
 from tidegate.llm.tables import documents
+from tidegate.llm.tokens import ByteTokenizer
 from tidegate.llm.trees import combine_in_tree, pack_numbers, unpack_numbers
 from tidegate.session import run_dir
 
-#: Contractions, then words, numbers and signs with the blank before them, then white space.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARDS = 32
 BLOCK_BYTES = 1 << 20
 #: Blocks whose pairs a task takes at once.
 PART_BLOCKS = 4096
 #: Links that are spelled out at once.
 LINKS = 2_000_000
-#: The fast encoder runs out of stack on longer white space.
-LONG_SPACE = 50_000
 #: Words whose pieces a Python worker remembers.
 KNOWN_WORDS = 150_000
 IDS = np.dtype(np.uint32)
 # Blanks side by side or at an end, and the sign that stands for a blank in pieces.
 _ODD_BLANKS = re.compile("^ |  | $|▁")
-_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -71,19 +63,9 @@ class Tokenizers:
     """Both tokenizers, and the bytes of each of their tokens."""
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
-        value = {letter: byte for byte, letter in enumerate(_byte_letters())}
-        spec = json.loads(byte_vocabulary)
-        special = {token["content"] for token in spec["added_tokens"]}
-        ranks = {
-            bytes([value[c] for c in token]): i
-            for token, i in spec["model"]["vocab"].items() if token not in special
-        }
-        self.vocabulary = byte_vocabulary
-        self.a = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a = ByteTokenizer(byte_vocabulary)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.a_bytes = [b""] * (1 + max(ranks.values()))
-        for token, i in ranks.items():
-            self.a_bytes[i] = token
+        self.a_bytes = self.a.spelled
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces
@@ -96,19 +78,6 @@ class Tokenizers:
         self.names = [f"{i}{end}" for i in range(len(self.a_bytes)) for end in ",|"]
         self.names += [f"{i}{end}" for i in range(len(self.b_bytes)) for end in ",;"]
 
-    @cached_property
-    def patient(self) -> Tokenizer:
-        """The byte-level tokenizer in a slower form, for any text."""
-        tool = Tokenizer.from_str(self.vocabulary)
-        tool.encode_special_tokens = True
-        return tool
-
-    def encode_bytes(self, text: str) -> list[int]:
-        """Ids of the byte-level tokenizer; special tokens in a text are plain text."""
-        if len(text) > LONG_SPACE and _LONG_SPACE.search(text):
-            return self.patient.encode(text, add_special_tokens=False).ids
-        return self.a.encode_ordinary(text)
-
     def encode_pieces(self, texts: list[str]) -> list[bytes | None]:
         """Ids of the piece tokenizer as bytes of ``IDS``; ``None`` where the text's bytes are not given back.
 
@@ -144,7 +113,7 @@ class Tokenizers:
         """
         texts = [t or "" for t in texts]
         b = [ids if t else b"" for t, ids in zip(texts, self.encode_pieces(texts))]
-        a = [self.encode_bytes(" " + t) if ids else [] for t, ids in zip(texts, b)]
+        a = [self.a.encode(" " + t) if ids else [] for t, ids in zip(texts, b)]
         n_a, n_b = np.array([*map(len, a)]), np.array([len(ids or b"") // IDS.itemsize for ids in b])
         flat = np.fromiter(chain.from_iterable(a), IDS, int(n_a.sum()))
         return flat, np.frombuffer(b"".join(ids or b"" for ids in b), IDS), n_a, n_b

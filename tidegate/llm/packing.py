@@ -16,6 +16,7 @@ wait for texts elsewhere and copies meet only as often as their share demands.
 from __future__ import annotations
 
 import math
+import os
 from bisect import bisect_left, insort
 from collections import Counter
 
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 
 from tidegate.llm.exact import lower_ascii
 from tidegate.llm.tables import documents
+from tidegate.llm.tokens import with_tokens
+from tidegate.session import run_dir
 
 LENGTH = 2048
 GROUP_ROWS = 20_000
@@ -135,12 +138,39 @@ def pack_documents(
     return out.withColumnRenamed("key", key)
 
 
-def with_sizes(docs: DataFrame) -> DataFrame:
-    """Documents with their number of words (``n_words``) and a hash of equal texts (``copies``)."""
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
-    return docs.select("doc_id", "source", words.alias("n_words"), F.xxhash64(lower_ascii(F.col("text"))).alias("copies"))
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed by their number of tokens, copies kept apart."""
+    copies = F.xxhash64(lower_ascii(F.col("text"))).alias("copies")
+    docs = documents(spark, data_dir).select("doc_id", "source", "text", copies)
+    sized = with_tokens(docs, "text", byte_vocabulary()).select("doc_id", "source", "copies", F.size("tokens").alias("size"))
+    # Packing reads the sizes several times.
+    folder = run_dir(spark, "sizes")
+    sized.write.parquet(f"{folder}/documents")
+    return pack_documents(spark.read.parquet(f"{folder}/documents"), "doc_id", "size", "source", "copies")
+
+
+def write_sequences(docs: DataFrame, key: str, vocabulary: str, length: int = LENGTH) -> DataFrame:
+    """The pieces of all texts with their tokens and their places in the training sequences.
+
+    ``docs`` has a unique ``key``, ``doc_id``, ``text`` and ``source``. Returns one row per piece:
+    ``key, doc_id, source, part, first_token, n_tokens, pack, bin, bin_offset, tokens``. The
+    pieces of a sequence (``pack``, ``bin``), laid at their offsets, never overlap and fit in
+    ``length``. Texts without tokens have one empty piece.
+    """
+    spark = docs.sparkSession
+    folder = run_dir(spark, "sequences")
+    copies = F.xxhash64(lower_ascii(F.col("text"))).alias("copies")
+    with_tokens(docs.select(key, "doc_id", "source", "text", copies), "text", vocabulary).write.parquet(f"{folder}/tokens")
+    coded = spark.read.parquet(f"{folder}/tokens")
+    sized = coded.select(key, "source", "copies", F.size("tokens").alias("size"))
+    placed = pack_documents(sized, key, "size", "source", "copies", length)
+    tokens = F.slice("tokens", (F.col("first_token") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    return coded.join(placed, key).select(
+        key, "doc_id", "source", "part", "first_token", "n_tokens", "pack", "bin", "bin_offset", tokens.alias("tokens")
+    )
 
 
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed by their number of words, copies kept apart."""
-    return pack_documents(with_sizes(documents(spark, data_dir)), "doc_id", "n_words", "source", "copies")
+def byte_vocabulary() -> str:
+    """The byte-level vocabulary file of TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as f:
+        return f.read()
