@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tidegate.operators.scan import Running, int_bucket, row_numbers, running
+from tidegate.operators.scan import Running, int_bucket, order_bucket, row_numbers, running
 
 
 def _model(rows, frame, kind):
@@ -136,3 +136,19 @@ def test_window_closes_once_disorder_has_passed(spark):
     averages, aside = watermark.window_averages(spark.createDataFrame(rows, S.READING), path)
     assert sorted(tuple(r) for r in averages.collect()) == [("a", 0, 2, 5.0), ("a", 600_000, 3, 5.5), ("b", 0, 1, 4.0)]
     assert sorted(tuple(r) for r in aside.collect()) == [("a", 599_998, 5.0, 5), ("b", -1, 7.0, 5)]
+
+
+@pytest.mark.parametrize("far", [[], [10**15], [-(10**12), 10**15, 10**15 + 1]])
+def test_far_off_values_do_not_crowd_a_bucket(spark, far):
+    near = spark.range(100_000).select((F.col("id") * 7).alias("o"))
+    df = near.unionAll(spark.createDataFrame([(o,) for o in far], "o long")) if far else near
+    put = df.select("o", order_bucket(df, "o", target_rows=1000).alias("b")).cache()
+    assert put.groupBy("b").count().agg(F.max("count")).first()[0] <= 2000
+    spans = [tuple(r) for r in put.groupBy("b").agg(F.min("o"), F.max("o")).orderBy("b").collect()]
+    assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
+
+
+def test_bucket_of_few_or_equal_values(spark):
+    for rows in ([], [(None,)], [(5,)] * 50, [(None,), (1,), (2,), (3,)]):
+        df = spark.createDataFrame(rows, "o long")
+        assert df.select(order_bucket(df, "o", target_rows=1)).count() == len(rows)

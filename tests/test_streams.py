@@ -294,17 +294,33 @@ def test_no_change_is_lost_when_files_interleave(spark, odd):
             spark, snap, f"{root}/landing", f"{root}/archive", max_files=1, partitions=2
         )
     assert _rows(feed) == _rows(cdc.feed(snap, log).select(*cdc.FEED_COLUMNS))
-    written = exports.read_ordered_lines(spark, archive, f"{root}/archive/landed")
+    written = exports.read_ordered_lines(spark, archive, spark.read.parquet(f"{root}/archive/landed"))
     assert _rows(written) == _rows(exports.describe_archive(snap, log))
 
 
+def test_texts_with_line_breaks_stay_one_line(spark):
+    from tidegate.plans import exports
+
+    root = tempfile.mkdtemp(prefix="breaks-")
+    source = '"source": {"db": "wager_core", "table": "bet_slip"}, "op": "c"'
+    values = [f'{{"after": null,\n {source}}}', f'{{"after": null, {source}}}', f'{{\r\n"a": "\\n\\"", {source}}}', '"quoted\\', "", "{bad\n", None]
+    log = spark.createDataFrame(list(enumerate(values)), S.CHANGE)
+    exported = exports.export_log(log.unionAll(log), f"{root}/export", partitions=2)
+    assert [tuple(r) for r in exported.orderBy("line_no").collect()] == [(i + 1, i, v) for i, v in enumerate(values[:-1])]
+    log.write.parquet(f"{root}/landing/a")
+    archive = streams.stream_archive(spark, spark.createDataFrame([], S.SLIP), f"{root}/landing", f"{root}/job", partitions=2)
+    lines = exports.read_ordered_lines(spark, archive, spark.read.parquet(f"{root}/job/landed"))
+    assert [tuple(r) for r in lines.orderBy("line_no").collect()] == [(i + 1, i, v) for i, v in enumerate(values[:3])]
+
+
 def test_archive_reports_a_missing_line(spark, sf):
     from tidegate.plans import exports
 
     root = tempfile.mkdtemp(prefix="cut-archive-")
     changes(spark, sf).write.parquet(f"{root}/landing/all")
     archive = streams.stream_archive(spark, slips(spark, sf), f"{root}/landing", f"{root}/job", partitions=1)
-    whole = _rows(exports.read_ordered_lines(spark, archive, f"{root}/job/landed"))
+    landed = spark.read.parquet(f"{root}/job/landed")
+    whole = _rows(exports.read_ordered_lines(spark, archive, landed))
     (name,) = [n for n in os.listdir(f"{archive}/0-snapshot") if n.startswith("part-")]
     with open(f"{archive}/0-snapshot/{name}", encoding="utf-8") as fh:
         lines = fh.readlines()
@@ -312,7 +328,7 @@ def test_archive_reports_a_missing_line(spark, sf):
     os.makedirs(f"{cut}/0-snapshot")
     with open(f"{cut}/0-snapshot/part-00000.txt", "w", encoding="utf-8") as fh:
         fh.writelines(lines[1:])
-    assert _rows(exports.read_ordered_lines(spark, cut, f"{root}/job/landed")) != whole
+    assert _rows(exports.read_ordered_lines(spark, cut, landed)) != whole
 
 
 def _sensor_files(spark, folder, rows, schema):

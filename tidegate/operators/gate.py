@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.operators.scan import Running, bucket_width, int_bucket, running
+from tidegate.operators.scan import Running, order_bucket, running
 
 TIME = "_gate_time"
 KIND = "_gate_kind"  # 0 switch, 1 reading: switches win ties
@@ -29,7 +29,7 @@ OPEN_UNTIL = "_gate_open_until"
 
 def time_bucket(df: DataFrame, column: str, target_rows: int = 2_000_000) -> Column:
     """Buckets over an epoch-ms column sized from the data."""
-    return int_bucket(TIME, bucket_width(df, column, target_rows))
+    return order_bucket(df, column, target_rows, on=TIME)
 
 
 def gate_flags(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate import schemas as S
-from tidegate.operators.scan import Running, bucket_width, int_bucket, running
+from tidegate.operators.scan import Running, order_bucket, running
 from tidegate.session import list_folders
 from tidegate.sources import cdc
 from tidegate.streaming.sources import path_exists
@@ -64,7 +64,7 @@ def versions(events: DataFrame, bucket: Column) -> DataFrame:
 
 
 def seq_bucket(log: DataFrame, column: str = "seq") -> Column:
-    return int_bucket("from_seq", bucket_width(log, column))
+    return order_bucket(log, column, on="from_seq")
 
 
 def slip_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:

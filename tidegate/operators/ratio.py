@@ -20,17 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions import ratio as R
-from tidegate.operators.scan import Running, bucket_width, int_bucket, running
+from tidegate.operators.scan import Running, order_bucket, running
 from tidegate.schemas import RATIO, TOTAL
 
 KEYS = ["player_id", "game_code"]
 
 
-def order_bucket(df: DataFrame, column: str = "id", target_rows: int = 2_000_000) -> Column:
-    """Buckets over an integer order column sized from the data."""
-    return int_bucket(column, bucket_width(df, column, target_rows))
-
-
 def running_totals(
     df: DataFrame,
     keys: list[str] = KEYS,

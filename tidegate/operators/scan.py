@@ -39,17 +39,41 @@ class Running:
     value: Column
 
 
-def bucket_width(df: DataFrame, column: str, target_rows: int = 2_000_000) -> int:
-    """Width of integer buckets over ``column`` holding about ``target_rows`` rows.
+#: Parts of equal row counts that an order column is cut into, each then by equal widths.
+SEGMENTS = 32
 
-    Runs one small aggregate over the single column; the result is a planning
-    figure only, so any value gives correct results.
+
+def order_bucket(df: DataFrame, column: str, target_rows: int = 2_000_000, on: str | None = None) -> Column:
+    """Bucket numbers that rise with an integer column and hold about ``target_rows`` rows each.
+
+    The edges follow the column's quantiles in ``df``, so far-off values do not crowd the others
+    into one bucket. Counts and quantiles are planning figures only: any values give correct
+    results. ``on`` names the column to look at where the buckets are used.
     """
-    lo, hi, n = df.agg(F.min(column), F.max(column), F.count(column)).first()
-    if not n:
-        return 1
-    buckets = max(1, math.ceil(n / target_rows))
-    return max(1, math.ceil((hi - lo + 1) / buckets))
+    value = F.col(on or column)
+    buckets = math.ceil(df.agg(F.count(column)).first()[0] / target_rows)
+    if buckets <= 1:
+        return F.lit(0).cast("long")
+    segments = min(SEGMENTS, buckets)
+    # The outermost bucket on either side is a segment of its own: what lies far off is there.
+    shares = sorted({0.0, 1 / buckets, *(i / segments for i in range(1, segments)), 1 - 1 / buckets, 1.0})
+    found = df.agg(F.percentile_approx(column, shares, min(200_000, max(10_000, 10 * buckets)))).first()[0]
+    parts, number = [], 0
+    for low, high, rows in zip(found, found[1:], (b - a for a, b in zip(shares, shares[1:]))):
+        if high > low:
+            count = min(max(1, round(rows * buckets)), high - low)
+            parts.append((low, math.ceil((high - low) / count), number, count))
+            number += count
+
+    def pick(some: list[tuple[int, int, int, int]]) -> Column:
+        if len(some) == 1:
+            low, width, first, count = some[0]
+            step = F.floor((value - F.lit(low)) / F.lit(width)).cast("long")
+            return F.lit(first) + F.greatest(F.lit(0), F.least(step, F.lit(count - 1)))
+        middle = len(some) // 2
+        return F.when(value < F.lit(some[middle][0]), pick(some[:middle])).otherwise(pick(some[middle:]))
+
+    return F.when(value.isNotNull(), pick(parts)).cast("long") if parts else F.lit(0).cast("long")
 
 
 def int_bucket(column: str | Column, width: int) -> Column:

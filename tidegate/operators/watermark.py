@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.operators.scan import Running, bucket_width, int_bucket, running
+from tidegate.operators.scan import Running, order_bucket, running
 
 MARK = "_mark"
 
@@ -30,7 +30,7 @@ def with_mark(
     """Add ``_mark``: latest event time seen strictly before arrival, less the
     allowance (null for the first arrivals)."""
     if bucket is None:
-        bucket = int_bucket(arrival, bucket_width(readings, arrival))
+        bucket = order_bucket(readings, arrival)
     out = running(
         readings, [], [arrival], bucket, [Running("_latest", "max", F.col(time))],
         frame="range_before",

@@ -7,15 +7,16 @@ name order and their lines in order gives the whole log in order. No single
 writer is needed. Range partitioning on ``seq`` also clusters equal positions,
 so dropping repeated deliveries costs no second shuffle.
 
-Each value becomes one line; change texts are JSON and carry no raw line breaks.
+Each value becomes one line. A text that has line breaks itself, or starts with a quotation
+mark, is written as a JSON string, so every line reads back as exactly one text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegate.operators.scan import bucket_width, int_bucket, row_numbers
+from tidegate.operators.scan import order_bucket, row_numbers
 from tidegate.session import run_dir
 from tidegate.sources import cdc
 from tidegate.sources.tables import changes, slips
@@ -33,6 +34,19 @@ def file_count(df: DataFrame, lines_per_file: int = LINES_PER_FILE) -> int:
     return max(floor, -(-rows // lines_per_file))
 
 
+def as_line(text: Column) -> Column:
+    """A text as one line."""
+    whole = F.to_json(F.struct(text.alias("t")))
+    quoted = F.substr(whole, F.lit(len('{"t":') + 1), F.length(whole) - len('{"t":}'))
+    return F.when(text.rlike(r'[\n\r]|\A"'), quoted).otherwise(text)
+
+
+def text_of(line: Column) -> Column:
+    """The text that ``as_line`` wrote."""
+    read = F.from_json(F.concat(F.lit('{"t":'), line, F.lit("}")), "t string")["t"]
+    return F.when(line.startswith('"'), read).otherwise(line)
+
+
 def write_ordered_lines(
     df: DataFrame, order: list[str], value: str, path: str, partitions: int | None = None
 ) -> None:
@@ -43,21 +57,24 @@ def write_ordered_lines(
     (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .select(value)
+        .select(as_line(F.col(value)).alias(value))
         .write.mode("overwrite")
         .text(path)
     )
 
 
-def read_ordered_lines(spark: SparkSession, archive: str, landed: str) -> DataFrame:
-    """``line_no``, ``seq`` and ``value`` of an archive's files, in name and line order.
+SNAPSHOT = "/0-snapshot/"
+
+
+def read_ordered_lines(spark: SparkSession, archive: str, log: DataFrame) -> DataFrame:
+    """``line_no``, ``seq`` and ``value`` of written files, in name and line order.
 
-    Text lines carry no position, so the log's come from the ``landed`` changes by rank;
-    a line missing from the files shifts the rest and shows.
+    Text lines carry no position, so theirs are those of ``log`` (``seq``) by rank, after the
+    lines of a snapshot; a line missing from the files shifts the rest and shows.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(archive)
     lines = text.select(
-        "value",
+        text_of(F.col("value")).alias("value"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"),
@@ -68,32 +85,23 @@ def read_ordered_lines(spark: SparkSession, archive: str, landed: str) -> DataFr
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("file", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("start"))
     numbered = lines.withColumn("n", F.row_number().over(within)).join(starts, "file").select(
-        (F.col("start") + F.col("n")).alias("line_no"), "value", F.col("file").contains("/1-log/").alias("log")
+        (F.col("start") + F.col("n")).alias("line_no"), "value", (~F.col("file").contains(SNAPSHOT)).alias("log")
     )
     shift = numbered.where(~F.col("log")).count()
-    log = spark.read.schema("seq long").parquet(landed)
-    ranked = row_numbers(log, ["seq"], int_bucket("seq", bucket_width(log, "seq")), "rank")
+    ranked = row_numbers(log, ["seq"], order_bucket(log, "seq"), "rank")
     seqs = ranked.select((F.col("rank") + shift).alias("line_no"), "seq")
     return numbered.join(seqs, "line_no", "left").select("line_no", "seq", "value")
 
 
-def distinct_log(changes_df: DataFrame) -> DataFrame:
-    """Non-null change texts, one per log position."""
-    return changes_df.where(F.col("value").isNotNull()).dropDuplicates(["seq"])
-
-
 def export_log(changes_df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Write the whole change log, every table, in ``seq`` order; return
-    ``line_no``, ``seq`` and ``value`` of the written lines."""
+    """Write the whole change log, every table, in ``seq`` order; return ``line_no``, ``seq``
+    and ``value`` of the written lines, read back."""
     n = partitions or file_count(changes_df.select("seq"))
     log = changes_df.where(F.col("value").isNotNull())
     # One range shuffle both removes repeats and orders the files.
-    ranged = log.repartitionByRange(n, "seq").dropDuplicates(["seq"])
-    ranged.sortWithinPartitions("seq").select("value").write.mode("errorifexists").text(path)
-    bucket = int_bucket("seq", bucket_width(changes_df, "seq"))
-    return row_numbers(distinct_log(changes_df), ["seq"], bucket, "line_no").select(
-        "line_no", "seq", "value"
-    )
+    ranged = log.repartitionByRange(n, "seq").dropDuplicates(["seq"]).sortWithinPartitions("seq")
+    ranged.select(as_line(F.col("value")).alias("value")).write.mode("errorifexists").text(path)
+    return read_ordered_lines(changes_df.sparkSession, path, log.select("seq").distinct())
 
 
 def archive_lines(slips_df: DataFrame, changes_df: DataFrame) -> DataFrame:

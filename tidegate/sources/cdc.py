@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidegate import schemas as S
-from tidegate.operators.scan import bucket_width, int_bucket, row_numbers
+from tidegate.operators.scan import order_bucket, row_numbers
 
 # The table this library captures, as 'db.table'.
 CAPTURED = ["wager_core.bet_slip"]
@@ -300,14 +300,9 @@ def feed_rows(slips: DataFrame, changes: DataFrame, tables: Sequence[str] = CAPT
 def feed_bucket(slips: DataFrame, changes: DataFrame, target_rows: int = 2_000_000) -> Column:
     """Order buckets for the feed: id ranges of the snapshot, then seq ranges of
     the log. Sized from one small aggregate over each key column."""
-    w_id = bucket_width(slips, "id", target_rows)
-    w_seq = bucket_width(changes, "seq", target_rows)
-    return F.struct(
-        F.col(PHASE),
-        F.when(F.col(PHASE) == 0, int_bucket(POSITION, w_id)).otherwise(
-            int_bucket(POSITION, w_seq)
-        ),
-    )
+    snapshot = order_bucket(slips, "id", target_rows, on=POSITION)
+    log = order_bucket(changes, "seq", target_rows, on=POSITION)
+    return F.struct(PHASE, F.when(F.col(PHASE) == 0, snapshot).otherwise(log).alias("range"))
 
 
 def feed(slips: DataFrame, changes: DataFrame, tables: Sequence[str] = CAPTURED) -> DataFrame:
