@@ -81,6 +81,13 @@ def test_chunks_that_share_a_hash_are_found(spark):
     assert [r.h for r in exact.ambiguous_hashes(chunks).collect()] == [1]
 
 
+def test_no_chunk_is_longer_than_the_limit(spark):
+    texts = ["x" * 100_000, "x" * 1000 + ".", "Sentence. " * 5000, "é\n" + "y" * 9000 + "\n", "", "ab."]
+    cut = F.regexp_extract_all("text", F.lit(exact.CHUNK), F.lit(0))
+    for text, chunks in table(spark, list(enumerate(texts))).select("text", cut).collect():
+        assert "".join(chunks) == text and all(len(c) <= exact.MAX_CHUNK for c in chunks)
+
+
 def test_near_groups_match_brute_force(spark, monkeypatch):
     rows = texts()
     sets = {}

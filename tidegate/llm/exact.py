@@ -1,7 +1,7 @@
 """Exact duplicate texts, found by comparing lists of chunk identifiers.
 
 A text is cut where its own content says so (after the first line or sentence end
-beyond ``MIN_CHUNK`` characters), so equal texts are cut alike. Each distinct chunk is
+beyond ``MIN_CHUNK`` characters, or else after ``MAX_CHUNK``), so equal texts are cut alike. Each distinct chunk is
 compared once, under its hash, with every other chunk of that hash: a hash that only
 one content has is the chunk's verified identifier, any other chunk is identified by
 its SHA-256. Texts are equal when their ordered lists of identifiers are. After the
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidegate.llm.tables import documents
 
 MIN_CHUNK, MAX_CHUNK = 1024, 8192
-CHUNK = rf"(?s).{{{MIN_CHUNK},{MAX_CHUNK}}}?(?<=[.\n])|.+"
+CHUNK = rf"(?s).{{{MIN_CHUNK},{MAX_CHUNK}}}?(?<=[.\n])|.{{1,{MAX_CHUNK}}}"
 
 
 def lower_ascii(text: Column) -> Column:
