@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -35,10 +36,11 @@ class ByteTokenizer:
         }
         self.vocabulary = vocabulary
         self.fast = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        #: The bytes of each token, by id.
-        self.spelled = [b""] * (1 + max(ranks.values()))
-        for token, i in ranks.items():
-            self.spelled[i] = token
+
+    @cached_property
+    def spelled(self) -> list[bytes]:
+        """The bytes of each token, by id."""
+        return [self.fast.decode_single_token_bytes(i) for i in range(self.fast.n_vocab)]
 
     @cached_property
     def patient(self) -> Tokenizer:
@@ -69,8 +71,11 @@ def with_tokens(df: DataFrame, text: str, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = _tokenizer(vocabulary)
         for part in slices(batches, text):
-            ids = [tool.encode(t) if t else [] for t in part.column(part.schema.get_field_index(text)).to_pylist()]
-            yield pa.record_batch([*[part.column(c) for c in others], pa.array(ids, pa.list_(pa.int32()))], names=[*others, "tokens"])
+            texts = part.column(part.schema.get_field_index(text)).to_pylist()
+            ids = [np.array(tool.encode(t) if t else [], np.int32) for t in texts]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+            yield pa.record_batch([*[part.column(c) for c in others], tokens], names=[*others, "tokens"])
 
     kinds = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in others)
     return df.mapInArrow(run, f"{kinds + ', ' if kinds else ''}tokens array<int>")
