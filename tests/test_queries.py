@@ -31,6 +31,9 @@ QUERIES = [
     (changes, "change_log_audit"),
     (changes, "net_rtp_by_key"),
     (changes, "cdc_field_drift"),
+    (changes, "block_review"),
+    (changes, "wins_beyond_chance"),
+    (changes, "exposure_peaks"),
     (changes, "rtp_final_state"),
     (changes, "slip_change_latency"),
     (exports, "ordered_export"),
@@ -45,6 +48,7 @@ QUERIES = [
     (sensors, "sensor_window_averages"),
     (sensors, "sensor_gate"),
     (sensors, "gate_coverage"),
+    (sensors, "gate_session_report"),
 ]
 
 

@@ -165,6 +165,41 @@ def open_intervals(
     )
 
 
+#: What a probe sends instead of a temperature when it fails.
+FAULT = -127.0
+
+
+def session_report(readings: DataFrame, switches: DataFrame) -> DataFrame:
+    """Per open spell of each sensor, what was measured and the longest time without a reading.
+
+    A reading sent again (same id, timestamp and temperature) counts once. Temperatures that are
+    null, not a number or the probe's fault code do not enter the figures. The longest silence
+    reaches from the opening over all readings to the closing of the gate.
+    """
+    spells = open_intervals(switches).select("id", "open_from", "open_until")
+    once = readings.select("id", "timestamp", "temperature").distinct()
+    starts = spells.select(
+        "id", F.col("open_from").alias(TIME), F.lit(0).alias(KIND), F.struct("open_from", "open_until").alias("spell")
+    )
+    both = once.withColumn(TIME, F.col("timestamp")).withColumn(KIND, F.lit(1)).unionByName(starts, allowMissingColumns=True)
+    # The latest spell that began, and the reading or opening just before.
+    placed = running(
+        both, ["id"], [TIME, KIND], time_bucket(readings, "timestamp"),
+        [Running("_spell", "last", F.col("spell")), Running("_before", "max", F.col(TIME))], "rows_before",
+    ).where((F.col(KIND) == 1) & (F.col(TIME) < F.col("_spell.open_until")))
+    degrees = F.when(~F.isnan("temperature") & (F.col("temperature") != FAULT), F.col("temperature"))
+    told = placed.groupBy("id", F.col("_spell.open_from").alias("open_from")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min(degrees).alias("min_temperature"),
+        F.max(degrees).alias("max_temperature"), F.avg(degrees).alias("avg_temperature"),
+        F.max(F.col(TIME) - F.col("_before")).alias("gap"), F.max(TIME).alias("last"),
+    )
+    to_end = F.col("open_until") - F.coalesce("last", "open_from")
+    return spells.join(told, ["id", "open_from"], "left").select(
+        "id", "open_from", "open_until", F.coalesce("readings", F.lit(0)).alias("readings"),
+        "min_temperature", "max_temperature", "avg_temperature", F.greatest("gap", to_end).alias("longest_silence_ms"),
+    )
+
+
 def still_open(intervals: DataFrame, end: int, key: str = "id") -> DataFrame:
     """Gates open after time ``end``: the spell that outlasts it, per key.
 

@@ -136,6 +136,45 @@ def as_of(history: DataFrame, seq: int) -> DataFrame:
     return history.where(held).select(*S.SLIP_COLUMNS)
 
 
+def exposure_peaks(told: DataFrame) -> DataFrame:
+    """Per game, the most that open slips could have paid at any log position, and when.
+
+    ``told`` are ``versions``, deletes too. A version counts with its ``payoff_amount`` while it
+    holds, if it has no ``return_amount``. What ends and begins at one position is summed first,
+    so a change acts at once.
+    """
+    start = F.lit(-(1 << 62)).cast("long")
+    held = told.where("op <> 'd'")
+    is_open = F.col("return_amount").isNull()
+    amount = F.when(is_open, F.coalesce("payoff_amount", F.lit(0))).otherwise(0).cast(S.TOTAL)
+    begins = held.select("game_code", F.coalesce("from_seq", start).alias("at"), amount.alias("amount"), is_open.cast("long").alias("slips"))
+    ends = held.where(F.col("until_seq").isNotNull() & is_open).select(
+        "game_code", F.col("until_seq").alias("at"), (-amount).cast(S.TOTAL).alias("amount"), F.lit(-1).cast("long").alias("slips")
+    )
+    # Every game is also looked at before the first change.
+    games = held.select("game_code").distinct().select(
+        "game_code", start.alias("at"), F.lit(0).cast(S.TOTAL).alias("amount"), F.lit(0).cast("long").alias("slips")
+    )
+    steps = begins.unionByName(ends).unionByName(games).groupBy("game_code", "at").agg(
+        F.sum("amount").cast(S.TOTAL).alias("amount"), F.sum("slips").alias("slips")
+    )
+    totals = running(
+        steps, ["game_code"], ["at"], order_bucket(told, "from_seq", on="at"),
+        [Running("exposure", "sum", F.col("amount")), Running("open_slips", "sum", F.col("slips"))],
+    )
+    peaks = totals.groupBy("game_code").agg(
+        F.max_by(F.struct("at", "exposure", "open_slips"), F.struct("exposure", -F.col("at"))).alias("peak"),
+        F.sum("amount").cast(S.TOTAL).alias("last_exposure"),
+    )
+    times = told.where("from_seq is not null").select(F.col("from_seq").alias("peak_seq"), F.col("ts_ms").alias("peak_ts_ms"))
+    return peaks.select(
+        "game_code", F.col("peak.exposure").cast(S.TOTAL).alias("peak_exposure"),
+        F.when(F.col("peak.at") != start, F.col("peak.at")).alias("peak_seq"), "peak.open_slips", "last_exposure",
+    ).join(times, "peak_seq", "left").select(
+        "game_code", "peak_exposure", "peak_seq", "peak_ts_ms", "open_slips", "last_exposure"
+    )
+
+
 # --- Changes that do not fit -----------------------------------------------------
 
 

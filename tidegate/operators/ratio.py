@@ -185,3 +185,20 @@ def key_totals(df: DataFrame, keys: list[str] = KEYS, count_name: str = "valid_r
     )
     rtp = R.ratio(F.col("total_return"), F.col("total_wager"))
     return totals.withColumn("rtp", rtp).withColumn("blocked", R.blocked(F.col("rtp")))
+
+
+def beyond_chance(slips: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """How far a key's winnings exceed what chance allows at the odds taken.
+
+    If a stake s at odds o pays s * o with probability 1 / o, winnings vary by s * s * (o - 1)
+    around zero. ``score`` is the net win in standard deviations. Slips without stake, return or
+    odds above 1 say nothing and do not count.
+    """
+    stake, odds = F.col("init_wager_amount"), F.col("odds")
+    counted = slips.where(F.col("return_amount").isNotNull() & (stake > 0) & (odds > 1))
+    spread = stake.cast("double") * stake.cast("double") * (odds - 1).cast("double")
+    return counted.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("slips"),
+        F.sum(F.col("return_amount").cast(TOTAL) - stake).cast(TOTAL).alias("net_win"),
+        F.sqrt(F.sum(spread)).alias("deviation"),
+    ).withColumn("score", F.col("net_win").cast("double") / F.col("deviation"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate import schemas as S
+from tidegate.functions import ratio as R
 from tidegate.operators import ratio as ops
 from tidegate.operators import history, replica
 from tidegate.operators.scan import row_numbers
@@ -158,6 +159,43 @@ def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.audit_changes(slips(spark, data_dir), changes(spark, data_dir))
 
 
+def _written_log(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The decoded log, stored once for jobs that read it several times."""
+    path = f"{run_dir(spark, job)}/log"
+    cdc.log_rows(changes(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def block_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that the monitor blocks but the table as it stands does not, or the other way round.
+
+    The monitor counts corrected slips again and keeps deleted ones."""
+    table, log = slips(spark, data_dir), _written_log(spark, data_dir, "block_review")
+    columns = [*ops.KEYS, "init_wager_amount", "return_amount"]
+    monitor = ops.key_totals(table.select(columns).unionAll(log.select(columns)))
+    net = ops.key_totals(replica.apply_changes(table, log))
+    none = F.lit(None).cast(S.RATIO)
+    both = monitor.select(*ops.KEYS, F.col("rtp").alias("monitor_rtp"), none.alias("net_rtp")).unionAll(
+        net.select(*ops.KEYS, none, "rtp")
+    ).groupBy(*ops.KEYS).agg(F.max("monitor_rtp").alias("monitor_rtp"), F.max("net_rtp").alias("net_rtp"))
+    blocks, should = (F.coalesce(R.blocked(F.col(c)), F.lit(False)) for c in ("monitor_rtp", "net_rtp"))
+    return both.where(blocks != should).withColumn("wrongly_blocked", blocks)
+
+
+def wins_beyond_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net win per key over the current table, against what chance allows at the odds taken."""
+    return ops.beyond_chance(replica.merge(slips(spark, data_dir), changes(spark, data_dir)))
+
+
+def exposure_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game, the most the house stood to pay on open slips at any moment, and when."""
+    path = f"{run_dir(spark, 'exposure_peaks')}/versions"
+    log = cdc.log_rows(changes(spark, data_dir))
+    events = history.first_events(slips(spark, data_dir)).unionByName(history.change_events(log))
+    history.versions(events, history.seq_bucket(changes(spark, data_dir))).write.parquet(path)
+    return history.exposure_peaks(spark.read.parquet(path))
+
+
 MONITOR_COLUMNS = [
     "feed_order", "seq", "op", "id", "player_id", "game_code",
     "total_wager", "total_return", "rtp", "blocked", "message",
@@ -437,3 +475,43 @@ FROM ({PARSED_SQL})
 WHERE readable AND captured AND NOT bad_amount
 """
 )
+
+BLOCK_REVIEW_SQL = f"""
+WITH m AS ({RTP_FINAL_STATE_SQL}), n AS ({NET_RTP_BY_KEY_SQL})
+SELECT coalesce(m.player_id, n.player_id) AS player_id, coalesce(m.game_code, n.game_code) AS game_code,
+       m.rtp AS monitor_rtp, n.rtp AS net_rtp, coalesce(m.blocked, false) AS wrongly_blocked
+FROM m FULL JOIN n ON m.player_id IS NOT DISTINCT FROM n.player_id AND m.game_code IS NOT DISTINCT FROM n.game_code
+WHERE coalesce(m.blocked, false) <> coalesce(n.blocked, false)
+"""
+
+WINS_BEYOND_CHANCE_SQL = f"""
+WITH t AS (
+  SELECT player_id, game_code, COUNT(*) AS slips,
+         CAST(SUM(return_amount - init_wager_amount) AS DECIMAL(38,2)) AS net_win,
+         sqrt(SUM(CAST(init_wager_amount AS DOUBLE) * CAST(init_wager_amount AS DOUBLE) * CAST(odds - 1 AS DOUBLE))) AS deviation
+  FROM ({_REPLICA_SQL})
+  WHERE return_amount IS NOT NULL AND init_wager_amount > 0 AND odds > 1
+  GROUP BY player_id, game_code)
+SELECT *, CAST(net_win AS DOUBLE) / deviation AS score FROM t
+"""
+
+# Exposure after the start (-1) and after every change that touches the game.
+EXPOSURE_PEAKS_SQL = f"""
+WITH v AS ({SLIP_HISTORY_SQL}),
+o AS (SELECT game_code, coalesce(from_seq, -1) AS since, until_seq, coalesce(payoff_amount, 0) AS amount
+      FROM v WHERE return_amount IS NULL),
+p AS (SELECT DISTINCT game_code, -1 AS pos FROM v UNION SELECT game_code, since FROM o
+      UNION SELECT game_code, until_seq FROM o WHERE until_seq IS NOT NULL),
+d AS (SELECT game_code, since AS pos, amount, 1 AS n FROM o
+      UNION ALL SELECT game_code, until_seq, -amount, -1 FROM o WHERE until_seq IS NOT NULL),
+s AS (SELECT p.game_code, p.pos, coalesce(SUM(amount), 0) AS amount, coalesce(SUM(n), 0) AS n
+      FROM p LEFT JOIN d ON d.pos = p.pos AND d.game_code IS NOT DISTINCT FROM p.game_code GROUP BY ALL),
+e AS (SELECT game_code, pos, SUM(amount) OVER w AS exposure, SUM(n) OVER w AS open_slips
+      FROM s WINDOW w AS (PARTITION BY game_code ORDER BY pos)),
+r AS (SELECT *, row_number() OVER (PARTITION BY game_code ORDER BY exposure DESC, pos) AS top,
+             first_value(exposure) OVER (PARTITION BY game_code ORDER BY pos DESC) AS last_exposure FROM e)
+SELECT game_code, CAST(exposure AS DECIMAL(38,2)) AS peak_exposure, nullif(pos, -1) AS peak_seq,
+       (SELECT any_value(CAST(json_extract(env, '$.ts_ms') AS BIGINT)) FROM ({PARSED_SQL}) c WHERE c.seq = r.pos) AS peak_ts_ms,
+       CAST(open_slips AS BIGINT) AS open_slips, CAST(last_exposure AS DECIMAL(38,2)) AS last_exposure
+FROM r WHERE top = 1
+"""

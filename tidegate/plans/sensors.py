@@ -119,6 +119,11 @@ def gate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gate_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per spell that a gate stayed open: readings, temperatures and the longest silence."""
+    return gate.session_report(readings(spark, data_dir), switches(spark, data_dir))
+
+
 # --- Result SQL (DuckDB) -------------------------------------------------
 
 
@@ -222,3 +227,21 @@ FROM m
 WHERE mark IS NULL OR window_start + 600000 > mark
 GROUP BY id, window_start
 """
+
+GATE_SESSION_REPORT_SQL = f"""
+WITH s AS ({GATE_OPEN_INTERVALS_SQL}),
+r AS (SELECT DISTINCT id, timestamp, temperature FROM sensor_readings),
+t AS (
+  SELECT s.id, open_from, open_until, r.timestamp,
+         CASE WHEN NOT isnan(temperature) AND temperature <> -127.0 THEN temperature END AS degrees
+  FROM s JOIN r ON r.id = s.id AND r.timestamp >= open_from AND r.timestamp < open_until),
+g AS (
+  SELECT *, timestamp - LAG(timestamp, 1, open_from) OVER (PARTITION BY id, open_from ORDER BY timestamp) AS gap FROM t),
+a AS (
+  SELECT id, open_from, COUNT(*) AS readings, MIN(degrees) AS low, MAX(degrees) AS high, AVG(degrees) AS mean,
+         greatest(MAX(gap), MAX(open_until) - MAX(timestamp)) AS silence
+  FROM g GROUP BY id, open_from)
+SELECT s.id, s.open_from, s.open_until, coalesce(readings, 0) AS readings, low, high, mean,
+       coalesce(silence, s.open_until - s.open_from) AS longest_silence_ms
+FROM s LEFT JOIN a ON a.id = s.id AND a.open_from = s.open_from
+"""
