@@ -18,7 +18,8 @@ from tidegate.plans import streams
 from tidegate.sources.tables import changes, readings, slips, switches
 from tidegate.streaming import gate as gate_streams
 from tidegate.streaming import ledger
-from tidegate.streaming.sinks import append_to_folder, batch_writer
+from tidegate.streaming.monitor import Monitor
+from tidegate.streaming.sinks import append_to_folder
 from tidegate.streaming.sources import parquet_stream
 
 
@@ -99,14 +100,18 @@ def test_gate_expiry_leaves_state_only_for_open_gates(spark, sf):
     assert got == _rows(sensors.gate_expiry(spark, sf))
 
 
-def test_retried_batch_writes_nothing_twice(spark):
-    root = tempfile.mkdtemp(prefix="retry-")
-    write = batch_writer({"a": lambda b: b, "b": lambda b: b.select("id")}, root)
-    batch = spark.range(5)
-    write(batch, 7)
-    write(batch, 7)
-    assert spark.read.parquet(f"{root}/a").count() == 5
-    assert spark.read.parquet(f"{root}/b").count() == 5
+def test_retried_batch_writes_nothing_twice(spark, odd):
+    table = slips(spark, odd)
+    late = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
+    monitor = Monitor(spark, tempfile.mkdtemp(prefix="retry-"), "id", ["id", "player_id", "game_code"])
+    for batch, rows in enumerate((table.where(~late), table.where(late))):
+        monitor.take(rows, batch)
+        monitor.take(rows, batch)
+    from tidegate.operators import ratio
+
+    out = monitor.rows()
+    assert _rows(out) == _rows(ratio.rtp_alerts(table).select(*out.columns))
+    assert spark.read.parquet(f"{monitor.root}/landed").count() == table.count()
 
 
 def test_replica_merge_continues_and_reruns_unchanged(spark, odd):
