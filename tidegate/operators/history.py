@@ -147,7 +147,9 @@ def exposure_peaks(told: DataFrame) -> DataFrame:
     held = told.where("op <> 'd'")
     is_open = F.col("return_amount").isNull()
     amount = F.when(is_open, F.coalesce("payoff_amount", F.lit(0))).otherwise(0).cast(S.TOTAL)
-    begins = held.select("game_code", F.coalesce("from_seq", start).alias("at"), amount.alias("amount"), is_open.cast("long").alias("slips"))
+    begins = held.select(
+        "game_code", F.coalesce("from_seq", start).alias("at"), amount.alias("amount"), is_open.cast("long").alias("slips")
+    )
     ends = held.where(F.col("until_seq").isNotNull() & is_open).select(
         "game_code", F.col("until_seq").alias("at"), (-amount).cast(S.TOTAL).alias("amount"), F.lit(-1).cast("long").alias("slips")
     )

@@ -13,8 +13,8 @@ is cleared, so a later switch opens the gate anew. The clock is the slower of th
 streams, less the ``DISORDER`` allowed within each; readings only move it.
 
 Wall clock (``timed_gate_wall_clock``). Switches open gates from the moment they
-reach the job on the machine's clock, as the original gate does; the result
-depends on timing and is not reproducible.
+reach the job on the machine's clock; the result depends on timing and is not
+reproducible.
 """
 
 from __future__ import annotations
