@@ -350,7 +350,7 @@ FROM f GROUP BY field, problem
 """
 
 # Decodable log rows of the captured table, one per seq.
-_LOG_SQL = _one_per_seq(
+LOG_SQL = _one_per_seq(
     f"""
 SELECT seq, json_extract_string(env, '$.op') AS op, {_slip_select('true')},
        CAST(json_extract(env, '$.ts_ms') AS BIGINT) AS ts_ms, env,
@@ -364,7 +364,7 @@ FEED_SQL = f"""
 SELECT CAST(NULL AS BIGINT) AS seq, 'r' AS op, {", ".join(S.SLIP_COLUMNS)}, 0 AS phase, id AS pos
 FROM bet_slip
 UNION ALL
-SELECT seq, op, {", ".join(S.SLIP_COLUMNS)}, 1 AS phase, seq AS pos FROM ({_LOG_SQL})
+SELECT seq, op, {", ".join(S.SLIP_COLUMNS)}, 1 AS phase, seq AS pos FROM ({LOG_SQL})
 """
 
 CDC_FEED_SQL = f"""
@@ -378,11 +378,11 @@ WITH ev AS (
   SELECT id, 0 AS phase, CAST(NULL AS BIGINT) AS seq, false AS gone, {", ".join(S.SLIP_COLUMNS[1:])}
   FROM bet_slip
   UNION ALL
-  SELECT id, 1, seq, false, {", ".join(S.SLIP_COLUMNS[1:])} FROM ({_LOG_SQL})
+  SELECT id, 1, seq, false, {", ".join(S.SLIP_COLUMNS[1:])} FROM ({LOG_SQL})
   WHERE op IN ('c', 'u') AND id IS NOT NULL
   UNION ALL
   SELECT before_id, 1, seq, true, {", ".join("NULL" for _ in S.SLIP_COLUMNS[1:])}
-  FROM ({_LOG_SQL}) WHERE op = 'd' AND before_id IS NOT NULL),
+  FROM ({LOG_SQL}) WHERE op = 'd' AND before_id IS NOT NULL),
 l AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY phase DESC, seq DESC) AS rn FROM ev)
 SELECT {", ".join(S.SLIP_COLUMNS)} FROM l WHERE rn = 1 AND NOT gone
 """
@@ -398,7 +398,7 @@ SELECT id, 'r' AS op, 0 AS phase, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS BIGI
 FROM bet_slip
 UNION ALL
 SELECT CASE WHEN op = 'd' THEN before_id ELSE id END, op, 1, seq, ts_ms, env, {_IMAGE}
-FROM ({_LOG_SQL})
+FROM ({LOG_SQL})
 WHERE op IN ('c', 'u', 'd') AND CASE WHEN op = 'd' THEN before_id ELSE id END IS NOT NULL
 """
 
