@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import DIGITS, assert_same
-from tidegate.plans import changes, exports, sensors, wagers
+from tidegate.plans import changes, exports, players, sensors, streams, wagers
 
 QUERIES = [
     (wagers, "rtp_alerts"),
@@ -36,6 +36,9 @@ QUERIES = [
     (changes, "exposure_peaks"),
     (changes, "rtp_final_state"),
     (changes, "slip_change_latency"),
+    (players, "winning_bursts"),
+    (players, "block_follow_up"),
+    (streams, "net_rtp_monitor"),
     (exports, "ordered_export"),
     (sensors, "timed_gate"),
     (sensors, "timed_gate_arrival_clock"),
