@@ -177,10 +177,11 @@ class NetMonitor:
         ).write.mode("overwrite").parquet(f"{self.root}/out/alarms/batch={batch_id}")
 
     def rows(self) -> DataFrame:
-        """The rows of all batches so far, without those that a later batch rated again."""
+        """The rows of all finished batches, without those that a later batch rated again."""
         # One row per batch; a batch's rows hold below the positions that later ones start from.
         later = Window.orderBy("batch").rowsBetween(1, Window.unboundedFollowing)
-        ends = self.spans.all().select("batch", F.min("low").over(later).alias("end"))
+        ends = self.spans.all().select("batch", "low", F.min("low").over(later).alias("end"))
         rows = self.spark.read.parquet(f"{self.root}/out/rows")
-        held = F.col("end").isNull() | (F.col("seq") < F.col("end"))
-        return rows.join(ends, "batch", "left").where(held).drop("batch", "end", AGAIN)
+        finished = F.col("low").isNotNull() & (F.col("end").isNull() | (F.col("seq") < F.col("end")))
+        held = (F.col("batch") == START) | finished
+        return rows.join(ends, "batch", "left").where(held).drop("batch", "low", "end", AGAIN)
