@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidegate.llm import abuse, bpe, exact, lines, near, packing, quality, repeats, scoring, urls, winnow
+from tidegate.llm.components import components
 from tidegate.llm.arrays import flat_text
 from tidegate.llm.suffixes import suffix_array
 
@@ -289,3 +290,19 @@ def test_every_word_has_its_own_frequency(spark, monkeypatch):
     assert max(once) - min(once) < 0.5
     assert abs(np.mean(once) + np.log(200_000)) < 0.5
     assert scoring.Classes.shape(200_000)[1] > 4 * scoring.Classes.shape(2_000)[1]
+
+
+def test_texts_that_are_not_compared_are_left_out_before_the_join(spark):
+    rows = spark.range(2000).selectExpr("id as key", "cast(id as string) as text")
+    nodes = spark.createDataFrame([(5,), (1999,), (700,)], "node long")
+    left = {r.key: r.text for r in near._likely(rows, nodes, 2000).collect()}
+    assert {5: "5", 700: "700", 1999: "1999"}.items() <= left.items()
+    assert len(left) < 50
+
+
+def test_components_of_chains_and_stars(spark):
+    chain = [(i, i + 1) for i in range(100, 160)]
+    star = [(7, i) for i in range(1000, 1100)] + [(1050, 3)]
+    found = components(spark.createDataFrame(chain + star + [(9, 9)], "a long, b long")).collect()
+    want = {i: 100 for i in range(100, 161)} | {i: 3 for i in (3, 7, *range(1000, 1100))}
+    assert len(found) == len(want) and {r.node: r.component for r in found} == want

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.llm.arrays import ODD, flat_text, mix, pack, slices, unpack
@@ -42,6 +42,8 @@ FAMILY = 4000
 CODES_AT_ONCE = 1 << 20
 #: Members above which a family is cut by rare shingles, and the counters that tell them.
 CLOSE, COUNTER_BITS = 250, 20
+#: Bits that tell which texts are compared: in pages of so many, and at most (16 MB).
+PAGE_BITS, MOST_BITS = 1 << 15, 1 << 27
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -270,12 +272,44 @@ def _met(sketches: DataFrame) -> DataFrame:
     return sketches.where("kind = 'link'").select("a", "b").unionAll(far)
 
 
-def _cut_families(rows: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+def _likely(rows: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
+    """``rows`` without most of those whose key is not in ``nodes``, so that few texts are shuffled.
+
+    One bit for each hash of a key tells; about eight for each of ``count`` rows, up to ``MOST_BITS``.
+    """
+    bits = min(MOST_BITS, -(-8 * max(1, count) // PAGE_BITS) * PAGE_BITS)
+
+    def place(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(bits))
+
+    at = nodes.select(place("node").alias("at"))
+    pages = at.groupBy(F.floor(F.col("at") / PAGE_BITS).alias("page")).agg(
+        F.bitmap_construct_agg(F.col("at") % PAGE_BITS).alias("bits")
+    )
+    told = np.zeros((bits // PAGE_BITS, PAGE_BITS // 8), np.uint8)
+    for page, own in pages.collect():
+        told[page] = np.frombuffer(own, np.uint8)
+    packed = pack(told)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = unpack(packed)
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            hit = marks[at >> 3] >> (at & 7).astype(np.uint8) & 1
+            yield batch.select(["key", "text"]).filter(pa.array(hit.astype(bool)))
+
+    return rows.select("key", "text", place("key").alias("at")).mapInArrow(known, "key long, text string")
+
+
+def _cut_families(rows: DataFrame, members: DataFrame, folder: str, count: int) -> DataFrame:
     """``members`` (``node, component``) with large families cut where no rare shingle is shared."""
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     members = members.join(sizes, "component")
     large = members.where(F.col("size") > CLOSE)
-    texts = rows.join(large.select("node"), F.col("key") == F.col("node"), "left_semi").select("key", "text")
+    if large.isEmpty():
+        return members.select("node", "component")
+    near = _likely(rows, large, count)
+    texts = near.join(large.select("node"), F.col("key") == F.col("node"), "left_semi").select("key", "text")
     texts.mapInArrow(_how_common, "shard int, part long, data binary").write.parquet(f"{folder}/common")
     counted = rows.sparkSession.read.parquet(f"{folder}/common")
     tasks = counted.count()
@@ -304,7 +338,8 @@ def near_groups(df: DataFrame, key: str, text: str) -> DataFrame:
     spark = df.sparkSession
     folder = run_dir(spark, "near")
     rows = df.select(df[key].cast("long").alias("key"), df[text].alias("text"))
-    shards = max(1, rows.count() * LEFT[0] * RIGHT[0] // CODES_AT_ONCE)
+    count = rows.count()
+    shards = max(1, count * LEFT[0] * RIGHT[0] // CODES_AT_ONCE)
     rows.mapInArrow(
         lambda batches: _sketches(batches, shards),
         SKETCH,
@@ -318,7 +353,9 @@ def near_groups(df: DataFrame, key: str, text: str) -> DataFrame:
     # Of documents with equal sets the smallest key stands for all.
     alike = sets.where("n > 0 and key is not null").groupBy("s1", "s2", "n").agg(F.min("key").alias("first"))
     members = families.join(alike, F.col("node") == F.col("first")).select("node", "component")
-    members = _cut_families(rows, members, folder)
+    members.write.parquet(f"{folder}/members")
+    members = spark.read.schema("node long, component long").parquet(f"{folder}/members")
+    members = _cut_families(rows, members, folder, count)
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     placed = members.join(sizes, "component").select(
         "node", F.col("component").alias("family"), F.ceil(F.col("size") / FAMILY).cast("int").alias("parts")
@@ -331,13 +368,15 @@ def near_groups(df: DataFrame, key: str, text: str) -> DataFrame:
             F.col("family").alias("group"), F.least(part, other).alias("i"), F.greatest(part, other).alias("j")
         ),
     )
-    packs = max(1, rows.count() // FAMILY)
+    packs = max(1, count // FAMILY)
     shared = F.struct(F.pmod(F.xxhash64("family"), F.lit(packs)).alias("group"), F.lit(-1).alias("i"), F.lit(-1).alias("j"))
     placed = placed.select(
         "node", "family", F.explode(F.when(F.col("parts") == 1, F.array(shared)).otherwise(pairs)).alias("at")
     )
+    placed.write.parquet(f"{folder}/placed")
+    placed = spark.read.schema(placed.schema).parquet(f"{folder}/placed")
     links = (
-        rows.join(placed, F.col("key") == F.col("node"))
+        _likely(rows, placed, count).join(placed, F.col("key") == F.col("node"))
         .select("at.*", "key", "family", "text")
         .groupBy("group", "i", "j")
         .applyInArrow(_verify, "a long, b long")
