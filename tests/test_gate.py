@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import weakref
+from types import SimpleNamespace
+
+import pandas as pd
 import pytest
 
 from tidegate import schemas as S
 from tidegate.operators import gate, watermark
 from tidegate.operators.gate import TIME
 from tidegate.operators.scan import int_bucket
+from tidegate.streaming.gate import INPUT_COLUMNS, WallClockGate
 
 SWITCHES = [
     ("sensor_2", 1000, 10000),
@@ -98,3 +103,44 @@ def test_watermark_batches(spark, width):
     late = sorted((r.received_ms, r.timestamp, r.lateness_ms) for r in watermark.late(rd, 5000, bucket=b).collect())
     assert kept == [(1, 98000), (1, 99000), (1, 100000), (3, 96000)]
     assert late == [(2, 90000, 10000), (3, 90000, 10000), (3, 95000, 5000), (4, 94000, 6000)]
+
+
+class _Handle:
+    """The state of one sensor, without a running stream."""
+
+    def __init__(self):
+        self.value, self.timers = None, []
+        self.listTimers = lambda: list(self.timers)
+        self.deleteTimer = self.timers.remove
+        self.registerTimer = self.timers.append
+
+    def getValueState(self, name, schema):
+        return SimpleNamespace(
+            exists=lambda: self.value is not None,
+            get=lambda: self.value,
+            update=lambda value: setattr(self, "value", value),
+        )
+
+
+@pytest.mark.parametrize("switch_at", [0, 7, 19, None])
+def test_wall_clock_gate_does_not_gather_a_sensors_readings(switch_at):
+    refs, most = [], 0
+
+    def chunks():
+        nonlocal most
+        for i in range(20):
+            rows = [("s", 10 * i + j, 20.5, i, None, 1) for j in range(3)]
+            rows += [("s", 0, None, None, 5000, 0)] if i == switch_at else []
+            chunk = pd.DataFrame(rows, columns=INPUT_COLUMNS)
+            refs.append(weakref.ref(chunk))
+            most = max(most, sum(ref() is not None for ref in refs))
+            yield chunk
+            del chunk
+
+    handle, judge = _Handle(), WallClockGate()
+    judge.init(handle)
+    clock = SimpleNamespace(getCurrentProcessingTimeInMs=lambda: 1000)
+    passed = sorted(int(t) for out in judge.handleInputRows(("s",), chunks(), clock) for t in out["timestamp"])
+    assert passed == ([] if switch_at is None else [10 * i + j for i in range(20) for j in range(3)])
+    assert handle.timers == ([] if switch_at is None else [6000])
+    assert most <= 3

@@ -19,9 +19,11 @@ reproducible.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -227,6 +229,11 @@ def gate_events(readings: DataFrame, switches: DataFrame, disorder: str = DISORD
 # --- Wall clock --------------------------------------------------------------
 
 
+#: Readings of a sensor that wait for a switch of the same batch; beyond so many bytes on disk.
+HELD_BYTES = 16 << 20
+HELD = pa.schema([("id", pa.string()), ("timestamp", pa.int64()), ("temperature", pa.float64()), ("received_ms", pa.int64())])
+
+
 class WallClockGate(StatefulProcessor):
     """Per sensor: a deadline on the machine clock; a timer clears it."""
 
@@ -235,17 +242,27 @@ class WallClockGate(StatefulProcessor):
         self.deadline = handle.getValueState("deadline", T.StructType([T.StructField("at", T.LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        pdf.columns = INPUT_COLUMNS
         now = timerValues.getCurrentProcessingTimeInMs()
-        known = self.deadline.get()[0] if self.deadline.exists() else now
-        lengths = pdf.loc[(pdf[KIND] == 0) & (pdf["duration_ms"] > 0), "duration_ms"]
-        until = max([known, *(now + int(length) for length in lengths)])
-        if until > known:
-            self.deadline.update((until,))
-            set_timer(self.handle, [until])
-        if now < until:
-            yield pdf.loc[pdf[KIND] == 1, READING_COLUMNS]
+        known = until = self.deadline.get()[0] if self.deadline.exists() else now
+        # Readings that come before the switch that lets them through wait, on disk if they are many.
+        with tempfile.SpooledTemporaryFile(HELD_BYTES) as file:
+            with pa.ipc.new_stream(file, HELD, options=pa.ipc.IpcWriteOptions(compression="lz4")) as held:
+                for pdf in rows:
+                    pdf.columns = INPUT_COLUMNS
+                    lengths = pdf.loc[(pdf[KIND] == 0) & (pdf["duration_ms"] > 0), "duration_ms"]
+                    until = max([until, *(now + int(length) for length in lengths)])
+                    readings = pdf.loc[pdf[KIND] == 1, READING_COLUMNS]
+                    if now < until:
+                        yield readings
+                    else:
+                        held.write_batch(pa.RecordBatch.from_pandas(readings, HELD, preserve_index=False))
+            if until > known:
+                self.deadline.update((until,))
+                set_timer(self.handle, [until])
+            if now < until:
+                file.seek(0)
+                for batch in pa.ipc.open_stream(file):
+                    yield batch.to_pandas()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         self.deadline.clear()
