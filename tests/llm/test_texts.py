@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tidegate.llm import abuse, bpe, exact, lines, near, packing, quality, repeats, scoring, urls, winnow
 from tidegate.llm.components import components
-from tidegate.llm.arrays import flat_text
+from tidegate.llm.arrays import flat_text, pack, unpack
 from tidegate.llm.suffixes import suffix_array
 
 SCHEMA = "doc_id long, text string, key string, n string, size int, source string, lang string"
@@ -141,6 +141,31 @@ def test_repeated_passages_are_cut(spark, monkeypatch):
         assert {r[0]: (*r[1:4], bytes(r[4])) for r in got} == want
 
 
+def test_only_repeated_strings_are_sorted_and_in_parts(monkeypatch):
+    rng = np.random.default_rng(5)
+    shared = [rng.bytes(60) for _ in range(200)]
+    docs = [7, 3]
+    pieces = [[own + bytes([doc]) + rng.bytes(39) for own in shared] for doc in docs]
+    told = pa.table(
+        {
+            "block": [0, 1],
+            "shard": [0, 0],
+            "sizes": [pack(np.full(200, 100, np.uint32))] * 2,
+            "docs": [pack(np.full(200, doc)) for doc in docs],
+            "anchors": [pack(np.arange(200, dtype=np.uint32))] * 2,
+            "text": [pack(b"".join(own)) for own in pieces],
+        }
+    )
+    sizes = []
+    order = repeats.suffix_array
+    monkeypatch.setattr(repeats, "suffix_array", lambda data: sizes.append(len(data)) or order(data))
+    monkeypatch.setattr(repeats, "PART_BYTES", 5000, raising=False)
+    lows = [unpack(low, np.int64).reshape(200, 51) for low in repeats._first_owners(told)["lows"].to_pylist()]
+    for doc, low in zip(docs, lows):
+        assert (low[:, :11] == 3).all() and (low[:, 11:] == doc).all()
+    assert max(sizes) <= 5000 and sum(sizes) == 2 * 200 * 60
+
+
 def test_tokens_equal_the_reference_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     reference = Tokenizer.from_file(path)

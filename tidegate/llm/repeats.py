@@ -9,8 +9,9 @@ with a smaller id. The strings are compared in suffix order:
    tells each block which of its anchors other blocks have too. Equal strings have
    equal anchors, so a string whose anchor no other document has cannot repeat.
 3. The remaining strings go to the shard of their anchor, runs of neighbours as one
-   piece of text, equal pieces of a block once. The shard puts all suffixes of its
-   pieces in order by a difference cover (``suffixes``); strings that are equal are
+   piece of text, equal pieces of a block once. Strings without an equal hash in the
+   shard are left out; the suffixes of the rest are put in order by a difference cover
+   (``suffixes``), the pieces of some anchors at a time. Strings that are equal are
    neighbours there, and each learns the smallest document id of its equals.
 4. Each block cuts what earlier documents have.
 
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.llm.arrays import flat_text, gram_hashes, mix, pack, slices, sliding_min, unpack, words8
+from tidegate.llm.arrays import ODD, flat_text, gram_hashes, mix, pack, slices, sliding_min, unpack, words8
 from tidegate.llm.suffixes import packed_order, suffix_array
 from tidegate.llm.tables import documents
 from tidegate.session import run_dir
@@ -38,6 +40,8 @@ LENGTH = 50
 GRAM = 16
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 4 << 20
+#: Text of a shard that is looked at together; pieces with one anchor are never parted.
+PART_BYTES = 1 << 19
 STEP = 1 << 16
 _LAST = np.iinfo(np.int64).max
 _LOW32 = np.uint64(0xFFFFFFFF)
@@ -106,22 +110,54 @@ class Block:
         elsewhere = np.concatenate(bits) if bits else np.zeros(len(self.codes), bool)
         return np.flatnonzero((elsewhere | self.several)[self.index])
 
-    def pieces(self, runs: np.ndarray) -> dict[int, dict[bytes, tuple[int, int]]]:
-        """By shard: each distinct piece with its smallest document id and its anchor."""
-        raw = self.data.tobytes()
-        texts: dict[int, dict[bytes, tuple[int, int]]] = {}
-        for a, b, shard, anchor, doc in zip(
-            self.first[runs].tolist(),
-            (self.last[runs] + LENGTH).tolist(),
-            (self.code[runs] >> np.uint64(32)).tolist(),
-            (self.code[runs] & _LOW32).tolist(),
-            self.order[self.doc[runs]].tolist(),
-        ):
-            own = texts.setdefault(shard, {})
-            piece = raw[a:b]
-            if piece not in own or doc < own[piece][0]:
-                own[piece] = doc, anchor
-        return texts
+    def pieces(self, runs: np.ndarray) -> Pieces:
+        """The distinct pieces of ``runs`` by shard, each with its smallest document id."""
+        first, size = self.first[runs], self.last[runs] + LENGTH - self.first[runs]
+        shard, anchor = self.code[runs] >> np.uint64(32), self.code[runs] & _LOW32
+        hashes = _piece_hashes(self.data, first, size)
+        order = np.lexsort((hashes, anchor, shard))
+        same, opens = _groups(hashes[order], self.code[runs][order])
+        which = np.empty(len(runs), np.int64)
+        which[order] = same
+        one = order[opens]
+        least = np.minimum.reduceat(self.order[self.doc[runs]][order], opens) if len(runs) else first
+        return Pieces(which, shard[one].astype(np.int64), anchor[one].astype(np.uint32), least, first[one], size[one])
+
+
+@dataclass
+class Pieces:
+    """Distinct pieces in the order of their shards; ``which`` has the piece of each run."""
+
+    which: np.ndarray
+    shard: np.ndarray
+    anchor: np.ndarray
+    doc: np.ndarray
+    first: np.ndarray
+    size: np.ndarray
+
+
+def _piece_hashes(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hash of each piece of ``data``, over all its bytes, eight at a time."""
+    value = size.astype(np.uint64)
+    if len(first):
+        words = np.lib.stride_tricks.sliding_window_view(data, 8)
+        for offset in range(0, int(size.max()), 8):
+            value = mix(value * ODD + words[first + np.minimum(offset, size - 8)].view(np.uint64)[:, 0])
+    return value
+
+
+def _groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the group of each row, rows of a group being neighbours, and where groups begin."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = False
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.cumsum(new) - 1, np.flatnonzero(new)
+
+
+def _spread(begin: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``begin`` and the ``counts - 1`` numbers after it, for each in turn."""
+    return np.arange(counts.sum()) + np.repeat(begin - (np.cumsum(counts) - counts), counts)
 
 
 def _blocks_of(table: pa.Table, shards: int) -> Block:
@@ -145,44 +181,38 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
 
 def _first_owners(table: pa.Table) -> pa.Table:
     """For every string of each block's pieces, the smallest document id that has it."""
-    known: dict[bytes, int] = {}
-    owner: list[int] = []
-    anchor: list[int] = []
-    members = []
-    for row in table.select(["sizes", "docs", "anchors", "text"]).to_pylist():
-        raw = zstandard.decompress(row["text"])
-        ends = np.cumsum(unpack(row["sizes"], np.uint32), dtype=np.int64).tolist()
-        own, start = [], 0
-        for end, doc, code in zip(
-            ends, unpack(row["docs"], np.int64).tolist(), unpack(row["anchors"], np.uint32).tolist()
-        ):
-            piece = raw[start:end]
-            start = end
-            n = known.setdefault(piece, len(owner))
-            if n == len(owner):
-                owner.append(doc)
-                anchor.append(code)
-            elif doc < owner[n]:
-                owner[n] = doc
-            own.append(n)
-        members.append(np.array(own, np.int64))
-    strings = np.fromiter(map(len, known), np.int64, len(known)) - LENGTH + 1
-    begin = np.r_[0, np.cumsum(strings)]
-    low = np.repeat(np.array(owner, np.int64), strings)
-    # Equal strings have equal anchors: a piece alone with its anchor has no others.
-    order, codes = packed_order(np.array(anchor, np.uint64), 32)
-    alone = np.r_[True, codes[1:] != codes[:-1]] & np.r_[codes[1:] != codes[:-1], True]
-    rest = np.sort(order[~alone])
-    if len(rest):
-        pieces = list(known)
-        at = np.repeat(begin[rest] - np.r_[0, np.cumsum(strings[rest])[:-1]], strings[rest])
-        at += np.arange(len(at))
-        low[at] = _smallest_of_equals([pieces[i] for i in rest.tolist()], low[at])
-    lows = []
-    for own in members:
-        counts = strings[own]
-        shift = begin[own] - (np.cumsum(counts) - counts)
-        lows.append(pack(low[np.arange(counts.sum()) + np.repeat(shift, counts)]))
+    rows = table.select(["sizes", "docs", "anchors", "text"]).to_pylist()
+    each = [unpack(row["sizes"], np.uint32).astype(np.int64) for row in rows]
+    size = np.concatenate(each)
+    docs = np.concatenate([unpack(row["docs"], np.int64) for row in rows])
+    anchor = np.concatenate([unpack(row["anchors"], np.uint32) for row in rows])
+    data = np.frombuffer(b"".join([zstandard.decompress(row["text"]) for row in rows]), np.uint8)
+    first = np.cumsum(size) - size
+
+    # Equal pieces of several blocks are judged once.
+    hashes = _piece_hashes(data, first, size)
+    order = np.lexsort((hashes, anchor))
+    same, opens = _groups(hashes[order], anchor[order])
+    which = np.empty(len(order), np.int64)
+    which[order] = same
+    one = order[opens]
+    strings = size[one] - LENGTH + 1
+    begin = np.cumsum(strings) - strings
+    low = np.repeat(np.minimum.reduceat(docs[order], opens), strings) if len(one) else docs
+
+    # Equal strings have equal anchors: a piece alone with its anchor has no others, and
+    # the pieces of different anchors can be sorted apart.
+    group, opens = _groups(anchor[one])
+    members = np.diff(np.r_[opens, len(one)])
+    several = np.flatnonzero(members[group] > 1)
+    part = (np.cumsum(size[one][several]) // PART_BYTES)[np.searchsorted(group[several], group[several])]
+    for own in np.split(several, _groups(part)[1][1:]):
+        at = _spread(begin[own], strings[own])
+        low[at] = _smallest_of_equals(data, first[one[own]], size[one[own]], low[at])
+    lows = [
+        pack(low[_spread(begin[own], strings[own])])
+        for own in np.split(which, np.cumsum([len(sizes) for sizes in each])[:-1])
+    ]
     return pa.table(
         {
             "block": table["block"],
@@ -193,23 +223,35 @@ def _first_owners(table: pa.Table) -> pa.Table:
     )
 
 
-def _smallest_of_equals(pieces: list[bytes], owner: np.ndarray) -> np.ndarray:
-    """The least ``owner`` among equal strings, for all strings of ``pieces`` in turn."""
-    data = np.frombuffer(b"".join(pieces), np.uint8)
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+def _smallest_of_equals(data: np.ndarray, first: np.ndarray, size: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The least ``owner`` among equal strings, for all strings of the pieces in turn."""
+    # Strings whose hash no other has are not sorted; the rest form pieces of their own.
+    at = _spread(first, size - LENGTH + 1)
+    hashes = _piece_hashes(data, at, np.full(len(at), LENGTH))
+    order = np.argsort(hashes)
+    same = np.flatnonzero(np.diff(hashes[order]) == 0)
+    again = np.zeros(len(at), bool)
+    again[order[same]] = again[order[same + 1]] = True
+    if not len(same):
+        return owner
+    at = at[again]
+    opens = np.flatnonzero(np.r_[True, np.diff(at) != 1])
+    low = owner.copy()
+    low[again] = _sorted_owners(data, at[opens], np.diff(np.r_[opens, len(at)]) + LENGTH - 1, owner[again])
+    return low
+
+
+def _sorted_owners(data: np.ndarray, first: np.ndarray, size: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """``_smallest_of_equals`` by the order of all suffixes of the pieces."""
+    data = data[_spread(first, size)]
     starts = np.ones(len(data), bool)
-    ends = np.cumsum(sizes)
-    starts[(ends[:, None] - np.arange(1, LENGTH)).ravel()] = False
+    starts[(np.cumsum(size)[:, None] - np.arange(1, LENGTH)).ravel()] = False
     number = np.where(starts, np.cumsum(starts) - 1, -1)
 
     order = suffix_array(data)
     order = order[starts[order]]
     packed = words8(data)
-    same = np.ones(len(order) - 1, bool)
-    for offset in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
-        column = packed[order + offset]
-        same &= column[1:] == column[:-1]
-    opens = np.r_[0, np.flatnonzero(~same) + 1]
+    opens = _groups(*(packed[order + offset] for offset in [*range(0, LENGTH - 8, 8), LENGTH - 8]))[1]
     found = number[order]
     smallest = np.minimum.reduceat(owner[found], opens)
     low = np.empty(len(order), np.int64)
@@ -222,7 +264,7 @@ def _marks(told: pa.Table, column: str) -> dict[int, bytes]:
     return {shard: value for shard, value in rows if value is not None}
 
 
-def _candidates(block: Block, told: pa.Table) -> tuple[np.ndarray, dict[int, dict[bytes, tuple]]]:
+def _candidates(block: Block, told: pa.Table) -> tuple[np.ndarray, Pieces]:
     marks = {s: unpack(m, np.bool_) for s, m in _marks(told, "marks").items()}
     runs = block.repeated(marks)
     return runs, block.pieces(runs)
@@ -230,26 +272,17 @@ def _candidates(block: Block, told: pa.Table) -> tuple[np.ndarray, dict[int, dic
 
 def _cut(block: Block, told: pa.Table) -> pa.Table:
     """What is left of each document of a block, and how much was removed."""
-    runs, texts = _candidates(block, told)
-    place: dict[int, dict[bytes, int]] = {}
-    at, lows = 0, [np.empty(0, np.int64)]
-    for shard, packed in _marks(told, "lows").items():
-        lows.append(unpack(packed, np.int64))
-        own = place[shard] = {}
-        for piece in texts[shard]:
-            own[piece] = at
-            at += len(piece) - LENGTH + 1
+    runs, pieces = _candidates(block, told)
     raw = block.data.tobytes()
     steps = np.zeros(len(raw) + 1, np.int32)
     if len(runs):
-        first, last = block.first[runs], block.last[runs] + 1
-        shard = (block.code[runs] >> np.uint64(32)).tolist()
-        ends = (last + LENGTH - 1).tolist()
-        told_at = np.array([place[s][raw[a:b]] for s, a, b in zip(shard, first.tolist(), ends)])
-        counts = last - first
-        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        low = np.concatenate(lows)[np.repeat(told_at, counts) + within]
-        starts = np.repeat(first, counts) + within
+        # Shards answer for their pieces in turn, and pieces are in the order of shards.
+        lows = np.concatenate([unpack(low, np.int64) for _, low in sorted(_marks(told, "lows").items())])
+        strings = pieces.size - LENGTH + 1
+        begin = np.cumsum(strings) - strings
+        counts = strings[pieces.which]
+        low = lows[_spread(begin[pieces.which], counts)]
+        starts = _spread(block.first[runs], counts)
         starts = starts[low < np.repeat(block.order[block.doc[runs]], counts)]
         steps[starts] += 1
         steps[starts + LENGTH] -= 1
@@ -310,18 +343,20 @@ def cut_repeats(df: DataFrame, key: str, text: str) -> DataFrame:
                 )
 
     def pieces(left: pa.Table, told: pa.Table) -> pa.Table:
-        _, texts = _candidates(_blocks_of(left, shards), told)
-        name = left["block"][0].as_py()
+        block = _blocks_of(left, shards)
+        _, found = _candidates(block, told)
+        name, raw = left["block"][0].as_py(), block.data.tobytes()
+        opens = _groups(found.shard)[1]
         out = [
             (
                 name,
-                shard,
-                pack(np.fromiter(map(len, own), np.uint32, len(own))),
-                pack(np.array([doc for doc, _ in own.values()], np.int64)),
-                pack(np.array([anchor for _, anchor in own.values()], np.uint32)),
-                pack(b"".join(own)),
+                int(found.shard[a]),
+                pack(found.size[a:b].astype(np.uint32)),
+                pack(found.doc[a:b]),
+                pack(found.anchor[a:b]),
+                pack(b"".join([raw[i : i + n] for i, n in zip(found.first[a:b].tolist(), found.size[a:b].tolist())])),
             )
-            for shard, own in texts.items()
+            for a, b in zip(opens.tolist(), [*opens[1:].tolist(), len(found.shard)])
         ]
         columns = zip(*out) if out else [[]] * 6
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
