@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -166,6 +167,18 @@ def test_only_repeated_strings_are_sorted_and_in_parts(monkeypatch):
     assert max(sizes) <= 5000 and sum(sizes) == 2 * 200 * 60
 
 
+def test_memory_of_a_task_does_not_follow_the_batch():
+    text = "".join(f"word{i} " for i in range(400))
+    batch = pa.record_batch([pa.array(range(2000)), pa.array([text] * 2000)], names=["key", "text"])
+    none = abuse.Marks(0.0, np.empty(0, np.int64), np.empty(0), 0.0)
+    tracemalloc.start()
+    for _ in quality._measure(iter([batch]), none):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20, peak
+
+
 def test_tokens_equal_the_reference_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     reference = Tokenizer.from_file(path)

@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 import zstandard
 
 SLICE_BYTES = 2 << 20
+#: For work that holds many numbers per byte of text.
+FINE_BYTES = SLICE_BYTES // 4
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.llm.arrays import ODD, flat_text, mix, pack, slices, unpack
+from tidegate.llm.arrays import FINE_BYTES, ODD, flat_text, mix, pack, slices, unpack
 from tidegate.llm.components import components
 from tidegate.llm.tables import documents
 from tidegate.llm.trees import FAN_IN, combine_in_tree, pack_numbers, unpack_numbers
@@ -148,7 +148,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Rec
     codes: list[np.ndarray] = []
     keys: list[np.ndarray] = []
     waiting = 0
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", FINE_BYTES):
         values, bounds = shingles(*flat_text(part.column(1)))
         ids = part.column(0)
         size, s1, s2 = _digests(values, bounds)
@@ -213,7 +213,7 @@ def _verify(table: pa.Table) -> pa.Table:
     family = table["family"].to_numpy()
     order = np.argsort(family, kind="stable")
     sets: list[np.ndarray] = []
-    for part in slices(table.select(["text"]).to_batches(), "text"):
+    for part in slices(table.select(["text"]).to_batches(), "text", FINE_BYTES):
         sets += distinct(*shingles(*flat_text(part.column(0))))
     out: list[tuple[int, int]] = []
     for group in np.split(order, np.flatnonzero(np.diff(family[order])) + 1):

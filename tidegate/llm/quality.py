@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.llm.abuse import Marks, learn_marks
-from tidegate.llm.arrays import flat_text, slices
+from tidegate.llm.arrays import FINE_BYTES, flat_text, slices
 from tidegate.llm.tables import documents, labels
 from tidegate.session import run_dir
 
@@ -48,7 +48,7 @@ _CLASS = _classes()
 
 
 def _measure(batches: Iterator[pa.RecordBatch], marks: Marks) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", FINE_BYTES):
         data, bounds = flat_text(part.column(part.schema.get_field_index("text")))
         kinds = _CLASS[data]
         size = np.maximum(np.diff(bounds), 1)
