@@ -338,6 +338,24 @@ def test_texts_that_are_not_compared_are_left_out_before_the_join(spark):
     assert len(left) < 50
 
 
+def test_near_groups_never_keep_two_python_workers_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(near, "CLOSE", 2)
+    kind, plans = type(spark.range(1)), []
+    plain = kind.mapInArrow
+
+    def noted(df, *args, **options):
+        plans.append(df._jdf.queryExecution().analyzed().toString())
+        return plain(df, *args, **options)
+
+    monkeypatch.setattr(kind, "mapInArrow", noted)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*words, f"end{i}"])) for i in range(6)] + [(9, "another text")]
+    got = near.near_groups(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert {r.doc_id: r.component_id for r in got} == dict.fromkeys(range(6), 0) | {9: 9}
+    # What a Python function reads comes from files or from Spark, not from another function.
+    assert len(plans) > 5 and not any("InArrow" in plan for plan in plans)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(1000, 1100)] + [(1050, 3)]

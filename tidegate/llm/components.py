@@ -15,7 +15,7 @@ EDGES_AT_ONCE = 1 << 20
 LINKS = "a long, b long, own boolean, moved boolean"
 
 
-def _reduced(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def reduced(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node of the edges that reaches a smaller one, in order, and the smallest it reaches."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     ends = ends.reshape(2, -1)
@@ -45,7 +45,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x, y = (np.concatenate([batch.column(i).to_numpy() for batch in waiting]) for i in (0, 1))
         own = np.union1d(own, x)
         x, y = np.r_[a, np.maximum(x, y)], np.r_[b, np.minimum(x, y)]
-        a, b = _reduced(x, y)
+        a, b = reduced(x, y)
         at = np.minimum(np.searchsorted(a, x), len(a) - 1)
         moved = moved or bool(((a[at] != x) | (b[at] != y)).any())
 
@@ -66,16 +66,16 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(edges: DataFrame) -> DataFrame:
     """Smallest reachable node for every node of ``edges`` (columns ``a``, ``b``, long).
 
-    Returns ``node, component``. Edges are first reduced where they are. Then each pass
-    brings all neighbours of a node together and links them to the smallest node known
-    there, until nothing changes; the number of passes grows with the logarithm of the
-    longest chain. A pass is one exchange, in as many tasks as its links need, and its links
+    Returns ``node, component``. Edges are written first, so that a task that finds them in
+    Python does not need a second worker to link them. Then each pass brings all neighbours
+    of a node together and links them to the smallest node known there, until nothing
+    changes; the number of passes grows with the logarithm of the longest chain. A pass is one exchange, in as many tasks as its links need, and its links
     are written to the shared job folder. Loops are allowed; an empty table gives an empty
     result.
     """
     spark = edges.sparkSession
     folder = run_dir(spark, "components")
-    found, done = edges.select("a", "b").where("a <> b").mapInArrow(_linked, LINKS), 0
+    found, done = edges.where("a <> b").select("a", "b", F.lit(False).alias("own"), F.lit(True).alias("moved")), 0
     while True:
         found.write.parquet(f"{folder}/{done}")
         links = spark.read.schema(LINKS).parquet(f"{folder}/{done}")

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.llm.arrays import FINE_BYTES, ODD, flat_text, mix, pack, slices, unpack
-from tidegate.llm.components import components
+from tidegate.llm.components import components, reduced
 from tidegate.llm.tables import documents
 from tidegate.llm.trees import FAN_IN, combine_in_tree, pack_numbers, unpack_numbers
 from tidegate.llm.words import word_hashes
@@ -107,12 +107,12 @@ def _digests(values: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
 
 
 def _stars(codes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links of each key to the smallest with its code; the codes and their smallest keys."""
+    """Links of each key to the smallest that shared codes reach; the codes and their smallest keys."""
     order = np.lexsort((keys, codes))
     codes, keys = codes[order], keys[order]
     new = np.r_[True, codes[1:] != codes[:-1]][: len(codes)]
     least = keys[new][np.cumsum(new) - 1]
-    links = np.unique(np.stack([keys, least], 1)[keys != least], axis=0)
+    links = np.stack(reduced(keys[keys != least], least[keys != least]), 1)
     return links, codes[new], keys[new]
 
 
@@ -219,8 +219,8 @@ def _verify(table: pa.Table) -> pa.Table:
     for group in np.split(order, np.flatnonzero(np.diff(family[order])) + 1):
         links = _linked([sets[i] for i in group.tolist()])
         out += [(int(keys[group[a]]), int(keys[group[b]])) for a, b in links]
-    a, b = zip(*out) if out else ([], [])
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    a, b = reduced(*np.array(out, np.int64).reshape(-1, 2).T)
+    return pa.table({"a": a, "b": b})
 
 
 def _counters(values: np.ndarray) -> np.ndarray:
@@ -309,7 +309,9 @@ def _cut_families(rows: DataFrame, members: DataFrame, folder: str, count: int)
     if large.isEmpty():
         return members.select("node", "component")
     near = _likely(rows, large, count)
-    texts = near.join(large.select("node"), F.col("key") == F.col("node"), "left_semi").select("key", "text")
+    # Read twice, and each time by a task with one Python worker.
+    near.join(large.select("node"), F.col("key") == F.col("node"), "left_semi").write.parquet(f"{folder}/large")
+    texts = rows.sparkSession.read.schema("key long, text string").parquet(f"{folder}/large")
     texts.mapInArrow(_how_common, "shard int, part long, data binary").write.parquet(f"{folder}/common")
     counted = rows.sparkSession.read.parquet(f"{folder}/common")
     tasks = counted.count()
@@ -321,7 +323,8 @@ def _cut_families(rows: DataFrame, members: DataFrame, folder: str, count: int)
     common = combine_in_tree(
         counted.withColumn("part", F.pmod("part", F.lit(parts))), parts, lambda found: np.sum(found, axis=0)
     ).first()["data"]
-    shards = max(1, tasks)
+    # About a quarter of all shingles are rare ones.
+    shards = max(tasks, int(unpack_numbers(common).sum()) // (4 * CODES_AT_ONCE))
     texts.mapInArrow(lambda batches: _rare(batches, bytes(common), shards), SKETCH).write.parquet(f"{folder}/rare")
     return small.unionByName(components(_met(rows.sparkSession.read.schema(SKETCH).parquet(f"{folder}/rare"))))
 
